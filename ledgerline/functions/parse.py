@@ -23,7 +23,7 @@ MONEY_LIMIT = 10**16
 
 
 def _iso_date(col: Column) -> Column:
-    return F.try_to_date(col, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(col, "yyyy-MM-dd")
 
 
 def _iso_datetime_ok(col: Column) -> Column:
@@ -42,7 +42,7 @@ def date_notation(col: Column) -> Column:
             F.lit("iso_datetime"),
         )
         .when(
-            col.rlike(US_DATE) & F.try_to_date(col, F.lit("M/d/yyyy")).isNotNull(),
+            col.rlike(US_DATE) & F.try_to_date(col, "M/d/yyyy").isNotNull(),
             F.lit("us_date"),
         )
         .otherwise(F.lit("unreadable"))
@@ -58,7 +58,7 @@ def parse_date(col: Column) -> Column:
     notation = date_notation(col)
     return (
         F.when(notation.isin("iso_date", "iso_datetime"), _iso_date(F.substring(col, 1, 10)))
-        .when(notation == "us_date", F.try_to_date(col, F.lit("M/d/yyyy")))
+        .when(notation == "us_date", F.try_to_date(col, "M/d/yyyy"))
         .otherwise(F.lit(None).cast(T.DateType()))
     )
 
