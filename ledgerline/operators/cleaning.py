@@ -99,7 +99,10 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
 
     flags: dict[str, Column] = {}
     for name in contract.not_null:
-        flags[f"no_{name}"] = cols[name].isNull()
+        # A number too large for the stored type is present, not missing: the
+        # load refuses its batch as out of range instead of dropping the row.
+        present = numbers[name] if name in numbers else cols[name]
+        flags[f"no_{name}"] = present.isNull()
     for name in contract.not_blank:
         prefix = "no" if name == contract.key else "blank"
         flags[f"{prefix}_{name}"] = F.coalesce(is_blank(cols[name]), F.lit(True))

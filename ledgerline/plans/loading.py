@@ -348,6 +348,8 @@ def _append_audit(spark: SparkSession, audit: DataFrame, name: str, load_id: str
          "`status` string", "`reason` string"]
     )
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({cols}) USING parquet")
+    if spark.table(quote(name)).where(F.col("load_id") == load_id).take(1):
+        return
     audit.select(F.lit(load_id).alias("load_id"), *AUDIT_COLUMNS).write.insertInto(quote(name))
 
 

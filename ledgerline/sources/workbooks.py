@@ -13,13 +13,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import ledgerline
 from ledgerline.contract import SALES
 from ledgerline.sources.xlsx import all_cells, read_sheet_table
 
+# The decoding functions travel to the executors by value, so a job works even
+# where the package is not installed on the workers.
+cloudpickle.register_pickle_by_value(ledgerline)
+
 DEFAULT_SHEET = "FoodSales"
 DEFAULT_HEADER_ROW = 1
 SCAN_COLUMNS = ["file_id", "sheet_row", *SALES.sheet_headers]
@@ -57,21 +63,13 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             table = read_sheet_table(bytes(content), sheet, int(header_row))
             missing = [h for h in headers if h not in table.found]
             error = table.error or (f"missing headers: {', '.join(missing)}" if missing else None)
-            out = [
-                {
-                    "file_id": file_id,
-                    "kind": "status",
-                    "sheet_found": table.sheet_found,
-                    "found": table.found,
-                    "error": error,
-                }
-            ]
+            none = [None] * len(headers)
+            out = [(file_id, "status", None, *none, table.sheet_found, table.found, error)]
             if error is None:
                 for number, cells in table.rows:
-                    row = {"file_id": file_id, "kind": "row", "sheet_row": number}
-                    row.update({h: cells.get(h) for h in headers})
-                    out.append(row)
-            yield pd.DataFrame(out, columns=SCAN_SCHEMA.fieldNames())
+                    texts = [cells.get(h) for h in headers]
+                    out.append((file_id, "row", number, *texts, None, None, None))
+            yield pd.DataFrame(out, columns=SCAN_SCHEMA.fieldNames(), dtype=object)
 
 
 def _with_layout(workbook_files: DataFrame, manifest: DataFrame | None) -> DataFrame:
@@ -161,7 +159,9 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except Exception:
                 cells = []
             yield pd.DataFrame(
-                [(file_id, s, r, c, k, v) for s, r, c, k, v in cells], columns=CELL_SCHEMA.fieldNames()
+                [(file_id, s, r, c, k, v) for s, r, c, k, v in cells],
+                columns=CELL_SCHEMA.fieldNames(),
+                dtype=object,
             )
 
 
