@@ -192,7 +192,7 @@ SELECT c.file_id, c.sheet_row, c.id,
          CASE WHEN c.product IS DISTINCT FROM f.product THEN 'product' END,
          CASE WHEN c.qty IS DISTINCT FROM f.qty THEN 'qty' END,
          CASE WHEN c.unitprice IS DISTINCT FROM f.unitprice THEN 'unitprice' END,
-         CASE WHEN c.totalprice IS DISTINCT FROM f.totalprice THEN 'totalprice' END], x -> x IS NOT NULL) AS changed
+         CASE WHEN c.totalprice IS DISTINCT FROM f.totalprice THEN 'totalprice' END], lambda x: x IS NOT NULL) AS changed
 FROM cleaned c JOIN food_sales f ON c.id = f.id
 WHERE len(list_filter([
          CASE WHEN c.date IS DISTINCT FROM f.date THEN 'date' END,
@@ -202,7 +202,7 @@ WHERE len(list_filter([
          CASE WHEN c.product IS DISTINCT FROM f.product THEN 'product' END,
          CASE WHEN c.qty IS DISTINCT FROM f.qty THEN 'qty' END,
          CASE WHEN c.unitprice IS DISTINCT FROM f.unitprice THEN 'unitprice' END,
-         CASE WHEN c.totalprice IS DISTINCT FROM f.totalprice THEN 'totalprice' END], x -> x IS NOT NULL)) > 0"""
+         CASE WHEN c.totalprice IS DISTINCT FROM f.totalprice THEN 'totalprice' END], lambda x: x IS NOT NULL)) > 0"""
 
 LATE_SALES_REPORT = f"""WITH {PREPARED_SHEET_ROWS},
 arrivals AS (SELECT file_id, min(received_at) AS received_at FROM file_manifest GROUP BY file_id)
