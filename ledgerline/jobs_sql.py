@@ -304,6 +304,10 @@ inserts AS (
 
 ROWS_TO_INSERT = f"WITH {LOAD_INSERTS} SELECT * FROM inserts"
 
+# The rows an append to an external table receives: the inserts without their source position.
+EXTERNAL_DB_APPEND = f"""WITH {LOAD_INSERTS}
+SELECT id, date, region, city, category, product, qty, unitprice, totalprice FROM inserts"""
+
 LOAD_SHEET_ROWS_TO_FACT = f"""WITH {LOAD_INSERTS}
 SELECT * FROM food_sales
 UNION ALL SELECT id, date, region, city, category, product, qty, unitprice, totalprice FROM inserts"""
@@ -343,19 +347,6 @@ SELECT c.file_id, c.sheet_row,
 FROM checked c JOIN decisions d USING (file_id)
 WHERE NOT EXISTS (SELECT 1 FROM inserts i WHERE i.file_id = c.file_id AND i.sheet_row = c.sheet_row)"""
 
-STREAM_CATEGORY_REGION_TOTALS = f"""WITH fact AS ({LOAD_SHEET_ROWS_TO_FACT})
-SELECT category, region, CAST(sum(totalprice) AS DECIMAL(28,2)) AS total, count(*) AS rows
-FROM fact GROUP BY category, region"""
-
-DAILY_SALES_WITH_LATE_CUTOFF = f"""WITH {PREPARED_SHEET_ROWS},
-arrivals AS (SELECT file_id, min(received_at) AS received_at FROM file_manifest GROUP BY file_id),
-late AS (
-  SELECT c.date, c.totalprice, CAST(timezone('UTC', a.received_at) AS DATE) - c.date > 60 AS is_late
-  FROM cleaned c JOIN arrivals a USING (file_id))
-SELECT date, CAST(coalesce(sum(totalprice) FILTER (WHERE NOT is_late), 0) AS DECIMAL(28,2)) AS total,
-       count_if(NOT is_late) AS rows, count_if(is_late) AS late_rows
-FROM late GROUP BY date"""
-
 # The flagship summary over the stored fact table (rows without a region left out).
 CATEGORY_REGION_SUMMARY_LONG = """
 SELECT category, region, CAST(sum(totalprice) AS DECIMAL(12,2)) AS total
