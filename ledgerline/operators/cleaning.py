@@ -50,8 +50,14 @@ def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 
 def dedupe_rows(raw: DataFrame, keys: Iterable[str] = ROW_KEY) -> DataFrame:
-    """One row per (file_id, sheet_row): landing copies of a sheet row are identical."""
-    return raw.dropDuplicates(list(keys))
+    """One row per (file_id, sheet_row).
+
+    Landing copies of a sheet row are identical in every column, so a plain
+    ``distinct`` keeps exactly one per key; it hash-aggregates map-side before
+    the shuffle, where keeping the first row per key would need a sort.
+    ``keys`` documents the row key; it is not needed to find the copies.
+    """
+    return raw.distinct()
 
 
 def _raw(header: str) -> Column:
@@ -76,77 +82,74 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     decimal(18,2)), ``qty_fractional``, the completeness flags ``no_<col>`` /
     ``blank_<col>``, ``incomplete``, the sign flags ``<col>_negative``,
     ``negative`` (only for complete rows), ``kept`` and ``out_of_range``.
+
+    Two projections: the first parses every cell once (typed values, the plain
+    number behind each numeric cell, the fractional and range tests); the
+    second derives the flags from those columns by name, so no regular
+    expression or cast is evaluated twice for one cell.
     """
     require_columns(raw, contract.sheet_headers)
-    header_of = {name: header for header, name in contract.headers}
     texts = normalize_text(raw, contract)
-    cols: dict[str, Column] = {}
-    numbers: dict[str, Column] = {}
+    cells: dict[str, Column] = {}
+    numbers: list[str] = []
+    int_cols: list[str] = []
+    money_cols: list[str] = []
     for header, name in contract.headers:
         dtype = contract.types[name]
         if isinstance(dtype, T.StringType):
-            cols[name] = texts[name]
+            cells[name] = texts[name]
         elif isinstance(dtype, T.DateType):
-            cols[name] = parse_date(_raw(header))
+            cells[name] = parse_date(_raw(header))
         elif isinstance(dtype, T.IntegerType):
-            cols[name] = parse_whole(_raw(header))
-            numbers[name] = parse_double(_raw(header))
+            cells[name] = parse_whole(_raw(header))
+            cells[f"_num_{name}"] = parse_double(_raw(header))
+            cells[f"_frac_{name}"] = is_fractional(_raw(header))
+            numbers.append(name)
+            int_cols.append(name)
         elif isinstance(dtype, T.DecimalType):
-            cols[name] = parse_money(_raw(header), dtype.precision)
-            numbers[name] = parse_double(_raw(header))
+            cells[name] = parse_money(_raw(header), dtype.precision)
+            cells[f"_num_{name}"] = parse_double(_raw(header))
+            cells[f"_oor_{name}"] = money_out_of_range(_raw(header))
+            numbers.append(name)
+            money_cols.append(name)
         else:
             raise TypeError(f"unsupported column type {dtype} for {name}")
+    parsed = raw.select(*[F.col(k) for k in ROW_KEY], *[c.alias(n) for n, c in cells.items()])
+
+    def any_of(flags: Iterable[Column]) -> Column:
+        out = F.lit(False)
+        for flag in flags:
+            out = out | flag
+        return out
 
     flags: dict[str, Column] = {}
     for name in contract.not_null:
         # A number too large for the stored type is present, not missing: the
         # load refuses its batch as out of range instead of dropping the row.
-        present = numbers[name] if name in numbers else cols[name]
+        present = F.col(f"_num_{name}") if name in numbers else F.col(name)
         flags[f"no_{name}"] = present.isNull()
     for name in contract.not_blank:
         prefix = "no" if name == contract.key else "blank"
-        flags[f"{prefix}_{name}"] = F.coalesce(is_blank(cols[name]), F.lit(True))
-    incomplete = F.lit(False)
-    for flag in flags.values():
-        incomplete = incomplete | flag
-
+        flags[f"{prefix}_{name}"] = F.coalesce(is_blank(F.col(name)), F.lit(True))
+    incomplete = any_of(flags.values())
     sign_flags = {
-        f"{name}_negative": F.coalesce(numbers[name] < 0, F.lit(False))
+        f"{name}_negative": F.coalesce(F.col(f"_num_{name}") < 0, F.lit(False))
         for _, name in contract.non_negative
     }
-    any_negative = F.lit(False)
-    for flag in sign_flags.values():
-        any_negative = any_negative | flag
-
-    int_cols = [n for n in contract.columns if isinstance(contract.types[n], T.IntegerType)]
-    money_cols = [n for n in contract.columns if isinstance(contract.types[n], T.DecimalType)]
-    big_int = F.lit(False)
-    for name in int_cols:
-        big_int = big_int | F.coalesce(numbers[name] > INT_MAX, F.lit(False))
-    out_of_range = big_int
-    for name in money_cols:
-        out_of_range = out_of_range | money_out_of_range(_raw(header_of[name]))
-    fractional = F.lit(False)
-    for name in int_cols:
-        fractional = fractional | is_fractional(_raw(header_of[name]))
-
-    typed = raw.select(
+    kept = ~incomplete & ~any_of(sign_flags.values())
+    big_int = any_of(F.coalesce(F.col(f"_num_{n}") > INT_MAX, F.lit(False)) for n in int_cols)
+    out_of_range = big_int | any_of(F.col(f"_oor_{n}") for n in money_cols)
+    return parsed.select(
         *[F.col(k) for k in ROW_KEY],
-        *[c.alias(n) for n, c in cols.items()],
-        fractional.alias("qty_fractional"),
+        *[F.col(n) for n in cells if not n.startswith("_")],
+        any_of(F.col(f"_frac_{n}") for n in int_cols).alias("qty_fractional"),
         *[c.alias(n) for n, c in flags.items()],
         incomplete.alias("incomplete"),
         *[c.alias(n) for n, c in sign_flags.items()],
-        any_negative.alias("any_negative"),
-        out_of_range.alias("value_out_of_range"),
-        big_int.alias("big_int"),
-    )
-    return (
-        typed.withColumn("negative", ~F.col("incomplete") & F.col("any_negative"))
-        .withColumn("kept", ~F.col("incomplete") & ~F.col("any_negative"))
-        .withColumn("out_of_range", F.col("kept") & F.col("value_out_of_range"))
-        .withColumn("qty_out_of_range", F.col("kept") & F.col("big_int"))
-        .drop("any_negative", "value_out_of_range", "big_int")
+        (~incomplete & ~kept).alias("negative"),
+        kept.alias("kept"),
+        (kept & out_of_range).alias("out_of_range"),
+        (kept & big_int).alias("qty_out_of_range"),
     )
 
 

@@ -131,9 +131,19 @@ def plan_load(
     raw: DataFrame,
     manifest: DataFrame | None,
     contract: TableContract = SALES,
+    materialize: str | None = None,
 ) -> LoadPlan:
-    """Clean every batch, decide which are accepted and attach the arrival order."""
+    """Clean every batch, decide which are accepted and attach the arrival order.
+
+    With ``materialize`` (a new folder in shared storage) the typed rows are
+    written there once and read back, so the load's later steps neither repeat
+    the parsing nor carry its lineage; a lost executor then recomputes from
+    that folder, not from the landed files.
+    """
     prepared = prepare(dedupe_rows(raw), contract)
+    if materialize is not None:
+        prepared.write.parquet(materialize)
+        prepared = raw.sparkSession.read.parquet(materialize)
     decisions = batch_decisions(prepared, contract)
     loaded = decisions.where("status = 'loaded'").select("file_id")
     cleaned = (
@@ -263,7 +273,7 @@ def load(
     if stage is not None:
         check_stage_name(target, stage)
     ledger = LoadLedger(spark, f"{work_folder}/{load_id}")
-    plan = plan_load(raw, manifest, contract)
+    plan = plan_load(raw, manifest, contract, materialize=f"{ledger.folder}/prepared-{uuid.uuid4().hex[:8]}")
     decisions_path = f"{ledger.folder}/decisions-{uuid.uuid4().hex[:8]}"
     plan.decisions.write.parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
