@@ -280,6 +280,36 @@ CITY_IN_MANY_REGIONS = """
 SELECT city, list_sort(list(DISTINCT region) FILTER (WHERE region IS NOT NULL)) AS regions, count(*) AS rows
 FROM food_sales WHERE city IS NOT NULL GROUP BY city HAVING count(DISTINCT region) >= 2"""
 
+# Per fact column: nulls, distinct non-null values, and min / max rendered as text.
+FACT_COLUMN_PROFILE = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, count_if({name} IS NULL) AS nulls, count(DISTINCT {name}) AS distinct_values,
+       {render.format(f'min({name})')} AS min_value, {render.format(f'max({name})')} AS max_value FROM food_sales"""
+    for name, render in [
+        ("id", "{}"), ("date", "strftime({}, '%Y-%m-%d')"), ("region", "{}"), ("city", "{}"),
+        ("category", "{}"), ("product", "{}"), ("qty", "CAST({} AS VARCHAR)"),
+        ("unitprice", "CAST({} AS VARCHAR)"), ("totalprice", "CAST({} AS VARCHAR)"),
+    ]
+)
+
+# Non-missing product texts grouped by their NFC form, where one form has two or more raw spellings.
+UNICODE_VARIANT_PRODUCTS = f"""
+WITH rows AS (SELECT DISTINCT ON (file_id, sheet_row) Product AS raw FROM sheet_rows),
+texts AS (SELECT raw, count(*) AS n FROM rows WHERE NOT {_missing('raw')} GROUP BY raw)
+SELECT nfc_normalize(raw) AS canonical, list_sort(list(raw)) AS variants, sum(n) AS rows
+FROM texts GROUP BY nfc_normalize(raw) HAVING count(*) >= 2"""
+
+# Region values that would fail the pivot or split one region over several columns.
+REGION_NAME_CONFLICTS = f"""
+WITH regions AS (SELECT DISTINCT region FROM food_sales),
+forms AS (SELECT region, lower(trim(nfc_normalize(region), {SPACES})) AS canonical FROM regions),
+counted AS (SELECT canonical, count(*) AS n FROM forms WHERE region IS NOT NULL GROUP BY canonical)
+SELECT region,
+       CASE WHEN region IS NULL THEN 'null' WHEN region = '' THEN 'empty'
+            WHEN region IN ('Category', 'Grand Total') THEN 'reserved' ELSE 'variant' END AS problem,
+       canonical
+FROM forms LEFT JOIN counted USING (canonical)
+WHERE region IS NULL OR region = '' OR region IN ('Category', 'Grand Total') OR counted.n >= 2"""
+
 FACT_LOOKUP_BY_DATE = "SELECT * FROM food_sales WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'"
 FACT_LOOKUP_BY_REGION = "SELECT * FROM food_sales WHERE region = 'Norland'"
 FACT_LOOKUP_BY_CITY = "SELECT * FROM food_sales WHERE city = 'Caskfield'"

@@ -28,21 +28,52 @@ def distinct_ids_per_product(cleaned: DataFrame) -> DataFrame:
     )
 
 
+QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+
+
 def total_quantiles_by_category(fact: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of totalprice per category."""
-    q = F.percentile_approx("totalprice", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        fact.where(F.col("totalprice").isNotNull())
-        .groupBy("category")
-        .agg(q.alias("_q"), F.count(F.lit(1)).alias("rows"))
-        .select(
-            "category",
-            F.col("_q")[0].cast("decimal(18,2)").alias("p50"),
-            F.col("_q")[1].cast("decimal(18,2)").alias("p90"),
-            F.col("_q")[2].cast("decimal(18,2)").alias("p99"),
-            "rows",
-        )
+    """Approximate median, 90th and 99th percentile of totalprice per category.
+
+    A quantile sketch gives, per category and target rank, the smallest value
+    whose estimated rank reaches it.  Where many rows share one total, that
+    value's block of ties can end far above the target, while the value just
+    below it lands closer.  A second aggregate pass counts, per candidate, the
+    rows below and at or below it and finds the largest value below; the
+    closer of the two to the target rank is kept.  Both passes combine
+    map-side, so a category holding most of the rows costs no more than any
+    other, and the candidates (three per category) join onto the rows without
+    moving them.
+    """
+    values = fact.where(F.col("totalprice").isNotNull()).select("category", "totalprice")
+    q = F.percentile_approx("totalprice", [p for _, p in QUANTILES], QUANTILE_ACCURACY)
+    candidates = values.groupBy("category").agg(q.alias("_q"), F.count(F.lit(1)).alias("rows")).select(
+        "category", "rows", *[F.col("_q")[i].alias(f"_c{i}") for i in range(len(QUANTILES))]
+    )
+    t = F.col("totalprice")
+    stats = []
+    for i in range(len(QUANTILES)):
+        c = F.col(f"_c{i}")
+        stats += [
+            F.count_if(t < c).alias(f"_lt{i}"),
+            F.count_if(t <= c).alias(f"_le{i}"),
+            F.max(F.when(t < c, t)).alias(f"_prev{i}"),
+        ]
+    keys = F.col("category").eqNullSafe(F.col("_category"))
+    counted = (
+        values.join(candidates.withColumnRenamed("category", "_category"), keys)
+        .groupBy("_category", "rows", *[f"_c{i}" for i in range(len(QUANTILES))])
+        .agg(*stats)
     )
+    picks = []
+    for i, (name, p) in enumerate(QUANTILES):
+        target = F.col("rows") * F.lit(p)
+        above = F.abs(F.col(f"_le{i}") - target)
+        below = F.abs(F.col(f"_lt{i}") - target)
+        pick = F.when(F.col(f"_prev{i}").isNotNull() & (below < above), F.col(f"_prev{i}")).otherwise(
+            F.col(f"_c{i}")
+        )
+        picks.append(pick.cast("decimal(18,2)").alias(name))
+    return counted.select(F.col("_category").alias("category"), *picks, "rows")
 
 
 def heavy_products(cleaned: DataFrame, share: float = 0.05) -> DataFrame:

@@ -72,17 +72,23 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(out, columns=SCAN_SCHEMA.fieldNames(), dtype=object)
 
 
-def _with_layout(workbook_files: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    """Workbook bytes with the sheet name and header row the manifest registers."""
-    files = workbook_files.select("file_id", "content")
+def _with_layout(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """Workbook bytes with the sheet name and header row the manifest registers.
+
+    ``files`` is already spread by file_id; the layout (one small row per file)
+    joins onto it without moving the bytes again.
+    """
     if manifest is None:
-        layout = files.select("file_id").withColumn("sheet_name", F.lit(None).cast("string"))
-        layout = layout.withColumn("header_row", F.lit(None).cast("int"))
-    else:
-        layout = manifest.groupBy("file_id").agg(
-            F.first("sheet_name", ignorenulls=True).alias("sheet_name"),
-            F.first("header_row", ignorenulls=True).alias("header_row"),
+        return files.select(
+            "file_id",
+            "content",
+            F.lit(DEFAULT_SHEET).alias("sheet_name"),
+            F.lit(DEFAULT_HEADER_ROW).alias("header_row"),
         )
+    layout = manifest.groupBy("file_id").agg(
+        F.first("sheet_name", ignorenulls=True).alias("sheet_name"),
+        F.first("header_row", ignorenulls=True).alias("header_row"),
+    )
     return files.join(layout, "file_id", "left").select(
         "file_id",
         "content",
@@ -91,10 +97,23 @@ def _with_layout(workbook_files: DataFrame, manifest: DataFrame | None) -> DataF
     )
 
 
-def _spread_files(df: DataFrame) -> DataFrame:
-    """One partition per workbook, so each file decodes in its own task."""
-    n = max(1, df.select("file_id").distinct().count())
-    return df.repartitionByRange(n, "file_id")
+# Workbook bytes per decoding task; also bounds the Arrow batch handed to Python.
+TARGET_PARTITION_BYTES = 32 * 1024 * 1024
+
+
+def _spread_files(df: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Spread workbooks over tasks by their byte size, whole files per task.
+
+    The partition count comes from the stored ``length`` column (a metadata
+    aggregate that reads no content): enough partitions for about
+    ``TARGET_PARTITION_BYTES`` each, and at least two per core of the cluster
+    so small landings still decode in parallel, never more than one per file.
+    """
+    stats = sizes.agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")).first()
+    files, total = int(stats["files"] or 0), int(stats["bytes"] or 0)
+    parallel = 2 * df.sparkSession.sparkContext.defaultParallelism
+    n = max(1, min(files, max(-(-total // TARGET_PARTITION_BYTES), parallel)))
+    return df.repartition(n, "file_id")
 
 
 def scan_workbooks(workbook_files: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
@@ -104,7 +123,8 @@ def scan_workbooks(workbook_files: DataFrame, manifest: DataFrame | None = None)
     headers as text, and for status rows sheet_found, found (header texts left
     to right) and error (null when the scan succeeded).
     """
-    return _spread_files(_with_layout(workbook_files, manifest)).mapInPandas(_decode, SCAN_SCHEMA)
+    files = _spread_files(workbook_files.select("file_id", "content"), workbook_files)
+    return _with_layout(files, manifest).mapInPandas(_decode, SCAN_SCHEMA)
 
 
 def sheet_rows_of(scan: DataFrame) -> DataFrame:
@@ -119,7 +139,7 @@ def scan_failures(scan: DataFrame) -> DataFrame:
 
 def header_checks(workbook_files: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Per workbook: whether the sheet exists, its headers, the missing and the extra ones."""
-    scan = _spread_files(_with_layout(workbook_files, manifest)).mapInPandas(_decode, SCAN_SCHEMA)
+    scan = scan_workbooks(workbook_files, manifest)
     required = F.array(*[F.lit(h) for h in SALES.sheet_headers])
     found = F.coalesce(F.col("found"), F.array().cast("array<string>"))
     status = scan.where("kind = 'status'")
@@ -167,5 +187,5 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_cells(workbook_files: DataFrame) -> DataFrame:
     """Every stored cell of every sheet of every workbook, in long form."""
-    files = _spread_files(workbook_files.select("file_id", "content"))
+    files = _spread_files(workbook_files.select("file_id", "content"), workbook_files)
     return files.mapInPandas(_cells, CELL_SCHEMA)

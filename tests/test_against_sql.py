@@ -36,6 +36,10 @@ PAIRS = [
     ("product_catalog_extract", "PRODUCT_CATALOG_EXTRACT"),
     ("total_price_mismatch", "TOTAL_PRICE_MISMATCH"),
     ("city_in_many_regions", "CITY_IN_MANY_REGIONS"),
+    ("fact_column_profile", "FACT_COLUMN_PROFILE"),
+    ("unicode_variant_products", "UNICODE_VARIANT_PRODUCTS"),
+    ("region_name_conflicts", "REGION_NAME_CONFLICTS"),
+    ("external_db_append", "EXTERNAL_DB_APPEND"),
     ("fact_lookup_by_date", "FACT_LOOKUP_BY_DATE"),
     ("fact_lookup_by_region", "FACT_LOOKUP_BY_REGION"),
     ("fact_lookup_by_city", "FACT_LOOKUP_BY_CITY"),
