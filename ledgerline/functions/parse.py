@@ -53,12 +53,15 @@ def parse_date(col: Column) -> Column:
     """Calendar date of a Date cell, or null when it is missing or unreadable.
 
     Accepts ``yyyy-MM-dd`` optionally followed by `` HH:mm:ss`` or ``THH:mm:ss``
-    (the time is dropped, no zone shift) and ``M/d/yyyy``.
+    (the time is dropped, no zone shift) and ``M/d/yyyy``.  Agrees with
+    ``date_notation``: a date comes out exactly when the notation is
+    ``iso_date``, ``iso_datetime`` or ``us_date``; each shape test runs once.
     """
-    notation = date_notation(col)
+    iso_day = _iso_date(F.substring(col, 1, 10))
     return (
-        F.when(notation.isin("iso_date", "iso_datetime"), _iso_date(F.substring(col, 1, 10)))
-        .when(notation == "us_date", F.try_to_date(col, "M/d/yyyy"))
+        F.when(col.rlike(ISO_DATE), iso_day)
+        .when(col.rlike(ISO_DATETIME), F.when(_iso_datetime_ok(col), iso_day))
+        .when(col.rlike(US_DATE), F.try_to_date(col, "M/d/yyyy"))
         .otherwise(F.lit(None).cast(T.DateType()))
     )
 
@@ -68,33 +71,63 @@ def is_number_text(col: Column) -> Column:
     return ~is_missing(col) & col.rlike(NUMBER)
 
 
-def parse_double(col: Column) -> Column:
-    """The cell as a double, null unless it is a plain number."""
-    return F.when(is_number_text(col), F.trim(col).try_cast(T.DoubleType()))
+def number_text(col: Column) -> Column:
+    """The trimmed cell when it is a plain number, else null.
 
+    Every numeric parser below derives from this one shape test, so a job that
+    needs several readings of one cell (value, fraction test, range test) can
+    project it once and run the regular expression once per cell.  Missing
+    tokens, empty and null cells never match the pattern.
+    """
+    return F.when(col.rlike(NUMBER), F.trim(col))
 
-def _exact(col: Column, scale: int) -> Column:
-    return F.trim(col).try_cast(T.DecimalType(38, scale))
 
+def double_of(text: Column) -> Column:
+    """A ``number_text`` column as a double."""
+    return text.try_cast(T.DoubleType())
 
-def is_fractional(col: Column) -> Column:
-    """True when the cell is a number with a non-zero fractional part."""
-    d = parse_double(col)
-    exact = _exact(col, 18)
+
+def fractional_of(text: Column) -> Column:
+    """True when a ``number_text`` column has a non-zero fractional part; false when null."""
+    exact = text.try_cast(T.DecimalType(38, 18))
+    d = double_of(text)
     return F.coalesce(
-        F.when(d.isNull(), F.lit(False))
-        .when(exact.isNotNull(), exact != F.floor(exact))
-        .otherwise(d != F.floor(d)),
+        F.when(exact.isNotNull(), exact != F.floor(exact)).otherwise(d != F.floor(d)),
         F.lit(False),
     )
 
 
+def whole_of(text: Column) -> Column:
+    """A ``number_text`` column as a bigint when it is a whole number, else null."""
+    return F.when(~fractional_of(text), text.try_cast(T.DecimalType(38, 0)).try_cast(T.LongType()))
+
+
+def money_of(text: Column, precision: int = 18) -> Column:
+    """A ``number_text`` column rounded half away from zero to cents; null when it does not fit."""
+    return text.try_cast(T.DecimalType(38, 2)).try_cast(T.DecimalType(precision, 2))
+
+
+def out_of_range_of(text: Column) -> Column:
+    """True when a ``number_text`` column rounds to 10^16 or more in magnitude; false when null."""
+    exact = text.try_cast(T.DecimalType(38, 2))
+    return F.when(text.isNull(), F.lit(False)).when(exact.isNull(), F.lit(True)).otherwise(
+        F.abs(exact) >= F.lit(MONEY_LIMIT)
+    )
+
+
+def parse_double(col: Column) -> Column:
+    """The cell as a double, null unless it is a plain number."""
+    return double_of(number_text(col))
+
+
+def is_fractional(col: Column) -> Column:
+    """True when the cell is a number with a non-zero fractional part."""
+    return fractional_of(number_text(col))
+
+
 def parse_whole(col: Column) -> Column:
     """The cell as a bigint when it is a whole number, else null."""
-    return F.when(
-        is_number_text(col) & ~is_fractional(col),
-        _exact(col, 0).try_cast(T.LongType()),
-    )
+    return whole_of(number_text(col))
 
 
 def parse_money(col: Column, precision: int = 18) -> Column:
@@ -103,22 +136,12 @@ def parse_money(col: Column, precision: int = 18) -> Column:
     Rounding happens on the exact decimal text, so ``1.005`` gives ``1.01`` and
     ``-0.004`` gives ``0.00``.  Values that do not fit give null.
     """
-    return F.when(
-        is_number_text(col),
-        _exact(col, 2).try_cast(T.DecimalType(precision, 2)),
-    )
+    return money_of(number_text(col), precision)
 
 
 def money_out_of_range(col: Column) -> Column:
     """True when a number cell rounds to 10^16 or more in magnitude."""
-    d = parse_double(col)
-    exact = _exact(col, 2)
-    return F.coalesce(
-        F.when(d.isNull(), F.lit(False))
-        .when(exact.isNull(), F.lit(True))
-        .otherwise(F.abs(exact) >= F.lit(MONEY_LIMIT)),
-        F.lit(False),
-    )
+    return out_of_range_of(number_text(col))
 
 
 def to_money(col: Column, precision: int = 18) -> Column:

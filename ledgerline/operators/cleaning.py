@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from ledgerline.contract import SALES, ReadError, TableContract
 from ledgerline.functions.parse import (
     INT_MAX,
-    is_fractional,
-    money_out_of_range,
+    double_of,
+    fractional_of,
+    money_of,
+    number_text,
+    out_of_range_of,
     parse_date,
-    parse_double,
-    parse_money,
-    parse_whole,
+    whole_of,
 )
 from ledgerline.functions.text import is_blank, is_missing, strip, to_text
 
@@ -52,12 +53,12 @@ def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 def dedupe_rows(raw: DataFrame, keys: Iterable[str] = ROW_KEY) -> DataFrame:
     """One row per (file_id, sheet_row).
 
-    Landing copies of a sheet row are identical in every column, so a plain
-    ``distinct`` keeps exactly one per key; it hash-aggregates map-side before
-    the shuffle, where keeping the first row per key would need a sort.
-    ``keys`` documents the row key; it is not needed to find the copies.
+    Landing copies of a sheet row are identical in every column, so keeping any
+    one row per key is exact.  Deduplicating on the key alone (rather than a
+    ``distinct`` over every column) compares two small columns and lets column
+    pruning drop the cells a job does not read before the shuffle.
     """
-    return raw.distinct()
+    return raw.dropDuplicates(list(keys))
 
 
 def _raw(header: str) -> Column:
@@ -83,38 +84,50 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     ``blank_<col>``, ``incomplete``, the sign flags ``<col>_negative``,
     ``negative`` (only for complete rows), ``kept`` and ``out_of_range``.
 
-    Two projections: the first parses every cell once (typed values, the plain
-    number behind each numeric cell, the fractional and range tests); the
-    second derives the flags from those columns by name, so no regular
-    expression or cast is evaluated twice for one cell.
+    Three projections: the first tests each cell's shape once (texts, dates,
+    the number text of each numeric cell); the second reads the numbers from
+    those texts (typed values, plain doubles, the fractional and range tests);
+    the third derives the flags by column name, so no regular expression or
+    cast is evaluated twice for one cell and the generated code stays small.
     """
     require_columns(raw, contract.sheet_headers)
     texts = normalize_text(raw, contract)
+    # First projection: stored texts, dates, and each numeric cell's number
+    # text (one shape test per cell); the numeric readings derive from it.
+    base: dict[str, Column] = {}
+    for header, name in contract.headers:
+        dtype = contract.types[name]
+        if isinstance(dtype, T.StringType):
+            base[name] = texts[name]
+        elif isinstance(dtype, T.DateType):
+            base[name] = parse_date(_raw(header))
+        elif isinstance(dtype, (T.IntegerType, T.DecimalType)):
+            base[f"_t_{name}"] = number_text(_raw(header))
+        else:
+            raise TypeError(f"unsupported column type {dtype} for {name}")
+    typed = raw.select(*[F.col(k) for k in ROW_KEY], *[c.alias(n) for n, c in base.items()])
     cells: dict[str, Column] = {}
     numbers: list[str] = []
     int_cols: list[str] = []
     money_cols: list[str] = []
-    for header, name in contract.headers:
+    for _, name in contract.headers:
         dtype = contract.types[name]
-        if isinstance(dtype, T.StringType):
-            cells[name] = texts[name]
-        elif isinstance(dtype, T.DateType):
-            cells[name] = parse_date(_raw(header))
-        elif isinstance(dtype, T.IntegerType):
-            cells[name] = parse_whole(_raw(header))
-            cells[f"_num_{name}"] = parse_double(_raw(header))
-            cells[f"_frac_{name}"] = is_fractional(_raw(header))
+        text = F.col(f"_t_{name}")
+        if isinstance(dtype, T.IntegerType):
+            cells[name] = whole_of(text)
+            cells[f"_num_{name}"] = double_of(text)
+            cells[f"_frac_{name}"] = fractional_of(text)
             numbers.append(name)
             int_cols.append(name)
         elif isinstance(dtype, T.DecimalType):
-            cells[name] = parse_money(_raw(header), dtype.precision)
-            cells[f"_num_{name}"] = parse_double(_raw(header))
-            cells[f"_oor_{name}"] = money_out_of_range(_raw(header))
+            cells[name] = money_of(text, dtype.precision)
+            cells[f"_num_{name}"] = double_of(text)
+            cells[f"_oor_{name}"] = out_of_range_of(text)
             numbers.append(name)
             money_cols.append(name)
         else:
-            raise TypeError(f"unsupported column type {dtype} for {name}")
-    parsed = raw.select(*[F.col(k) for k in ROW_KEY], *[c.alias(n) for n, c in cells.items()])
+            cells[name] = F.col(name)
+    parsed = typed.select(*[F.col(k) for k in ROW_KEY], *[c.alias(n) for n, c in cells.items()])
 
     def any_of(flags: Iterable[Column]) -> Column:
         out = F.lit(False)
@@ -153,6 +166,20 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     )
 
 
+def typed_rows(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
+    """``prepare`` over one copy of each sheet row.
+
+    The rows are typed first and deduplicated on the row key after: copies are
+    identical, so they type identically.  A filter on a flag (``kept``,
+    ``incomplete``...) then reads the deduplicated aggregate's output and stays
+    above it; placed before the deduplication, Catalyst would push it down and
+    inline every parsing expression into it, parsing each cell twice and
+    generating much larger code.  The shuffle carries typed values, and only
+    the columns the job reads.
+    """
+    return dedupe_rows(prepare(raw, contract))
+
+
 def stored_columns(prepared: DataFrame, contract: TableContract = SALES) -> list[Column]:
     """The contract's columns in stored order and stored types."""
     return [
@@ -179,8 +206,12 @@ def clean(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
 
     Columns: file_id, sheet_row and the contract's stored columns.
     """
-    prepared = prepare(dedupe_rows(raw), contract)
-    bad_files = file_flags(prepared).where("has_fractional OR has_big_qty").select("file_id")
+    flagged = prepare(raw, contract)
+    prepared = dedupe_rows(flagged)
+    # The file flags are maxima of row flags, which copies do not change, so
+    # they aggregate the rows as landed: map-side, without a second shuffle of
+    # the rows.
+    bad_files = file_flags(flagged).where("has_fractional OR has_big_qty").select("file_id")
     return (
         prepared.where("kept")
         .join(bad_files, "file_id", "left_anti")

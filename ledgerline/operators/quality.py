@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.contract import SALES, TableContract
-from ledgerline.operators.cleaning import ROW_KEY, dedupe_rows, prepare, stored_columns
+from ledgerline.operators.cleaning import ROW_KEY, stored_columns, typed_rows
 
 # Reasons a whole batch is refused, in the order they are tested.
 REJECT_REASONS = ("fractional_qty", "duplicate_id", "out_of_range")
@@ -46,7 +46,7 @@ def key_violations(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 def cleaned_rows_all_files(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     """Cleaned rows of every file, including files a load would reject."""
-    prepared = prepare(dedupe_rows(raw), contract)
+    prepared = typed_rows(raw, contract)
     return prepared.where("kept").select(
         *[F.col(k) for k in ROW_KEY], *stored_columns(prepared, contract)
     )
@@ -120,13 +120,13 @@ def batch_decisions(prepared: DataFrame, contract: TableContract = SALES) -> Dat
 
 def batch_rejections(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     """Files whose whole batch a load refuses: ``file_id, reason, offending``."""
-    decisions = batch_decisions(prepare(dedupe_rows(raw), contract), contract)
+    decisions = batch_decisions(typed_rows(raw, contract), contract)
     return decisions.where("status = 'rejected'").select("file_id", "reason", "offending")
 
 
 def incomplete_rows(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     """Rows failing the completeness test, one flag per condition."""
-    prepared = prepare(dedupe_rows(raw), contract)
+    prepared = typed_rows(raw, contract)
     return prepared.where("incomplete").select(
         *ROW_KEY,
         F.col("no_id"),
@@ -140,6 +140,6 @@ def incomplete_rows(raw: DataFrame, contract: TableContract = SALES) -> DataFram
 
 def negative_rows(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     """Complete rows dropped for a negative value, one flag per guarded column."""
-    prepared = prepare(dedupe_rows(raw), contract)
+    prepared = typed_rows(raw, contract)
     flags = [f"{c}_negative" for _, c in contract.non_negative]
     return prepared.where("negative").select(*ROW_KEY, *flags)

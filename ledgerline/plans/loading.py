@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.contract import SALES, BatchRejected, TableContract
-from ledgerline.operators.cleaning import ROW_KEY, dedupe_rows, prepare, stored_columns
+from ledgerline.operators.cleaning import ROW_KEY, dedupe_rows, stored_columns, typed_rows
 from ledgerline.operators.quality import batch_decisions
 from ledgerline.sources.tables import (
     append_rows,
@@ -140,7 +140,7 @@ def plan_load(
     the parsing nor carry its lineage; a lost executor then recomputes from
     that folder, not from the landed files.
     """
-    prepared = prepare(dedupe_rows(raw), contract)
+    prepared = typed_rows(raw, contract)
     if materialize is not None:
         prepared.write.parquet(materialize)
         prepared = raw.sparkSession.read.parquet(materialize)
