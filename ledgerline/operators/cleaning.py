@@ -166,18 +166,29 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     )
 
 
+def spread_rows(raw: DataFrame, keys: Iterable[str] = ROW_KEY) -> DataFrame:
+    """Raw rows hash-partitioned on the row key.
+
+    All copies of a sheet row meet in one partition, so deduplicating after
+    this needs no further exchange; the rows of one large file still spread
+    over every partition, since the key includes the sheet row.  The cell
+    parsing that follows runs on the shuffled partitions, in parallel however
+    the landed files are split.
+    """
+    return raw.repartition(*[F.col(k) for k in keys])
+
+
 def typed_rows(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     """``prepare`` over one copy of each sheet row.
 
-    The rows are typed first and deduplicated on the row key after: copies are
-    identical, so they type identically.  A filter on a flag (``kept``,
-    ``incomplete``...) then reads the deduplicated aggregate's output and stays
-    above it; placed before the deduplication, Catalyst would push it down and
-    inline every parsing expression into it, parsing each cell twice and
-    generating much larger code.  The shuffle carries typed values, and only
-    the columns the job reads.
+    The rows are shuffled once on the row key, typed, then deduplicated within
+    their partition: copies are identical, so they type identically.  A filter
+    on a flag (``kept``, ``incomplete``...) then reads the deduplicating
+    aggregate's output and stays above it; placed before the deduplication,
+    Catalyst would push it down and inline every parsing expression into it,
+    parsing each cell twice and generating much larger code.
     """
-    return dedupe_rows(prepare(raw, contract))
+    return dedupe_rows(prepare(spread_rows(raw), contract))
 
 
 def stored_columns(prepared: DataFrame, contract: TableContract = SALES) -> list[Column]:
@@ -206,12 +217,11 @@ def clean(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
 
     Columns: file_id, sheet_row and the contract's stored columns.
     """
-    flagged = prepare(raw, contract)
-    prepared = dedupe_rows(flagged)
+    prepared = typed_rows(raw, contract)
     # The file flags are maxima of row flags, which copies do not change, so
-    # they aggregate the rows as landed: map-side, without a second shuffle of
-    # the rows.
-    bad_files = file_flags(flagged).where("has_fractional OR has_big_qty").select("file_id")
+    # they aggregate the rows as landed, combined in the scan tasks: one row
+    # per file and task moves, not a second shuffle of the rows.
+    bad_files = file_flags(prepare(raw, contract)).where("has_fractional OR has_big_qty").select("file_id")
     return (
         prepared.where("kept")
         .join(bad_files, "file_id", "left_anti")
