@@ -23,14 +23,30 @@ UNICODE_SPACES = "".join(
 )
 
 
-def is_missing(col: Column) -> Column:
-    """True when a cell is null, empty or one of the missing-value tokens."""
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The token list as one SQL ``IN`` list, so a test on a named column is a
+# single expression built in one call (Catalyst turns it into a hash lookup).
+_TOKENS_SQL = ", ".join(_sql_string(t) for t in MISSING_TOKENS)
+
+
+def is_missing(col: Column | str) -> Column:
+    """True when a cell is null, empty or one of the missing-value tokens.
+
+    ``col`` is a Column or the name of a column.
+    """
+    if isinstance(col, str):
+        name = "`" + col.replace("`", "``") + "`"
+        return F.expr(f"({name} IS NULL OR {name} = '' OR {name} IN ({_TOKENS_SQL}))")
     return col.isNull() | (col == F.lit("")) | col.isin(*MISSING_TOKENS)
 
 
-def to_text(col: Column, missing: str | None = "nan") -> Column:
-    """The cell as text, with a missing cell replaced by ``missing``."""
-    return F.when(is_missing(col), F.lit(missing)).otherwise(col)
+def to_text(col: Column | str, missing: str | None = "nan") -> Column:
+    """The cell as text, with a missing cell replaced by ``missing``; ``col`` may be a column name."""
+    value = F.col("`" + col.replace("`", "``") + "`") if isinstance(col, str) else col
+    return F.when(is_missing(col), F.lit(missing)).otherwise(value)
 
 
 def strip(col: Column) -> Column:

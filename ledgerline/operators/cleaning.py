@@ -71,7 +71,7 @@ def normalize_text(raw: DataFrame, contract: TableContract = SALES) -> dict[str,
     for header, name in contract.headers:
         if not isinstance(contract.types[name], T.StringType):
             continue
-        text = to_text(_raw(header))
+        text = to_text(header)
         out[name] = strip(text) if name == contract.key else text
     return out
 
@@ -253,4 +253,4 @@ def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
 
 def missing_cells(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Replace missing cells by null in the given text columns."""
-    return df.withColumns({c: F.when(~is_missing(F.col(c)), F.col(c)) for c in cols})
+    return df.withColumns({c: F.when(~is_missing(c), F.col(f"`{c}`")) for c in cols})
