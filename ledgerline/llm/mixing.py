@@ -121,7 +121,7 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     most: float = 2.0,
-    block_rows: int = 20_000,
+    block_rows: int = 2_000,
 ) -> DataFrame:
     """How often a mix takes each document: doc_id, source, size, source_size, target, copies, taken.
 
