@@ -7,12 +7,23 @@ rows and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import mixing, sharding
+from ledgerline.llm import mixing, sharding, token_files
 from ledgerline.llm.storage import read
+from ledgerline.session import fresh_folder
 
 SHARD_BYTES = 32 << 20
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+
+def tokenizer_json(folder: str | None = None) -> str:
+    """The tokenizer's file as text; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        return file.read()
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +35,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of 1.5 times the corpus takes, sources weighing 5, 2, 1 in turn."""
     mix = mixing.mix_sources(read(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into token files and report, from the files, where each document's ids lie."""
+    files = fresh_folder(spark, "tokens")
+    docs = read(spark, folder, "documents")
+    token_files.write_tokens(docs, files, tokenizer_json(), END_ID, word_by_word=True)
+    return token_files.token_index(spark, files)
