@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,39 +31,89 @@ LAYOUT = {
 }
 
 
-def _ragged(encoded: list) -> tuple[np.ndarray, np.ndarray]:
-    """All ids one after another, and how many each entry has."""
-    ids = [e.ids for e in encoded]
-    counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
+CHUNK_BYTES = 4 << 20
+KNOWN_WORDS = 500_000
+MARKS = "\x01\x02\x03\x04"
 
 
-def _encoder(tokenizer: str, end_id: int, word_by_word: bool):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Coder:
+    """Encodes texts; a worker process keeps it, and the words it knows, from task to task."""
+
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        coder, before = Tokenizer.from_str(tokenizer), 0
-        for table in chunks(batches, "text"):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.known: dict[str, int] = {}
+        self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and how many each text has."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``texts``, but as one text of words with a mark that none of them holds between them: half the time."""
+        for mark in MARKS:
+            text = f" {mark} ".join([*words, ""])
+            alone = self.texts([mark])[0]
+            if text.count(mark) == len(words) and len(alone) == 1:
+                ids = self.texts([text])[0]
+                marks = np.flatnonzero(ids == alone[0])
+                return ids[ids != alone[0]], np.diff(marks, prepend=-1) - 1
+        return self.texts(words)
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``texts``, for distinct words, of which only unknown ones are encoded."""
+        place = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        new = np.flatnonzero(place < 0)
+        ids, counts = [self.ids], [self.counts]
+        for first in range(0, len(new), 5000):
+            more = self._joined([words[k] for k in new[first : first + 5000].tolist()])
+            ids.append(more[0])
+            counts.append(more[1])
+        place[new] = len(self.counts) + np.arange(len(new))
+        ids, counts = np.concatenate(ids), np.concatenate(counts)
+        starts = np.cumsum(counts) - counts
+        room = max(0, KNOWN_WORDS - len(self.counts))
+        if room and len(new):
+            self.known.update((words[k], int(place[k])) for k in new[:room].tolist())
+            self.counts = counts[: len(self.known)]
+            self.ids = ids[: int(self.counts.sum())]
+        return gather(ids, starts[place], counts[place]), counts[place]
+
+
+@lru_cache(maxsize=1)
+def _coder(tokenizer: str) -> _Coder:
+    return _Coder(tokenizer)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` from each of ``starts``, one after another."""
+    shift = starts - (np.cumsum(counts) - counts)
+    return values[np.arange(int(counts.sum())) + np.repeat(shift, counts)]
+
+
+def _encoder(tokenizer: str, end_id: int, word_by_word: bool):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, before = _coder(tokenizer), 0
+        for table in chunks(batches, "text", CHUNK_BYTES):
             if word_by_word:
                 codes, ends, vocabulary = split_words(table["text"], VERBATIM)
-                units = vocabulary.to_pylist()
+                ids, counts = coder.words(vocabulary.to_pylist())
             else:
-                units = [t or "" for t in table["text"].to_pylist()]
-                codes, ends = np.arange(len(units)), np.arange(len(units) + 1)
-            ids, counts = _ragged(coder.encode_batch_fast(units, add_special_tokens=False))
+                codes, ends = np.arange(table.num_rows), np.arange(table.num_rows + 1)
+                ids, counts = coder.texts([t or "" for t in table["text"].to_pylist()])
             # one more unit, the end id, closes every document
+            codes = np.insert(codes, ends[1:], len(counts))
             starts = np.append(np.cumsum(counts) - counts, len(ids))
             ids, counts = np.append(ids, np.int32(end_id)), np.append(counts, 1)
-            codes = np.insert(codes, ends[1:], len(units))
-            lengths = counts[codes]
-            sums = np.concatenate([[0], np.cumsum(lengths)])
-            ids = ids[np.arange(sums[-1]) + np.repeat(starts[codes] - sums[:-1], lengths)]
-            places = sums[ends + np.arange(len(ends))]
+            places = np.concatenate([[0], np.cumsum(counts[codes])])[ends + np.arange(len(ends))]
             yield pa.RecordBatch.from_arrays(
                 [
                     table["doc_id"].combine_chunks(),
                     pa.array(before + places[:-1]),
-                    pa.ListArray.from_arrays(places.astype(np.int32), pa.array(ids)),
+                    pa.ListArray.from_arrays(places.astype(np.int32), pa.array(gather(ids, starts[codes], counts[codes]))),
                 ],
                 ["doc_id", "before", "ids"],
             )
