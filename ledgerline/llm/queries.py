@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, sharding, token_files
+from ledgerline.llm import decontamination, mixing, sharding, token_files
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -43,3 +44,17 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     token_files.write_tokens(docs, files, tokenizer_json(), END_ID, word_by_word=True)
     return token_files.token_index(spark, files)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of 13 words of the benchmark, and which items it repeats."""
+    found = decontamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"),
+        "spans",
+    )
