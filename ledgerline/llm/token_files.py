@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import keep
-from ledgerline.llm.words import VERBATIM, chunks, split_words
+from ledgerline.llm.words import VERBATIM, chunks, hash_words, split_words
 
 ENCODED = "doc_id long, before long, ids array<int>"
 LAYOUT = {
@@ -32,7 +32,7 @@ LAYOUT = {
 
 
 CHUNK_BYTES = 4 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 3_000_000
 MARKS = "\x01\x02\x03\x04"
 
 
@@ -43,7 +43,8 @@ class _Coder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, int] = {}
+        # hashes of the known words in order, and where each one's count of ids stands
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,22 +64,30 @@ class _Coder:
                 return ids[ids != alone[0]], np.diff(marks, prepend=-1) - 1
         return self.texts(words)
 
-    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``texts``, for distinct words, of which only unknown ones are encoded."""
-        place = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
-        new = np.flatnonzero(place < 0)
+        hashed = hash_words(vocabulary)
+        at = np.searchsorted(self.hashes, hashed)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashed
+        known &= at < len(self.hashes)
+        place = np.append(self.places, 0)[at]
+        new = np.flatnonzero(~known)
         ids, counts = [self.ids], [self.counts]
+        words = vocabulary.take(pa.array(new)).to_pylist()
         for first in range(0, len(new), 5000):
-            more = self._joined([words[k] for k in new[first : first + 5000].tolist()])
+            more = self._joined(words[first : first + 5000])
             ids.append(more[0])
             counts.append(more[1])
         place[new] = len(self.counts) + np.arange(len(new))
         ids, counts = np.concatenate(ids), np.concatenate(counts)
         starts = np.cumsum(counts) - counts
-        room = max(0, KNOWN_WORDS - len(self.counts))
-        if room and len(new):
-            self.known.update((words[k], int(place[k])) for k in new[:room].tolist())
-            self.counts = counts[: len(self.known)]
+        kept = new[: max(0, KNOWN_WORDS - len(self.counts))]
+        if len(kept):
+            kept = kept[np.argsort(hashed[kept])]
+            at = np.searchsorted(self.hashes, hashed[kept])
+            self.hashes = np.insert(self.hashes, at, hashed[kept])
+            self.places = np.insert(self.places, at, place[kept])
+            self.counts = counts[: len(self.hashes)]
             self.ids = ids[: int(self.counts.sum())]
         return gather(ids, starts[place], counts[place]), counts[place]
 
@@ -100,7 +109,7 @@ def _encoder(tokenizer: str, end_id: int, word_by_word: bool):
         for table in chunks(batches, "text", CHUNK_BYTES):
             if word_by_word:
                 codes, ends, vocabulary = split_words(table["text"], VERBATIM)
-                ids, counts = coder.words(vocabulary.to_pylist())
+                ids, counts = coder.words(vocabulary)
             else:
                 codes, ends = np.arange(table.num_rows), np.arange(table.num_rows + 1)
                 ids, counts = coder.texts([t or "" for t in table["text"].to_pylist()])
