@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, sharding, token_files
+from ledgerline.llm import decontamination, mixing, sharding, token_files, toxicity
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
 SHARD_BYTES = 32 << 20
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+TOXIC_FROM = 0.3
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -58,3 +59,27 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.contaminated().alias("contaminated"),
         "spans",
     )
+
+
+def held_out(rest: int, parts: int) -> Column:
+    """Whether a document is kept from training: the checksum of its id has this remainder."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == rest
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """The model learned from labelled documents, a quarter of them held out."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    rows = toxicity.training_rows(docs, labels, ~held_out(2, 4))
+    return toxicity.train(rows["text"], rows["toxic"].to_numpy())
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, from 0 to 1, and whether it counts as toxic."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        held_out(2, 4).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
