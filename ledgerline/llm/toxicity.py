@@ -24,7 +24,7 @@ BUCKETS = 1 << 17
 WIDTH = 8
 SIZES = (3, 4, 5, 6)
 PASSAGE = 3
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 6_000
 
 
 class Model(NamedTuple):
@@ -39,32 +39,36 @@ class Model(NamedTuple):
     base: float
 
 
-def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram buckets of all words, and the word each belongs to, word by word."""
+def subwords(vocabulary: pa.Array, block: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of all words, word by word, and the word each belongs to."""
+    parts = [_subwords(vocabulary[k : k + block], k) for k in range(0, len(vocabulary), block)]
+    grams, owners = zip(*parts) if parts else ((), ())
+    none = np.zeros(0, np.int32)
+    return np.concatenate([none, *grams]), np.concatenate([none, *owners])
+
+
+def _subwords(vocabulary: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
     _, places, data = vocabulary.cast(pa.large_binary()).buffers()
     places = np.frombuffer(places, np.int64, len(vocabulary) + 1, vocabulary.offset * 8)
     data = np.frombuffer(data or b"", np.uint8)[places[0] : places[-1]]
     places = places - places[0]
     # every word between marks for its start and end
-    marked = np.insert(data, np.repeat(places[:-1], 1), ord("<")) if len(vocabulary) else data
+    marked = np.insert(data, places[:-1], ord("<"))
     marked = np.insert(marked, places[1:] + np.arange(1, len(vocabulary) + 1), ord(">")).astype(np.uint64)
-    word = np.repeat(np.arange(len(vocabulary)), np.diff(places) + 2)
-    last = np.cumsum(np.diff(places) + 2)
+    lengths = np.diff(places) + 2
+    word, last = np.repeat(np.arange(len(vocabulary), dtype=np.int32), lengths), np.cumsum(lengths)
     grams, owners = [], []
     for size in SIZES:
-        if len(marked) < size:
-            continue
-        hashed = np.full(len(marked) - size + 1, size, np.uint64)
+        starts = max(0, len(marked) - size + 1)
+        hashed = np.full(starts, size, np.uint64)
         for k in range(size):
-            hashed = hashed * np.uint64(0x100000001B3) + marked[k : len(marked) - size + 1 + k]
-        inside = np.arange(len(hashed)) + size <= last[word[: len(hashed)]]
-        grams.append(mix(hashed[inside]) % np.uint64(BUCKETS))
-        owners.append(word[: len(hashed)][inside])
-    if not grams:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams, owners = np.concatenate(grams).astype(np.int64), np.concatenate(owners)
+            hashed = hashed * np.uint64(0x100000001B3) + marked[k : starts + k]
+        inside = np.arange(starts) + size <= last[word[:starts]]
+        grams.append((mix(hashed[inside]) % np.uint64(BUCKETS)).astype(np.int32))
+        owners.append(word[:starts][inside])
+    grams, owners = np.concatenate(grams), np.concatenate(owners)
     by = np.argsort(owners, kind="stable")
-    return grams[by], owners[by]
+    return grams[by], owners[by] + np.int32(first)
 
 
 def passages(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
