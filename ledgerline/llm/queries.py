@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, sharding, token_files, toxicity
+from ledgerline.llm import decontamination, mixing, near_duplicates, sharding, token_files, toxicity
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -83,3 +83,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document: three quarters of all five-word shingles in common."""
+    return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))

@@ -63,19 +63,20 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 16 << 20) -> Iterator[pa.Table]:
-    """The rows of ``batches``, in order, in tables of about ``limit`` bytes of text, to bound a task's memory.
+    """The rows of ``batches``, in order, in tables of about ``limit`` bytes of text and 50,000 rows.
 
-    A text larger than that stands alone.
+    That bounds a task's memory.  A text larger than that stands alone.
     """
-    waiting, held = [], 0
+    waiting, held, rows = [], 0, 0
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0)).astype(np.int64)
         first = 0
         for k, size in enumerate(sizes):
-            if held and held + size > limit:
+            if held and held + size > limit or rows == 50_000:
                 yield pa.Table.from_batches([*waiting, batch.slice(first, k - first)])
-                waiting, held, first = [], 0, k
+                waiting, held, rows, first = [], 0, 0, k
             held += size
+            rows += 1
         waiting.append(batch.slice(first))
     if waiting:
         yield pa.Table.from_batches(waiting)
