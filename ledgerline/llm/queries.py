@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, near_duplicates, sharding, token_files, toxicity
+from ledgerline.llm import decontamination, mixing, near_duplicates, sharding, token_files, toxicity, vector_search
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -88,3 +88,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document: three quarters of all five-word shingles in common."""
     return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth one, found exactly."""
+    vectors = read(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0, k=20, factor=1.0)
