@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, near_duplicates, sharding, token_files, toxicity, vector_search
+from ledgerline.llm import decontamination, language_model, mixing, near_duplicates, sharding, token_files, toxicity, vector_search
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -94,3 +94,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings by inner product of every twentieth one, found exactly."""
     vectors = read(spark, folder, "embeddings")
     return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0, k=20, factor=1.0)
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document under a model of nine tenths of the corpus; the rest is held out."""
+    scores = language_model.score_documents(read(spark, folder, "documents"), ~held_out(0, 10))
+    return scores.withColumn("held_out", held_out(0, 10)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
