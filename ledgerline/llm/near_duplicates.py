@@ -12,7 +12,7 @@ into more chunks than that, and two such documents must agree on whole chunks.
   first; similar documents still meet in one of them.
 * Documents that meet are compared with the smallest of those that share the
   chunk.  Where that leaves the sharers in several groups, all pairs across the
-  groups are tried too, unless sizes or a folded sketch of 512 bits rule them out.
+  groups are tried too, unless sizes or narrow sketches rule them out.
 * What remains is verified on the full sets.
 """
 
@@ -38,6 +38,8 @@ SLOT_BLOCKS = 64
 BUCKET_ENTRIES = 1 << 17
 BROADCAST_ROWS = 500_000
 SKETCH = [f"w{k}" for k in range(8)]
+#: Larger sets also have a sketch of 4096 bits, since they fill 512 with either parity.
+WIDE_FROM, WIDE_BITS = 400, 4096
 ENTRY = np.dtype([("key", np.uint64), ("node", np.uint64)])
 
 
@@ -74,25 +76,35 @@ def _node(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64))
 
 
+def _sketch(shingles: np.ndarray, doc: np.ndarray, docs: int, bits: int) -> np.ndarray:
+    """The parity of how many shingles fall on each of ``bits`` places, packed into numbers of 64 bits."""
+    count = np.bincount(doc * bits + (shingles & np.uint64(bits - 1)).astype(np.int64), minlength=docs * bits)
+    return np.packbits((count & 1).astype(bool).reshape(docs, bits), axis=1).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document; after them, how often each slot of shingle hashes occurred, in blocks."""
     seen = np.zeros(SLOTS, np.int64)
-    names = ["doc_id", "n", "node", *SKETCH, "block", "seen"]
+    names = ["doc_id", "n", "node", *SKETCH, "wide", "block", "seen"]
     for table in chunks(batches, "text", CHUNK_BYTES):
         shingles, starts = shingle_sets(table["text"])
         seen += np.bincount((shingles >> np.uint64(46)).astype(np.int64), minlength=SLOTS)
         rows = table.num_rows
         doc = np.repeat(np.arange(rows), np.diff(starts))
-        bits = np.bincount(doc * 512 + (shingles & np.uint64(511)).astype(np.int64), minlength=rows * 512) & 1
-        sketch = np.packbits(bits.astype(bool).reshape(rows, 512), axis=1).view(np.int64)
+        sketch = _sketch(shingles, doc, rows, 512)
+        large = np.diff(starts) >= WIDE_FROM
+        number = np.cumsum(large) - 1
+        wide = _sketch(shingles[large[doc]], number[doc[large[doc]]], int(large.sum()), WIDE_BITS)
+        places = np.concatenate([[0], np.cumsum(large)]).astype(np.int32) * (WIDE_BITS // 64)
         columns = [table["doc_id"].combine_chunks(), pa.array(np.diff(starts)), pa.array(_node(shingles, starts).view(np.int64))]
         columns += [pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(8)]
-        columns += [pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())]
+        columns += [pa.ListArray.from_arrays(places, wide.ravel()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names)
     if not seen.any():
         return
     blocks = [b.tobytes() for b in seen.reshape(SLOT_BLOCKS, -1)]
-    columns = [pa.nulls(SLOT_BLOCKS, pa.int64())] * 11 + [pa.array(range(SLOT_BLOCKS), pa.int32()), pa.array(blocks)]
+    columns = [pa.nulls(SLOT_BLOCKS, pa.int64())] * 11 + [pa.nulls(SLOT_BLOCKS, pa.list_(pa.int64()))]
+    columns += [pa.array(range(SLOT_BLOCKS), pa.int32()), pa.array(blocks)]
     yield pa.RecordBatch.from_arrays(columns, names)
 
 
@@ -201,6 +213,12 @@ def _possible(a: str, b: str) -> Column:
     return (DENOMINATOR * F.least(x, y) >= NUMERATOR * F.greatest(x, y)) & (7 * differ <= x + y)
 
 
+def _differ_little(a: str, b: str) -> Column:
+    """The same test on the wide sketches of two rows, where both have one."""
+    differ = F.zip_with(f"{a}.wide", f"{b}.wide", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0)))
+    return 7 * F.aggregate(differ, F.lit(0), lambda total, x: total + x) <= F.col(f"{a}.n") + F.col(f"{b}.n")
+
+
 def _with_bound(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcasting if it has at most ``rows`` rows; else Spark shuffles it."""
     return F.broadcast(small) if small.limit(rows + 1).count() <= rows else small
@@ -213,12 +231,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     (doc_id, text).  Words stand between ASCII white space, A-Z in lower case.  Two
     documents link when their sets' intersection is at least 0.75 of their union;
     component_id is the smallest doc_id that links lead to, the document's own
-    included.  Documents with equal sets are one vertex.  Texts that are null or
+    included.  Documents with equal sets are one vertex, and so are rows that repeat
+    a doc_id.  Texts that are null or
     have no words have no shingles and link with nothing, nor do rows without
     doc_id.  An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, n long, node long, " + ", ".join(f"{w} long" for w in SKETCH) + ", block int, seen binary"
+    schema = "doc_id long, n long, node long, " + ", ".join(f"{w} long" for w in SKETCH) + ", wide array<long>, block int, seen binary"
     described = keep(docs.mapInArrow(_describe, schema), "shingle-sets")
     sets = described.where("block is null")
     counted = described.where("block is not null").select("block", "seen").groupBy("block")
@@ -233,23 +252,26 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     packed = docs.mapInArrow(_emit(rarity, hot, buckets), "bucket long, entries binary")
     shared = keep(packed.groupBy("bucket").applyInArrow(_shared, "key long, node long"), "shared-chunks")
 
-    traits = ["n", *SKETCH]
+    traits = ["n", *SKETCH, "wide"]
     smallest = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("vertex"), *[F.first(c).alias(c) for c in traits])
     smallest = keep(smallest, "vertices")
     # from here on only documents that share a chunk with another one take part
     vertices = smallest.where("vertex is not null").join(shared.select("node").distinct(), "node", "left_semi")
     vertices = keep(vertices, "vertices")
     shared = keep(shared.join(vertices.select("node", "vertex"), "node").select("key", "vertex"), "shared-chunks")
-    needed = _with_bound(vertices.select(F.col("vertex").alias("doc_id")))
-    texts = docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    full = keep(texts.withColumnRenamed("doc_id", "vertex").mapInArrow(_pack_sets, "vertex long, shingles binary"), "full-sets")
+    wide = vertices.select("vertex", "n", "wide")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        sides = pairs.join(wide.alias("a"), F.col("u") == F.col("a.vertex")).join(wide.alias("b"), F.col("v") == F.col("b.vertex"))
+        pairs = keep(sides.where(_differ_little("a", "b")).select("u", "v"), "candidates")
+        ends = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+        texts = docs.join(_with_bound(ends), "doc_id", "left_semi").withColumnRenamed("doc_id", "vertex")
+        full = keep(texts.mapInArrow(_pack_sets, "vertex long, shingles binary"), "full-sets")
         a = full.select(F.col("vertex").alias("u"), F.col("shingles").alias("a"))
         b = full.select(F.col("vertex").alias("v"), F.col("shingles").alias("b"))
         return keep(pairs.join(a, "u").join(b, "v").select("u", "v", "a", "b").mapInArrow(_verify, "u long, v long"), "links")
 
-    traits = vertices.select("vertex", *traits)
+    traits = vertices.select("vertex", "n", *SKETCH)
     leaders = shared.groupBy("key").agg(F.min("vertex").alias("u"))
     pairs = shared.join(leaders, "key").where("u < vertex").select("u", F.col("vertex").alias("v")).distinct()
     pairs = pairs.join(traits.alias("a"), F.col("u") == F.col("a.vertex")).join(traits.alias("b"), F.col("v") == F.col("b.vertex"))

@@ -63,7 +63,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 16 << 20) -> Iterator[pa.Table]:
-    """The rows of ``batches``, in order, in tables of about ``limit`` bytes of text and 50,000 rows.
+    """The rows of ``batches``, in order, in tables of about ``limit`` bytes of text and 10,000 rows.
 
     That bounds a task's memory.  A text larger than that stands alone.
     """
@@ -72,7 +72,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 16 << 20)
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0)).astype(np.int64)
         first = 0
         for k, size in enumerate(sizes):
-            if held and held + size > limit or rows == 50_000:
+            if held and held + size > limit or rows == 10_000:
                 yield pa.Table.from_batches([*waiting, batch.slice(first, k - first)])
                 waiting, held, rows, first = [], 0, 0, k
             held += size
