@@ -28,8 +28,8 @@ from ledgerline.llm.words import SPACED, chunks, hash_words, mix, split_words
 WORD_SHARE = 1e-5
 #: An n-gram of the model makes up at least this share, so there are at most 2 million of each length.
 GRAM_SHARE = 5e-7
-CHUNK_BYTES = 8 << 20
-COUNTED_BYTES = 32 << 20
+CHUNK_BYTES = 4 << 20
+COUNTED_BYTES = 16 << 20
 BUCKET_BYTES = 32 << 20
 #: What each distinct word's count is raised by, and one unseen word's.
 ADDED = 0.1
