@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +38,10 @@ END, RARE = 0, 1
 WORD, PAIR = (1 << 20) - 1, np.uint64((1 << 40) - 1)
 NO_ID = -(1 << 63)
 COUNTS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-_PACKED = ("keys", "docs", "times", "ids", "learn", "tokens", "known", "base", "score")
-SENT = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in _PACKED)])
+#: What is summed for each document, and how it is packed.
+SUMS = {"tokens": np.int64, "known": np.int64, "base": np.float64, "score": np.float64}
+_PACKED = ("keys", "docs", "times", "ids", "learn", *SUMS)
+SENT = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in _PACKED)])
 
 
 def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> Iterator[tuple[int, dict[str, bytes]]]:
@@ -140,7 +142,8 @@ def _send(words: Broadcast, logs: Broadcast, trie: Broadcast, buckets: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _trie(trie.value)
-        for table in chunks(batches, "text", CHUNK_BYTES):
+        first = TaskContext.get().partitionId() << 32
+        for chunk, table in enumerate(chunks(batches, "text", CHUNK_BYTES), first):
             gram, word, text, key = _sequence(table["text"], words.value)
             docs, rare, own = table.num_rows, word == RARE, logs.value[word]
             ids = pc.fill_null(table["doc_id"], NO_ID).to_numpy()
@@ -153,7 +156,7 @@ def _send(words: Broadcast, logs: Broadcast, trie: Broadcast, buckets: int):
                 "base": np.bincount(text, np.where(rare, 0, own), docs),
                 "score": np.bincount(text, np.where(rare, score - own, score), docs),
             }
-            rows = [{"bucket": -1 - int(ids[0]) % buckets, "ids": ids.tobytes()} | {n: a.tobytes() for n, a in sums.items()}]
+            rows = [{"bucket": -1 - chunk % buckets, "chunk": chunk, "ids": ids.tobytes()} | {n: a.tobytes() for n, a in sums.items()}]
             # a rare word's documents, with how often each has it
             doc = text[rare]
             by = np.lexsort((doc, key))
@@ -165,31 +168,38 @@ def _send(words: Broadcast, logs: Broadcast, trie: Broadcast, buckets: int):
             for b, columns in _by_bucket(bucket, keys=key[new], docs=doc[new], times=times):
                 some, place = np.unique(np.frombuffer(columns["docs"], np.int64), return_inverse=True)
                 columns |= {"docs": place.astype(np.uint16).tobytes(), "ids": ids[some].tobytes(), "learn": learn[some].tobytes()}
-                rows.append({"bucket": b, **columns})
+                rows.append({"bucket": b, "chunk": chunk, **columns})
             yield pa.RecordBatch.from_pylist(rows, SENT)
 
     return send
 
 
-SUMS = "doc_id long, tokens long, known long, base double, score double"
-
-
 def _count_rare(bucket: pa.Table) -> pa.Table:
-    """Each document's sums over its words in this bucket."""
-    names = ["doc_id", "tokens", "known", "base", "score"]
+    """The sums of each chunk's documents over their words in this bucket; sums that were sent stay as they are."""
+    names = ["chunk", "ids", *SUMS]
     if bucket["bucket"][0].as_py() < 0:
-        kinds = {"ids": np.int64, "tokens": np.int64, "known": np.int64, "base": np.float64, "score": np.float64}
-        return pa.table([_join(bucket[c], k) for c, k in kinds.items()], names)
-    ids, learn = _join(bucket["ids"], np.int64), _join(bucket["learn"], np.bool_)
+        return bucket.select(names)
+    learn = _join(bucket["learn"], np.bool_)
     held = np.array([len(b) // 8 for b in bucket["ids"].to_pylist()])
     count = np.array([len(b) // 2 for b in bucket["docs"].to_pylist()])
     doc = _join(bucket["docs"], np.uint16) + np.repeat(np.cumsum(held) - held, count)
     _, word = np.unique(_join(bucket["keys"], np.uint64), return_inverse=True)
     times = _join(bucket["times"], np.uint32).astype(np.float64)
     seen = np.bincount(word, times * learn[doc])[word]
-    logs = np.bincount(doc, times * np.log10(seen + ADDED), len(ids))
-    known = np.bincount(doc, times * (seen > 0), len(ids)).astype(np.int64)
-    return pa.table([ids, np.zeros(len(ids), np.int64), known, logs, logs], names)
+    logs = np.bincount(doc, times * np.log10(seen + ADDED), len(learn))
+    known = np.bincount(doc, times * (seen > 0), len(learn)).astype(np.int64)
+    sums = [
+        pa.array([part.tobytes() for part in np.split(values, np.cumsum(held)[:-1])], pa.binary())
+        for values in (np.zeros(len(learn), np.int64), known, logs, logs)
+    ]
+    return pa.table([bucket["chunk"], bucket["ids"], *sums], names)
+
+
+def _add_sums(chunk: pa.Table) -> pa.Table:
+    """The sums of a chunk's documents over all buckets."""
+    ids, doc = np.unique(_join(chunk["ids"], np.int64), return_inverse=True)
+    sums = [np.bincount(doc, _join(chunk[name], kind), len(ids)).astype(kind) for name, kind in SUMS.items()]
+    return pa.table([ids, *sums], ["doc_id", *SUMS]).filter(pa.array(ids != NO_ID))
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -233,10 +243,12 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     split = np.stack([gram >> 40, gram >> 20 & WORD, gram & WORD], axis=1)
     trie = build_trie(single / whole, split[size == 2][:, 1:], count[size == 2], split[size == 3], count[size == 3])
 
-    schema = "bucket long, " + ", ".join(f"{c} binary" for c in _PACKED)
+    schema = "bucket long, chunk long, " + ", ".join(f"{c} binary" for c in _PACKED)
     sent = rows.mapInArrow(_send(words, share(np.log10(single)), share(trie), buckets), schema).groupBy("bucket")
-    sums = sent.applyInArrow(_count_rare, SUMS).where(F.col("doc_id") != NO_ID).groupBy("doc_id")
-    sums = sums.agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")])
+    # sums go back packed by chunk, so their rows do not grow with documents times buckets
+    back = sent.applyInArrow(_count_rare, "chunk long, ids binary, " + ", ".join(f"{c} binary" for c in SUMS)).groupBy("chunk")
+    sums = back.applyInArrow(_add_sums, "doc_id long, tokens long, known long, base double, score double").groupBy("doc_id")
+    sums = sums.agg(*[F.sum(c).alias(c) for c in SUMS])
     return sums.select(
         "doc_id",
         F.col("tokens").alias("n_tokens"),
