@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_model, mixing, near_duplicates, sharding, token_files, toxicity, vector_search
+from ledgerline.llm import decontamination, language_model, mixing, near_duplicates, personal_data, sharding, token_files, toxicity, vector_search
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -85,6 +85,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many emails, addresses, cards and phone numbers each document holds, and where, as kind:start:end.
+
+    The counts and ``base_sha256`` cover the spans that patterns and their rules
+    find; ``spans`` also has those that the model adds.
+    """
+    found = personal_data.find_personal_data(read(spark, folder, "documents"))
+    kinds = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+    name = F.concat_ws(":", "kind", "start", "end")
+    span = F.when(F.col("kind").isNotNull(), F.struct("start", F.array_position(kinds, F.col("kind")), name.alias("name")))
+    return found.groupBy("row", "doc_id").agg(
+        *[F.count_if(F.col("base") & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(F.array_join(F.sort_array(F.collect_list(F.when(F.col("base"), span)))["name"], ","), 256).alias("base_sha256"),
+        F.array_join(F.sort_array(F.collect_list(span))["name"], ",").alias("spans"),
+    ).drop("row")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document: three quarters of all five-word shingles in common."""
     return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
