@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_model, mixing, near_duplicates, personal_data, sharding, token_files, toxicity, vector_search
+from ledgerline.llm import decontamination, language_model, mixing, near_duplicates, personal_data, secrets, sharding, token_files, toxicity, vector_search
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -102,6 +102,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     ).drop("row")
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets each document holds, and where, as start:end."""
+    found = secrets.find_secrets(read(spark, folder, "documents"))
+    span = F.when(F.col("start").isNotNull(), F.struct("start", F.concat_ws(":", "start", "end").alias("name")))
+    places = F.array_join(F.sort_array(F.collect_list(span))["name"], ",")
+    return found.groupBy("row", "doc_id").agg(F.count("start").alias("n_secrets"), places.alias("spans")).drop("row")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document: three quarters of all five-word shingles in common."""
     return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
