@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.llm.fm_index import FmIndex
 from ledgerline.llm.words import ALPHANUMERIC, chunks, split_words
@@ -122,15 +123,21 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         F.array().cast("array<struct<start:long,end:long>>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
     )
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    known = StructType([docs.schema["doc_id"]])
     for k in range(blocks):
         phrases = Phrases(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toArrow(), window)
         carried = ["doc_id"] if k == blocks - 1 else ["doc_id", "text"]
-        schema = f"doc_id {kind}, " + ("text string, " if len(carried) > 1 else "") + FOUND
-        rows = rows.mapInArrow(_finder(phrases, carried), schema)
+        text = [StructField("text", StringType())] if len(carried) > 1 else []
+        rows = rows.mapInArrow(_finder(phrases, carried), StructType([*known, *text, *StructType.fromDDL(FOUND)]))
     return rows
 
 
 def contaminated(share: int = 20) -> Column:
     """Whether at least one in ``share`` words of a document, and any at all, lies in a passage."""
     return (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, share: int = 20) -> DataFrame:
+    """``docs``, with all columns, without the rows of which one in ``share`` words or more lies in a passage of ``items``."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
+    return find_passages(whole, items).where(~contaminated(share)).select("doc_id.*")

@@ -295,3 +295,16 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("n").alias("n_shingles"),
         F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that with the smallest doc_id; all columns stay.
+
+    Rows without words are no duplicates of each other, and rows without doc_id
+    always stay.  Of rows that repeat a doc_id one stays.
+    """
+    groups = keep(find_near_duplicates(docs), "groups")
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    once = docs.join(first.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(first.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(*docs.columns)

@@ -41,8 +41,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into token files and report, from the files, where each document's ids lie."""
+    return encode_documents(spark, read(spark, folder, "documents"))
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` to new token files below ``spark.checkpoint.dir`` and report where each one's ids lie."""
     files = fresh_folder(spark, "tokens")
-    docs = read(spark, folder, "documents")
     token_files.write_tokens(docs, files, tokenizer_json(), END_ID, word_by_word=True)
     return token_files.token_index(spark, files)
 
