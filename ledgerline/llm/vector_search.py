@@ -62,7 +62,7 @@ class VantageTree:
         self.points, self.order, self.nodes = points, order, np.array(nodes, np.float64).reshape(-1, 9)
 
     def search(self, queries: np.ndarray, k: int, factor: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of the ``k`` nearest vectors of each query; -1 where there are fewer."""
+        """Rows and inner products of the ``k`` nearest vectors of each query, ties to the smaller row; -1 where there are fewer."""
         widened = np.column_stack([queries, np.zeros(len(queries))])
         length = np.einsum("nd,nd->n", queries, queries)
         rows, best = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
@@ -71,8 +71,8 @@ class VantageTree:
         def look(node: int, which: np.ndarray) -> None:
             leaf = self.order[int(self.nodes[node, 1]) : int(self.nodes[node, 2])]
             scores = np.concatenate([best[which], queries[which] @ self.points[leaf, :-1].T], axis=1)
-            top = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, :k]
             known = np.concatenate([rows[which], np.broadcast_to(leaf, (len(which), len(leaf)))], axis=1)
+            top = np.lexsort((known, -scores), axis=1)[:, :k]
             best[which], rows[which] = np.take_along_axis(scores, top, 1), np.take_along_axis(known, top, 1)
 
         # first the leaf that each query falls into, so that most of the tree can be skipped afterwards
@@ -110,6 +110,11 @@ def _grow(shard: pa.Table) -> pa.Table:
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
     whole = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.shape[1] * 8))).ravel()
     _, first, same = np.unique(whole, return_index=True, return_inverse=True)
+    # number the distinct vectors by their smallest id, so that ties between them go to that
+    smallest = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, same, ids)
+    rank = np.argsort(smallest)
+    first, same = first[rank], np.argsort(rank)[same]
     by = np.lexsort((ids, same))
     tree = VantageTree(vectors[first])
     starts = np.searchsorted(same[by], np.arange(len(first) + 1))
