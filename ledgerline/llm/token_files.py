@@ -61,7 +61,9 @@ class _Coder:
             if text.count(mark) == len(words) and len(alone) == 1:
                 ids = self.texts([text])[0]
                 marks = np.flatnonzero(ids == alone[0])
-                return ids[ids != alone[0]], np.diff(marks, prepend=-1) - 1
+                # a word may have the mark's id, if that is the one of all unknown characters
+                if len(marks) == len(words):
+                    return ids[ids != alone[0]], np.diff(marks, prepend=-1) - 1
         return self.texts(words)
 
     def words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
