@@ -21,16 +21,17 @@ from ledgerline.llm.storage import keep
 
 CREDENTIAL = r"(?:passw(?:or)?d|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth)"
 NAMED = rf"(?i){CREDENTIAL}[A-Za-z_]{{0,20}}+[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?"
+# formats in which issuers publish their keys
+ISSUED = (
+    r"(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+"
+    r"|AIza[A-Za-z0-9_-]{35}|[sr]k_live_[A-Za-z0-9]{24,}+)(?![A-Za-z0-9])"
+)
 PATTERNS = {
+    "issued": rf"(?<![A-Za-z0-9]){ISSUED}",
     "long": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}",
     "named": NAMED + r"[^\s\"',;<>]{6,}+",
     "block": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
 }
-# formats in which issuers publish their keys
-ISSUED = (
-    r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}"
-    r"|[sr]k_live_[A-Za-z0-9]{24,}|-----BEGIN [\s\S]*)$"
-)
 PLACEHOLDER = r"(?i)example|sample|placeholder|changeme|dummy|your[_-]|x{4,}|\*{3,}|\$\{|<"
 UUID = r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 CHECKSUM = r"(?i)(?:sha-?[0-9]*|md5|crc|checksum|digest|commit|revision|etag|integrity)\W{0,4}$"
@@ -73,7 +74,7 @@ def known_label() -> Column:
     match = F.col("match")
     return (
         F.when(match.rlike(PLACEHOLDER), 0)
-        .when(match.rlike(ISSUED), 1)
+        .when((F.col("kind") == "block") | match.rlike(f"^{ISSUED}$"), 1)
         .when(match.rlike(UUID) | match.rlike("^[0-9]+$") | F.col("before").rlike(CHECKSUM), 0)
         .when((F.col("kind") == "named") & match.rlike("[0-9]") & match.rlike("[A-Za-z]"), 1)
         .when(F.col("before").rlike(r"://\S*$") | match.rlike("^(?:/?[a-z]+){3,}/?$"), 0)
