@@ -9,7 +9,6 @@ the DataFrame API so Catalyst plans it and executors do the work.
 
 from ledgerline.contract import (
     SALES,
-    BatchRejected,
     LoadError,
     ReadError,
     SummaryError,
@@ -18,7 +17,6 @@ from ledgerline.contract import (
 
 __all__ = [
     "SALES",
-    "BatchRejected",
     "LoadError",
     "ReadError",
     "SummaryError",

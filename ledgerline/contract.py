@@ -15,10 +15,6 @@ class LoadError(Exception):
     """A batch could not be written: key or check violations, out-of-range values."""
 
 
-class BatchRejected(LoadError):
-    """A whole batch was refused; the target is unchanged."""
-
-
 class SummaryError(Exception):
     """A summary cannot be built from the data, e.g. no rows or an unusable column name."""
 

@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.text import is_missing
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
+US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 INT_MAX = 2147483647
 MONEY_LIMIT = 10**16
@@ -88,13 +88,19 @@ def double_of(text: Column) -> Column:
 
 
 def fractional_of(text: Column) -> Column:
-    """True when a ``number_text`` column has a non-zero fractional part; false when null."""
-    exact = text.try_cast(T.DecimalType(38, 18))
-    d = double_of(text)
-    return F.coalesce(
-        F.when(exact.isNotNull(), exact != F.floor(exact)).otherwise(d != F.floor(d)),
-        F.lit(False),
+    """True when a ``number_text`` column has a non-zero fractional part; false when null.
+
+    Decided from the digits and the exponent, so no value is too large or too
+    small to tell: ``1e22`` is whole, ``1e-19`` is not.
+    """
+    digits = F.translate(F.regexp_extract(text, r"^[+-]?([\d.]+)", 1), ".", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1)) - (F.length(digits) - F.length(significant))
+    exponent = F.regexp_extract(text, r"[eE](.+)", 1).try_cast(T.DoubleType())
+    fractional = F.when(text.rlike("[eE]"), (significant != "") & (exponent < decimals)).otherwise(
+        text.rlike(r"\.\d*[1-9]")
     )
+    return F.coalesce(fractional, F.lit(False))
 
 
 def whole_of(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.contract import SALES
 from ledgerline.operators import profiling, quality, sketches, summary
-from ledgerline.operators.cleaning import clean, dedupe_rows, missing_cells, normalize_text, prepare
+from ledgerline.operators.cleaning import clean, dedupe_rows, normalize_text
 from ledgerline.functions.parse import is_fractional, parse_date, parse_money, parse_whole
 from ledgerline.functions.text import is_blank, is_missing
 from ledgerline.plans import loading
@@ -152,7 +152,23 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_region_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by category and region with a total per category: the pivot summary."""
-    return summary.pivot_summary(read(spark, folder, "food_sales").where(F.col("region").isNotNull()))
+    return summary.pivot_summary(read(spark, folder, "food_sales"))
+
+
+def summary_by_city_or_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The category summary with one column per city, and again per sale year, listed cell by cell.
+
+    Both are built in a session that tells names apart by case, since cities do.
+    """
+    exact = tables.exact_session(spark)
+    sales = read(exact, folder, "food_sales").withColumn("year", F.year("date").cast("string"))
+    cells = [
+        summary.summary_cells(summary.pivot_summary(sales, column=pivot)).select(F.lit(pivot).alias("pivot"), "*")
+        for pivot in ("city", "year")
+    ]
+    out = fresh_folder(spark, "summaries")
+    cells[0].unionByName(cells[1]).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def distinct_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,28 +223,26 @@ def city_in_many_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_lookup_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.date_range_filter(read(spark, folder, "food_sales"), "2025-03-01", "2025-03-31")
+    return tables.lookup(read(spark, folder, "food_sales"), dates=("2025-03-01", "2025-03-31"))
 
 
 def fact_lookup_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return read(spark, folder, "food_sales").where(F.col("region") == "Norland")
+    return tables.lookup(read(spark, folder, "food_sales"), region="Norland")
 
 
 def fact_lookup_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return read(spark, folder, "food_sales").where(F.col("city") == "Caskfield")
+    return tables.lookup(read(spark, folder, "food_sales"), city="Caskfield")
 
 
 def fact_lookup_by_category_product(spark: SparkSession, folder: str) -> DataFrame:
-    return read(spark, folder, "food_sales").where(
-        (F.col("category") == "Granola") & (F.col("product") == "Honey Oat Cluster")
-    )
+    return tables.lookup(read(spark, folder, "food_sales"), category="Granola", product="Honey Oat Cluster")
 
 
 def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table rewritten with a lookup-friendly layout, read back."""
     path = fresh_folder(spark, "food_sales_clustered")
     tables.write_clustered(read(spark, folder, "food_sales"), path)
-    return tables.read_clustered(spark, path)
+    return tables.read_clustered(spark, path).select(*SALES.columns)
 
 
 # ---------------------------------------------------------------- loading
@@ -294,8 +308,9 @@ def rerun_load_is_noop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_to_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Dry run: the cleaned rows a load would insert, nothing written."""
-    plan = loading.plan_load(read(spark, folder, "sheet_rows"), read(spark, folder, "file_manifest"))
+    """Dry run: the cleaned rows a load would insert, with no table changed."""
+    rows, manifest = read(spark, folder, "sheet_rows"), read(spark, folder, "file_manifest")
+    plan = loading.plan_load(rows, manifest, materialize=fresh_folder(spark, "typed_rows"))
     return plan.inserts(read(spark, folder, "food_sales"))
 
 
@@ -308,33 +323,46 @@ def stage_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows that did not reach the fact table, with the reason, written as a table."""
-    raw = read(spark, folder, "sheet_rows")
-    manifest = read(spark, folder, "file_manifest")
-    target, result = run_sheet_load(spark, folder)
-    plan = loading.plan_load(raw, manifest)
+    _, result = run_sheet_load(spark, folder)
     out = fresh_folder(spark, "quarantine")
-    loading.quarantine(plan, result.inserted, raw).write.parquet(out)
+    loading.quarantine(result.plan, result.inserted, read(spark, folder, "sheet_rows")).write.parquet(out)
     return spark.read.parquet(out)
 
 
-def restart_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """A load stopped after its first commit group and resumed; the final fact table."""
+class Stopped(Exception):
+    """Raised to stop a load part way."""
+
+
+def stopped_and_resumed_load(spark: SparkSession, folder: str) -> tuple[str, loading.LoadResult]:
+    """A load in monthly commits, stopped after one commit, then between a write and its record, then finished."""
     target = new_target(spark, folder)
     work = fresh_folder(spark, "loads")
-    raw, manifest = read(spark, folder, "sheet_rows"), read(spark, folder, "file_manifest")
-    options = dict(load_id="resumable", commit_interval_seconds=30 * 24 * 3600)
-
-    class Stop(Exception):
-        pass
 
     def stop(group: int) -> None:
-        raise Stop(group)
+        raise Stopped(group)
+
+    def run(hooks: loading.LoadHooks) -> loading.LoadResult:
+        return loading.load(
+            read(spark, folder, "sheet_rows"),
+            read(spark, folder, "file_manifest"),
+            target,
+            work,
+            load_id="resumable",
+            commit_interval_seconds=90 * 24 * 3600,
+            hooks=hooks,
+        )
+
+    for hooks in (loading.LoadHooks(after_commit=stop), loading.LoadHooks(after_append=stop)):
+        try:
+            run(hooks)
+        except Stopped:
+            pass
+    return target, run(loading.LoadHooks())
+
 
-    try:
-        loading.load(raw, manifest, target, work, hooks=loading.LoadHooks(after_prepare=stop), **options)
-    except Stop:
-        pass
-    loading.load(raw, manifest, target, work, **options)
+def restart_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after a load that was stopped twice and resumed each time."""
+    target, _ = stopped_and_resumed_load(spark, folder)
     return spark.table(tables.quote(target))
 
 
@@ -360,40 +388,60 @@ def require_sheet_columns(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.header_checks(read(spark, folder, "workbook_files"), read(spark, folder, "file_manifest"))
 
 
-def read_any_workbook_layout(spark: SparkSession, folder: str) -> DataFrame:
-    return workbooks.read_cells(read(spark, folder, "workbook_files"))
+def scan_once(spark: SparkSession, files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The scan of all workbooks, written to the shared work folder and read back."""
+    out = fresh_folder(spark, "workbook_scan")
+    workbooks.scan_workbooks(files, manifest).write.parquet(out)
+    return spark.read.schema(workbooks.SCAN_SCHEMA).parquet(out)
 
 
-def run_workbook_load(spark: SparkSession, folder: str) -> tuple[str, loading.LoadResult, DataFrame]:
-    manifest = read(spark, folder, "file_manifest")
-    scan = workbooks.scan_workbooks(read(spark, folder, "workbook_files"), manifest)
-    scan_path = fresh_folder(spark, "workbook_scan")
-    scan.write.parquet(scan_path)
-    scan = spark.read.parquet(scan_path)
+def run_workbook_load(
+    spark: SparkSession, folder: str, files: DataFrame, manifest: DataFrame
+) -> tuple[str, loading.LoadResult]:
+    """Load the workbooks ``files`` into a fresh copy of the folder's fact table."""
+    scan = scan_once(spark, files, manifest)
     target = new_target(spark, folder)
     result = loading.load(
-        workbooks.sheet_rows_of(scan), manifest, target, fresh_folder(spark, "loads")
+        workbooks.sheet_rows_of(scan), manifest, target, fresh_folder(spark, "loads"), scanned=workbooks.scan_status(scan)
+    )
+    return target, result
+
+
+def run_landed_workbooks(spark: SparkSession, folder: str) -> tuple[str, loading.LoadResult]:
+    return run_workbook_load(
+        spark, folder, read(spark, folder, "workbook_files"), read(spark, folder, "file_manifest")
     )
-    return target, result, scan
 
 
 def load_workbooks_to_fact(spark: SparkSession, folder: str) -> DataFrame:
-    target, _, _ = run_workbook_load(spark, folder)
+    target, _ = run_landed_workbooks(spark, folder)
     return spark.table(tables.quote(target))
 
 
 def workbook_load_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    target, result, scan = run_workbook_load(spark, folder)
-    return workbooks.audit_with_scan(result.audit, scan)
+    """The stored audit of a load of all workbooks, those that could not be read included."""
+    _, result = run_landed_workbooks(spark, folder)
+    return result.audit
+
+
+def load_workbook_folder(
+    spark: SparkSession, folder: str, path: str, sheet: str = "FoodSales", header_row: int = 1
+) -> tuple[str, loading.LoadResult]:
+    """Load every ``.xlsx`` file below ``path``, in the order of their paths, one batch each."""
+    return run_workbook_load(spark, folder, *workbooks.workbooks_in(spark, path, sheet, header_row))
 
 
 def load_all_sources_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded sheet rows and workbooks loaded as one arrival-ordered sequence of batches."""
     manifest = read(spark, folder, "file_manifest")
-    scan = workbooks.scan_workbooks(read(spark, folder, "workbook_files"), manifest)
+    scan = scan_once(spark, read(spark, folder, "workbook_files"), manifest)
     rows = read(spark, folder, "sheet_rows").select(*workbooks.SCAN_COLUMNS)
     target = new_target(spark, folder)
     loading.load(
-        rows.unionByName(workbooks.sheet_rows_of(scan)), manifest, target, fresh_folder(spark, "loads")
+        rows.unionByName(workbooks.sheet_rows_of(scan)),
+        manifest,
+        target,
+        fresh_folder(spark, "loads"),
+        scanned=workbooks.scan_status(scan),
     )
     return spark.table(tables.quote(target))

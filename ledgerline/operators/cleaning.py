@@ -26,7 +26,7 @@ from ledgerline.functions.parse import (
     parse_date,
     whole_of,
 )
-from ledgerline.functions.text import is_blank, is_missing, strip, to_text
+from ledgerline.functions.text import is_blank, strip, to_text
 
 ROW_KEY = ("file_id", "sheet_row")
 
@@ -201,15 +201,19 @@ def stored_columns(prepared: DataFrame, contract: TableContract = SALES) -> list
     ]
 
 
-def file_flags(prepared: DataFrame) -> DataFrame:
-    """Per file: whether any row holds a fractional quantity or a kept quantity out of range.
+def refused_files(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
+    """Files in which a row holds a fractional quantity or a kept quantity out of range.
 
-    A map-side combined aggregate, one row per file.
+    Only the quantity is read from every row; the few rows whose quantity is
+    suspect are typed in full.
     """
-    return prepared.groupBy("file_id").agg(
-        F.max("qty_fractional").alias("has_fractional"),
-        F.max("qty_out_of_range").alias("has_big_qty"),
-    )
+    suspect = F.lit(False)
+    for header, name in contract.headers:
+        if isinstance(contract.types[name], T.IntegerType):
+            text = number_text(_raw(header))
+            suspect = suspect | fractional_of(text) | (double_of(text) > INT_MAX)
+    typed = prepare(raw.where(suspect), contract)
+    return typed.where("qty_fractional OR qty_out_of_range").select("file_id").distinct()
 
 
 def clean(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
@@ -218,39 +222,12 @@ def clean(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     Columns: file_id, sheet_row and the contract's stored columns.
     """
     prepared = typed_rows(raw, contract)
-    # The file flags are maxima of row flags, which copies do not change, so
-    # they aggregate the rows as landed, combined in the scan tasks: one row
-    # per file and task moves, not a second shuffle of the rows.
-    bad_files = file_flags(prepare(raw, contract)).where("has_fractional OR has_big_qty").select("file_id")
     return (
         prepared.where("kept")
-        .join(bad_files, "file_id", "left_anti")
+        .join(refused_files(raw, contract), "file_id", "left_anti")
         .select(*[F.col(k) for k in ROW_KEY], *stored_columns(prepared, contract))
     )
 
 
-def drop_incomplete(df: DataFrame, not_null: Iterable[str], not_blank: Iterable[str]) -> DataFrame:
-    """Keep rows whose ``not_null`` columns are set and ``not_blank`` texts are not blank."""
-    cond = F.lit(True)
-    for c in not_null:
-        cond = cond & F.col(c).isNotNull()
-    for c in not_blank:
-        cond = cond & F.coalesce(~is_blank(F.col(c)), F.lit(False))
-    return df.where(cond)
-
-
-def drop_negative(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows with a negative value in any of ``cols``; null and zero pass."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & (F.col(c).isNull() | (F.col(c) >= 0))
-    return df.where(cond)
-
-
 def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull())
-
-
-def missing_cells(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Replace missing cells by null in the given text columns."""
-    return df.withColumns({c: F.when(~is_missing(c), F.col(f"`{c}`")) for c in cols})

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from ledgerline.contract import SALES, TableContract
 from ledgerline.functions.parse import date_notation
 from ledgerline.functions.text import UNICODE_SPACES, is_missing
 from ledgerline.operators.cleaning import ROW_KEY, dedupe_rows
@@ -29,12 +28,6 @@ def nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
-def constraint_report(df: DataFrame, contract: TableContract = SALES) -> DataFrame:
-    from ledgerline.operators.quality import check_violations
-
-    return check_violations(df, contract)
-
-
 def total_price_mismatch(df: DataFrame) -> DataFrame:
     """Rows whose total differs from quantity times unit price, with the difference."""
     expected = (F.col("qty").cast(T.DecimalType(10, 0)) * F.col("unitprice")).cast(
@@ -88,14 +81,9 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def values_in_many(df: DataFrame, by: str, values: str, out: str) -> DataFrame:
     """Per non-null ``by`` value: its distinct non-null ``values`` (binary order) when two or more."""
-    rows = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
-    pairs = df.where(F.col(by).isNotNull() & F.col(values).isNotNull()).select(by, values).distinct()
-    listed = (
-        pairs.groupBy(by)
-        .agg(F.array_sort(F.collect_list(values)).alias(out), F.count(F.lit(1)).alias("_n"))
-        .where("_n >= 2")
-    )
-    return listed.join(rows, by).select(by, out, "rows")
+    pairs = df.where(F.col(by).isNotNull()).groupBy(by, values).agg(F.count(F.lit(1)).alias("rows"))
+    listed = pairs.groupBy(by).agg(F.array_sort(F.collect_list(values)).alias(out), F.sum("rows").alias("rows"))
+    return listed.where(F.size(out) >= 2)
 
 
 def city_in_many_regions(df: DataFrame) -> DataFrame:
@@ -148,18 +136,15 @@ def _same_values(cols: tuple[str, ...]) -> Column:
 def duplicate_ids_across_files(cleaned: DataFrame) -> DataFrame:
     """Ids delivered in two or more files, and whether all their cleaned rows agree."""
     values = _same_values(VALUE_COLUMNS)
-    per_value = cleaned.groupBy("id", values.alias("_v")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.collect_set("file_id").alias("_files")
+    per_file = cleaned.groupBy("id", "file_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(values).alias("low"), F.max(values).alias("high")
     )
-    return (
-        per_value.groupBy("id")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("_files")))).cast("bigint").alias("files"),
-            F.sum("_rows").alias("rows"),
-            (F.count(F.lit(1)) == 1).alias("same_values"),
-        )
-        .where("files >= 2")
+    per_id = per_file.groupBy("id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows").alias("rows"),
+        F.min("low").eqNullSafe(F.max("high")).alias("same_values"),
     )
+    return per_id.where("files >= 2")
 
 
 def conflicting_resent_rows(cleaned: DataFrame, fact: DataFrame) -> DataFrame:

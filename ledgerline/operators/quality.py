@@ -60,27 +60,25 @@ def primary_key_violations(raw: DataFrame, contract: TableContract = SALES) -> D
     ).where(F.col("n") > 1)
 
 
-def file_counts(prepared: DataFrame) -> DataFrame:
-    """Per file: rows read, incomplete, negative, kept, fractional and out-of-range rows."""
-    return prepared.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if("incomplete").alias("n_incomplete"),
-        F.count_if("negative").alias("n_negative"),
-        F.count_if("kept").alias("n_kept"),
-        F.count_if("qty_fractional").alias("n_fractional"),
-        F.count_if(F.col("out_of_range") | F.col("qty_out_of_range")).alias("n_out_of_range"),
-    )
-
+def file_counts(prepared: DataFrame, key: str = "id") -> DataFrame:
+    """Per file: rows read, incomplete, negative, kept, fractional and out-of-range rows, and repeated ids.
 
-def duplicate_id_counts(prepared: DataFrame, key: str = "id") -> DataFrame:
-    """Per file, the number of distinct ids carried by two or more kept rows."""
-    return (
-        prepared.where("kept")
-        .groupBy("file_id", key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("n_duplicate_ids"))
+    Rows are counted per file and id first, so the typed rows are read once;
+    ``n_duplicate_ids`` is the number of ids on two or more kept rows.
+    """
+    flags = {
+        "n_incomplete": F.col("incomplete"),
+        "n_negative": F.col("negative"),
+        "n_kept": F.col("kept"),
+        "n_fractional": F.col("qty_fractional"),
+        "n_out_of_range": F.col("out_of_range") | F.col("qty_out_of_range"),
+    }
+    per_id = prepared.groupBy("file_id", key).agg(
+        F.count(F.lit(1)).alias("rows_read"), *[F.count_if(flag).alias(name) for name, flag in flags.items()]
+    )
+    return per_id.groupBy("file_id").agg(
+        *[F.sum(name).alias(name) for name in ("rows_read", *flags)],
+        F.count_if(F.col("n_kept") > 1).alias("n_duplicate_ids"),
     )
 
 
@@ -91,10 +89,8 @@ def batch_decisions(prepared: DataFrame, contract: TableContract = SALES) -> Dat
     status, reason, offending.  A file refused for a fractional quantity has
     null cleaning counts, since its rows never get that far.
     """
-    counts = file_counts(prepared).join(
-        duplicate_id_counts(prepared, contract.key), "file_id", "left"
-    )
-    dups = F.coalesce(F.col("n_duplicate_ids"), F.lit(0))
+    counts = file_counts(prepared, contract.key)
+    dups = F.col("n_duplicate_ids")
     reason = (
         F.when(F.col("n_fractional") > 0, F.lit("fractional_qty"))
         .when(dups > 0, F.lit("duplicate_id"))

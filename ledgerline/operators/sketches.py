@@ -81,9 +81,9 @@ def heavy_products(cleaned: DataFrame, share: float = 0.05) -> DataFrame:
 
     Per-product counts combine map-side, so the shuffle carries one row per
     product and partition; the counts are exact, which is within any error
-    bound.  The total row count is the sum of the per-product counts, one
-    number returned to the driver.
+    bound.  The total row count is the sum of the per-product counts, taken
+    within the same query.
     """
     counts = cleaned.groupBy("product").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = counts.agg(F.sum("count_estimate")).first()[0] or 0
-    return counts.where(F.col("count_estimate") >= F.lit(share * total))
+    total = counts.agg(F.sum("count_estimate")).scalar()
+    return counts.where(F.col("count_estimate") >= F.lit(share) * total)

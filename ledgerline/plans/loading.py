@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.contract import SALES, BatchRejected, TableContract
+from ledgerline.contract import SALES, TableContract
 from ledgerline.operators.cleaning import ROW_KEY, dedupe_rows, stored_columns, typed_rows
 from ledgerline.operators.quality import batch_decisions
 from ledgerline.sources.tables import (
@@ -154,6 +154,29 @@ def plan_load(
     return LoadPlan(prepared, decisions, with_arrival(cleaned, manifest))
 
 
+def with_scanned_files(decisions: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Batch decisions completed by files of which no row came out.
+
+    ``scanned`` has file_id and error for every file that was opened.  One with an
+    error is a rejected batch, reason ``scan_failed``; one without rows is a loaded
+    batch of none.
+    """
+    files = scanned.select("file_id", F.col("error").isNotNull().alias("failed"), F.lit(0).cast("long").alias("none"))
+    joined = decisions.join(files, "file_id", "full").withColumn("empty", F.col("status").isNull())
+    counts = [
+        F.when(F.col("empty") & ~F.col("failed"), F.col("none")).otherwise(F.col(name)).alias(name)
+        for name in ("rows_incomplete", "rows_negative", "rows_in")
+    ]
+    return joined.select(
+        "file_id",
+        F.coalesce("rows_read", "none").alias("rows_read"),
+        *counts,
+        F.when(F.col("failed"), "rejected").otherwise(F.coalesce("status", F.lit("loaded"))).alias("status"),
+        F.when(F.col("failed"), "scan_failed").otherwise(F.col("reason")).alias("reason"),
+        "offending",
+    )
+
+
 def audit_table(decisions: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per-file audit: the batch decision plus the rows each batch inserted."""
     counts = inserted.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_inserted"))
@@ -199,6 +222,7 @@ class LoadHooks:
     """Callbacks between the steps of a load, e.g. to stop it part way in a test."""
 
     after_prepare: Callable[[int], None] | None = None
+    after_append: Callable[[int], None] | None = None
     after_commit: Callable[[int], None] | None = None
 
 
@@ -208,6 +232,7 @@ class LoadResult:
     audit: DataFrame
     inserted: DataFrame
     rows_inserted: int
+    plan: LoadPlan
 
 
 class LoadLedger:
@@ -256,6 +281,7 @@ def load(
     audit_table_name: str | None = None,
     hooks: LoadHooks | None = None,
     stage_copy: str | None = None,
+    scanned: DataFrame | None = None,
 ) -> LoadResult:
     """Load sheet batches into ``target`` (a catalog table) and return the per-file audit.
 
@@ -265,18 +291,21 @@ def load(
     arrival columns), which is dropped afterwards, also on failure.  The audit
     is appended to ``audit_table_name`` (default ``<target>_load_audit``).
     ``stage_copy``, when given, is a folder that receives a copy of what was
-    staged, for inspection after the stage is gone.
+    staged, for inspection after the stage is gone.  ``scanned`` (file_id, error)
+    lists the files that ``raw`` was decoded from; those that failed appear in the
+    audit, and with the reason in the table ``<target>_scan_failures``.
     """
     spark = raw.sparkSession
     hooks = hooks or LoadHooks()
     load_id = load_id or uuid.uuid4().hex[:12]
     if stage is not None:
-        check_stage_name(target, stage)
+        check_stage_name(spark, target, stage)
     ledger = LoadLedger(spark, f"{work_folder}/{load_id}")
     plan = plan_load(raw, manifest, contract, materialize=f"{ledger.folder}/prepared-{uuid.uuid4().hex[:8]}")
     decisions_path = f"{ledger.folder}/decisions-{uuid.uuid4().hex[:8]}"
-    plan.decisions.write.parquet(decisions_path)
-    decisions = spark.read.parquet(decisions_path)
+    decisions = plan.decisions if scanned is None else with_scanned_files(plan.decisions, scanned)
+    decisions.write.parquet(decisions_path)
+    decisions = plan.decisions = spark.read.parquet(decisions_path)
 
     stage = create_stage(
         spark,
@@ -321,6 +350,8 @@ def load(
                     existing, contract.key, "left_anti"
                 )
             append_rows(pending.select(*contract.columns), target)
+            if hooks.after_append:
+                hooks.after_append(group)
             ledger.record(group, attempt, "committed")
             if hooks.after_commit:
                 hooks.after_commit(group)
@@ -335,8 +366,10 @@ def load(
     audit.write.parquet(audit_path)
     audit = spark.read.parquet(audit_path)
     _append_audit(spark, audit, audit_name, load_id)
+    if scanned is not None:
+        _append_failures(spark, scanned.where("error IS NOT NULL"), f"{target}_scan_failures", load_id)
     rows = audit.agg(F.sum("rows_inserted")).first()[0] or 0
-    return LoadResult(load_id, audit, inserted, int(rows))
+    return LoadResult(load_id, audit, inserted, int(rows), plan)
 
 
 def _union_inserts(
@@ -363,11 +396,10 @@ def _append_audit(spark: SparkSession, audit: DataFrame, name: str, load_id: str
     audit.select(F.lit(load_id).alias("load_id"), *AUDIT_COLUMNS).write.insertInto(quote(name))
 
 
-def require_loaded(audit: DataFrame) -> None:
-    """Raise :class:`BatchRejected` naming the refused files, if any."""
-    refused = audit.where("status = 'rejected'").select("file_id", "reason").limit(20).collect()
-    if refused:
-        raise BatchRejected(f"rejected batches: {[(r.file_id, r.reason) for r in refused]}")
+def _append_failures(spark: SparkSession, failures: DataFrame, name: str, load_id: str) -> None:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} (load_id string, file_id bigint, error string) USING parquet")
+    if not spark.table(quote(name)).where(F.col("load_id") == load_id).take(1):
+        failures.select(F.lit(load_id).alias("load_id"), "file_id", "error").write.insertInto(quote(name))
 
 
 def run_totals(audit: DataFrame) -> DataFrame:

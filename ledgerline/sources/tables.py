@@ -10,10 +10,11 @@ before readers are switched to it, and a staging table is dropped in a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.contract import SALES, LoadError, TableContract
 from ledgerline.session import unique_name
@@ -49,12 +50,19 @@ def ensure_table(
     return spark.table(quote(name))
 
 
-def check_stage_name(target: str, stage: str) -> None:
-    """Refuse a staging table that is the target itself, ignoring case."""
-    if target.lower().split(".")[-1] == stage.lower().split(".")[-1] and (
-        "." not in stage or target.lower() == stage.lower()
-    ):
+def full_name(spark: SparkSession, name: str) -> tuple[str, ...]:
+    """Catalog, namespace and table that ``name`` means in this session, in lower case."""
+    parts = name.replace("`", "").lower().split(".")
+    current = [spark.catalog.currentCatalog().lower(), spark.catalog.currentDatabase().lower()]
+    return (*current[: max(0, 3 - len(parts))], *parts)
+
+
+def check_stage_name(spark: SparkSession, target: str, stage: str) -> None:
+    """Refuse a staging table that is the target itself, however it is spelled, or any table that exists."""
+    if full_name(spark, target) == full_name(spark, stage):
         raise LoadError(f"staging table {stage!r} must differ from the target {target!r}")
+    if spark.catalog.tableExists(quote(stage)):
+        raise LoadError(f"staging table {stage!r} already exists; name a new one")
 
 
 def create_stage(
@@ -63,18 +71,17 @@ def create_stage(
     stage: str | None = None,
     extra_columns: Sequence[tuple[str, str]] = (),
 ) -> str:
-    """Create an empty staging table with the target's columns and types (plus ``extra_columns``).
+    """Create a new staging table with the target's columns and types (plus ``extra_columns``).
 
-    The default name is unique per call.  Leftover rows of an earlier run are cleared.
+    The default name is unique per call.
     """
     namespace = target.rsplit(".", 1)[0] + "." if "." in target else ""
     stage = stage or namespace + unique_name(target.split(".")[-1] + "_stage")
-    check_stage_name(target, stage)
+    check_stage_name(spark, target, stage)
     fields = spark.table(quote(target)).schema.fields
     cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
     cols += [f"`{n}` {t}" for n, t in extra_columns]
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(stage)} ({', '.join(cols)}) USING parquet")
-    spark.sql(f"TRUNCATE TABLE {quote(stage)}")
+    spark.sql(f"CREATE TABLE {quote(stage)} ({', '.join(cols)}) USING parquet")
     return stage
 
 
@@ -95,6 +102,13 @@ def append_rows(df: DataFrame, target: str) -> None:
     df.select(*[F.col(f"`{c}`") for c in order]).write.insertInto(quote(target))
 
 
+def exact_session(spark: SparkSession) -> SparkSession:
+    """A session over the same catalog that tells column names apart by case."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 def replace_table(df: DataFrame, name: str) -> str:
     """Replace what ``name`` shows with ``df``, whose columns may differ from the old ones.
 
@@ -126,43 +140,72 @@ def _view_target(spark: SparkSession, name: str) -> str | None:
     return text.rsplit(marker, 1)[1].strip().replace("`", "").split()[0]
 
 
-def write_clustered(
-    df: DataFrame,
-    path: str,
-    partition_by: Iterable[str] = ("sale_year",),
-    sort_by: Iterable[str] = ("region", "city", "category", "product", "date"),
-    files_per_partition: int = 4,
-) -> None:
-    """Write a table laid out for cheap lookups.
-
-    Rows are range-partitioned on the sort columns and sorted within each file,
-    so Parquet row-group statistics let equality and range filters on the
-    leading columns skip most row groups.  ``sale_year`` (derived from ``date``)
-    is a directory partition, which prunes whole folders for date ranges; the
-    reader must filter on it too (:func:`read_clustered` adds that).
+# Folders of a clustered table: each quarter is split by region and by category.
+REGION_SLICES = 8
+CATEGORY_SLICES = 4
+FILE_BYTES = 256 << 20
+BLOOM_COLUMNS = ("region", "city", "category", "product")
+
+
+def _slice(value: Column, slices: int) -> Column:
+    """The slice of a text; spellings that differ by case or outer spaces share one."""
+    return F.pmod(F.xxhash64(F.lower(F.trim(value))), F.lit(slices)).cast("int")
+
+
+def write_clustered(df: DataFrame, path: str, stored_bytes: int = 0) -> None:
+    """Write fact rows to the new folder ``path``, laid out so that lookups read little of it.
+
+    Folders hold one quarter's rows of one slice of the regions and one of the
+    categories, which :func:`lookup` prunes by name.  Within them, dictionaries, and
+    Bloom filters where values are many, let a reader skip row groups without the
+    region, city, category or product it looks for.  Tasks take ranges of (folder, city, product, id), so a folder with
+    very many rows is spread over several; ``stored_bytes``, the size of the table
+    where known, sets their number for files of about 256 MB.
     """
-    partition_by = list(partition_by)
-    sort_by = list(sort_by)
-    laid = df.withColumn("sale_year", F.year("date")) if "sale_year" in partition_by else df
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism * files_per_partition)
-    (
-        laid.repartitionByRange(n, *partition_by, *sort_by)
-        .sortWithinPartitions(*partition_by, *sort_by)
-        .write.mode("errorifexists")
-        .option("parquet.block.size", 8 * 1024 * 1024)
-        .partitionBy(*partition_by)
-        .parquet(path)
+    folders = ["sale_quarter", "region_slice", "category_slice"]
+    laid = df.withColumns(
+        {
+            "sale_quarter": F.trunc("date", "quarter"),
+            "region_slice": _slice(F.col("region"), REGION_SLICES),
+            "category_slice": _slice(F.col("category"), CATEGORY_SLICES),
+        }
     )
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-stored_bytes // FILE_BYTES))
+    writer = laid.repartitionByRange(tasks, *folders, "city", "product", "id").sortWithinPartitions(
+        *folders, "city", "product", "date"
+    ).write.partitionBy(*folders)
+    for column in BLOOM_COLUMNS:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer = writer.option(f"parquet.bloom.filter.expected.ndv#{column}", "10000")
+    writer.parquet(path)
+
+
+def read_clustered(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`write_clustered`, with its folder columns for :func:`lookup`."""
+    layout = T.StructType(
+        [
+            *[T.StructField(c, SALES.types[c]) for c in SALES.columns],
+            T.StructField("sale_quarter", T.DateType()),
+            T.StructField("region_slice", T.IntegerType()),
+            T.StructField("category_slice", T.IntegerType()),
+        ]
+    )
+    return spark.read.schema(layout).parquet(path)
 
 
-def read_clustered(spark: SparkSession, path: str, columns: Sequence[str] = SALES.columns) -> DataFrame:
-    """Read a table written by :func:`write_clustered` with its stored columns only."""
-    return spark.read.parquet(path).select(*columns)
-
+def lookup(df: DataFrame, dates: tuple[str, str] | None = None, **equal: str) -> DataFrame:
+    """Fact rows with ``dates[0] <= date <= dates[1]`` and columns equal to the given values.
 
-def date_range_filter(df: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows with ``start <= date <= end``, also pruning ``sale_year`` folders when present."""
-    cond = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    if "sale_year" in df.columns:
-        cond = cond & F.col("sale_year").between(int(start[:4]), int(end[:4]))
-    return df.where(cond)
+    On a clustered table only folders that can hold such rows are read.
+    """
+    if dates:
+        first, last = (F.lit(day).cast("date") for day in dates)
+        df = df.where(F.col("date").between(first, last))
+        if "sale_quarter" in df.columns:
+            df = df.where(F.col("sale_quarter").between(F.trunc(first, "quarter"), last))
+    for column, value in equal.items():
+        df = df.where(F.col(column) == value)
+        slices = {"region": REGION_SLICES, "category": CATEGORY_SLICES}.get(column)
+        if slices and f"{column}_slice" in df.columns:
+            df = df.where(F.col(f"{column}_slice") == _slice(F.lit(value), slices))
+    return df.select(*SALES.columns)

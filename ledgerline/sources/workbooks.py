@@ -1,7 +1,6 @@
 """Distributed reading of landed workbooks.
 
-The workbook bytes are spread over tasks by file id (one file per task when
-there are enough tasks) and each task decodes its files with
+The workbook bytes are dealt out to tasks and each task decodes its files with
 :mod:`ledgerline.sources.xlsx` inside ``mapInPandas``, so decoding runs on the
 executors in parallel and no workbook passes through the driver.  Every file
 yields its rows plus one status row; the status rows tell which workbooks
@@ -10,17 +9,19 @@ failed and why, and carry the header texts for the header check.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import ledgerline
 from ledgerline.contract import SALES
-from ledgerline.sources.xlsx import all_cells, read_sheet_table
+from ledgerline.session import fresh_folder
+from ledgerline.sources.xlsx import read_sheet_table
 
 # The decoding functions travel to the executors by value, so a job works even
 # where the package is not installed on the workers.
@@ -42,42 +43,21 @@ SCAN_SCHEMA = T.StructType(
     ]
 )
 
-CELL_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("sheet", T.StringType()),
-        T.StructField("row", T.IntegerType()),
-        T.StructField("col", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     headers = SALES.sheet_headers
     for batch in batches:
         for file_id, content, sheet, header_row in zip(
             batch["file_id"], batch["content"], batch["sheet_name"], batch["header_row"]
         ):
-            table = read_sheet_table(bytes(content), sheet, int(header_row))
-            missing = [h for h in headers if h not in table.found]
-            error = table.error or (f"missing headers: {', '.join(missing)}" if missing else None)
+            table = read_sheet_table(bytes(content or b""), sheet, int(header_row), headers)
             none = [None] * len(headers)
-            out = [(file_id, "status", None, *none, table.sheet_found, table.found, error)]
-            if error is None:
-                for number, cells in table.rows:
-                    texts = [cells.get(h) for h in headers]
-                    out.append((file_id, "row", number, *texts, None, None, None))
+            out = [(file_id, "status", None, *none, table.sheet_found, table.found, table.error)]
+            out += [(file_id, "row", *row, None, None, None) for row in table.rows]
             yield pd.DataFrame(out, columns=SCAN_SCHEMA.fieldNames(), dtype=object)
 
 
 def _with_layout(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    """Workbook bytes with the sheet name and header row the manifest registers.
-
-    ``files`` is already spread by file_id; the layout (one small row per file)
-    joins onto it without moving the bytes again.
-    """
+    """Workbook bytes with the sheet name and header row the manifest registers."""
     if manifest is None:
         return files.select(
             "file_id",
@@ -101,19 +81,18 @@ def _with_layout(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
 TARGET_PARTITION_BYTES = 32 * 1024 * 1024
 
 
-def _spread_files(df: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Spread workbooks over tasks by their byte size, whole files per task.
+def _spread_files(files: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal whole workbooks out to tasks in turn, so that none waits while another has several.
 
-    The partition count comes from the stored ``length`` column (a metadata
-    aggregate that reads no content): enough partitions for about
-    ``TARGET_PARTITION_BYTES`` each, and at least two per core of the cluster
-    so small landings still decode in parallel, never more than one per file.
+    The number of tasks comes from the stored ``length`` column: enough for
+    about ``TARGET_PARTITION_BYTES`` each, and at least two per core of the
+    cluster so small landings still decode in parallel, never more than one
+    per file.
     """
     stats = sizes.agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")).first()
-    files, total = int(stats["files"] or 0), int(stats["bytes"] or 0)
-    parallel = 2 * df.sparkSession.sparkContext.defaultParallelism
-    n = max(1, min(files, max(-(-total // TARGET_PARTITION_BYTES), parallel)))
-    return df.repartition(n, "file_id")
+    count, total = int(stats["files"] or 0), int(stats["bytes"] or 0)
+    parallel = 2 * files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, min(count, max(-(-total // TARGET_PARTITION_BYTES), parallel))))
 
 
 def scan_workbooks(workbook_files: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
@@ -123,8 +102,34 @@ def scan_workbooks(workbook_files: DataFrame, manifest: DataFrame | None = None)
     headers as text, and for status rows sheet_found, found (header texts left
     to right) and error (null when the scan succeeded).
     """
-    files = _spread_files(workbook_files.select("file_id", "content"), workbook_files)
-    return _with_layout(files, manifest).mapInPandas(_decode, SCAN_SCHEMA)
+    files = _with_layout(workbook_files.select("file_id", "content"), manifest)
+    return _spread_files(files, workbook_files).mapInPandas(_decode, SCAN_SCHEMA)
+
+
+def workbooks_in(
+    spark: SparkSession, folder: str, sheet: str = DEFAULT_SHEET, header_row: int = DEFAULT_HEADER_ROW
+) -> tuple[DataFrame, DataFrame]:
+    """The ``.xlsx`` files in and below ``folder``, and a manifest that gives all the same layout.
+
+    The results suit :func:`scan_workbooks` and the load.  ``file_id`` numbers the
+    files in the order of their paths, which is also the order in which they load.
+    The list of paths is written to the shared work folder, so the numbers stay.
+    Brackets and other special characters in names are taken as they are.
+    """
+    exact = re.sub(r"([\\\[\]{}*?^])", r"\\\1", folder)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    files = reader.load(exact)
+    numbered = fresh_folder(spark, "workbook_paths")
+    files.select("path").orderBy("path").withColumn("file_id", F.monotonically_increasing_id()).write.parquet(numbered)
+    manifest = spark.read.parquet(numbered).select(
+        "file_id",
+        F.col("path").alias("file_path"),
+        F.lit(sheet).alias("sheet_name"),
+        F.lit(header_row).alias("header_row"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+    )
+    paths = manifest.select("file_id", F.col("file_path").alias("path"))
+    return files.join(paths, "path").select("file_id", "path", "length", "content"), manifest
 
 
 def sheet_rows_of(scan: DataFrame) -> DataFrame:
@@ -132,9 +137,9 @@ def sheet_rows_of(scan: DataFrame) -> DataFrame:
     return scan.where("kind = 'row'").select(*SCAN_COLUMNS)
 
 
-def scan_failures(scan: DataFrame) -> DataFrame:
-    """Workbooks whose scan failed, with the reason."""
-    return scan.where("kind = 'status' AND error IS NOT NULL").select("file_id", "error")
+def scan_status(scan: DataFrame) -> DataFrame:
+    """One row per workbook: file_id and error, the reason why its scan failed, or null."""
+    return scan.where("kind = 'status'").select("file_id", "error")
 
 
 def header_checks(workbook_files: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
@@ -150,42 +155,3 @@ def header_checks(workbook_files: DataFrame, manifest: DataFrame | None = None)
         F.filter(required, lambda h: ~F.array_contains(found, h)).alias("missing"),
         F.filter(found, lambda h: ~F.array_contains(required, h)).alias("extra"),
     ).withColumn("ok", F.col("sheet_found") & (F.size("missing") == 0))
-
-
-def audit_with_scan(audit: DataFrame, scan: DataFrame) -> DataFrame:
-    """Per-workbook audit: a failed scan is a rejected batch with reason 'scan_failed'."""
-    status = scan.where("kind = 'status'").select("file_id", "error")
-    joined = status.join(audit, "file_id", "left")
-    failed = F.col("error").isNotNull()
-    return joined.select(
-        "file_id",
-        F.when(failed, F.lit(0)).otherwise(F.coalesce("rows_read", F.lit(0))).cast("bigint").alias("rows_read"),
-        F.when(~failed, F.col("rows_incomplete")).alias("rows_incomplete"),
-        F.when(~failed, F.col("rows_negative")).alias("rows_negative"),
-        F.when(~failed, F.col("rows_in")).alias("rows_in"),
-        F.when(failed, F.lit(0)).otherwise(F.coalesce("rows_inserted", F.lit(0))).cast("bigint").alias(
-            "rows_inserted"
-        ),
-        F.when(failed, F.lit("rejected")).otherwise(F.coalesce("status", F.lit("loaded"))).alias("status"),
-        F.when(failed, F.lit("scan_failed")).otherwise(F.col("reason")).alias("reason"),
-    )
-
-
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for file_id, content in zip(batch["file_id"], batch["content"]):
-            try:
-                cells = list(all_cells(bytes(content)))
-            except Exception:
-                cells = []
-            yield pd.DataFrame(
-                [(file_id, s, r, c, k, v) for s, r, c, k, v in cells],
-                columns=CELL_SCHEMA.fieldNames(),
-                dtype=object,
-            )
-
-
-def read_cells(workbook_files: DataFrame) -> DataFrame:
-    """Every stored cell of every sheet of every workbook, in long form."""
-    files = _spread_files(workbook_files.select("file_id", "content"), workbook_files)
-    return files.mapInPandas(_cells, CELL_SCHEMA)

@@ -4,7 +4,7 @@ An ``.xlsx`` file is a zip of XML parts.  This module reads only what a sales
 sheet needs: the sheet list and date system (``xl/workbook.xml``), the sheet
 part each name points to (``xl/_rels/workbook.xml.rels``), shared strings, the
 number formats that mark date cells (``xl/styles.xml``) and the cells of one
-sheet, streamed with ``iterparse`` so memory stays flat on large sheets.
+sheet, parsed row by row; only the texts of the wanted columns are kept.
 
 Cell values follow what a spreadsheet reader yields, as text: shared, inline
 and rich strings are their plain text; numbers are their shortest round-trip
@@ -20,7 +20,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from xml.etree.ElementTree import iterparse
 
@@ -165,11 +165,11 @@ class Workbook:
         raw = v.text if v is not None else None
         if kind == "inlineStr":
             inline = c.find(NS_MAIN + "is")
-            return "string", _text_of(inline) if inline is not None else None
+            return "string", (_text_of(inline) or None) if inline is not None else None
         if raw is None or raw == "":
             return kind, None
         if kind == "s":
-            return "string", self.shared[int(raw)]
+            return "string", self.shared[int(raw)] or None
         if kind in ("str", "inlineStr"):
             return "string", raw
         if kind == "b":
@@ -208,52 +208,41 @@ def _date_styles(styles) -> frozenset[int]:
 
 @dataclass
 class SheetTable:
-    """The rows of one sheet below a header row, keyed by header text."""
+    """The wanted columns of one sheet: (row number, *texts) for each row below the header."""
 
     sheet_found: bool
     found: list[str]
-    rows: list[tuple[int, dict[str, str | None]]]
+    rows: list[tuple]
     error: str | None = None
 
 
-def read_sheet_table(content: bytes, sheet: str, header_row: int) -> SheetTable:
-    """Header texts (left to right) and the rows below the 0-based ``header_row``."""
+def read_sheet_table(content: bytes, sheet: str, header_row: int, wanted: Sequence[str]) -> SheetTable:
+    """Header texts (left to right) and the ``wanted`` columns below the 0-based ``header_row``.
+
+    Whatever is wrong with a workbook becomes its ``error``, and no rows come out:
+    one damaged file must not stop the reading of the others.
+    """
+    sheet_found = False
     try:
         book = Workbook.open(content)
-    except WorkbookError as exc:
-        return SheetTable(False, [], [], str(exc))
-    if sheet not in book.sheets:
-        return SheetTable(False, [], [], f"sheet {sheet!r} not found")
-    header_number = header_row + 1
-    header: dict[int, str] = {}
-    stored: list[tuple[int, dict[int, tuple[str, str | None]]]] = []
-    try:
+        sheet_found = sheet in book.sheets
+        found: list[str] = []
+        columns: list[int | None] = [None] * len(wanted)
+        rows: list[tuple] = []
+        last = header_row + 1
         for number, cells in book.rows(sheet):
-            if number == header_number:
-                header = {col: text for col, (_, text) in sorted(cells.items()) if text is not None}
-            elif number > header_number and cells:
-                stored.append((number, cells))
-    except (WorkbookError, SyntaxError, ValueError, IndexError) as exc:
-        return SheetTable(True, [], [], f"unreadable sheet: {exc}")
-    found = [header[col] for col in sorted(header)]
-    first_col: dict[str, int] = {}
-    for col in sorted(header):
-        first_col.setdefault(header[col], col)
-    rows: list[tuple[int, dict[str, str | None]]] = []
-    by_number = dict(stored)
-    last = max(by_number) if by_number else header_number
-    for number in range(header_number + 1, last + 1):
-        cells = by_number.get(number, {})
-        rows.append(
-            (number, {name: cells.get(col, (None, None))[1] for name, col in first_col.items()})
-        )
+            if number == header_row + 1:
+                header = {col: text for col, (_, text) in sorted(cells.items(), reverse=True)}
+                found = [header[col] for col in sorted(header)]
+                first = {text: col for col, text in header.items()}
+                columns = [first.get(name) for name in wanted]
+            elif number > last and cells:
+                rows.extend((gap, *[None] * len(wanted)) for gap in range(last + 1, number))
+                rows.append((number, *[cells.get(col, (None, None))[1] for col in columns]))
+                last = number
+    except Exception as exc:
+        return SheetTable(sheet_found, [], [], f"unreadable workbook: {exc or type(exc).__name__}")
+    missing = [name for name in wanted if name not in found]
+    if missing:
+        return SheetTable(True, found, [], f"missing headers: {', '.join(missing)}")
     return SheetTable(True, found, rows)
-
-
-def all_cells(content: bytes) -> Iterator[tuple[str, int, int, str, str | None]]:
-    """Every stored cell of every sheet: (sheet, row, column, kind, text)."""
-    book = Workbook.open(content)
-    for sheet in book.sheets:
-        for number, cells in book.rows(sheet):
-            for col, (kind, text) in sorted(cells.items()):
-                yield sheet, number, col, kind, text

@@ -7,17 +7,15 @@ load (:func:`ledgerline.plans.loading.load`), under a load id derived from the
 micro-batch id; the load's own ledger makes a replayed micro-batch finish or
 skip its work instead of inserting twice.
 
-Running summaries are kept as per-micro-batch partial aggregates (the daily
-sales, or the totals of the rows each micro-batch inserted).  A partial is
-written under a fresh name and then recorded in a small ledger table; readers
-combine only recorded partials, one per micro-batch, so a micro-batch that is
-replayed after a restart is never counted twice and nothing is ever deleted.
-Spark's checkpoint records which landing files each micro-batch took.
+Running summaries are kept as one small table per micro-batch: the summary after
+it, built from the one before and the micro-batch's own aggregate.  Readers take
+the latest.  A micro-batch that is replayed after a restart writes its summary
+again from the same predecessor, so nothing is counted twice, and the cost of a
+micro-batch does not grow with their number.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,44 +36,37 @@ SHEET_ROW_SCHEMA = T.StructType(
     ]
 )
 
-PARTIAL_LEDGER = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())]
-)
-
-
-class PartialLedger:
-    """Per-micro-batch partial results, recorded once per batch id."""
+class RunningSummary:
+    """Sums per key over all micro-batches so far, stored below ``folder`` by micro-batch."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.log = f"{folder}/ledger"
-        spark.createDataFrame([], PARTIAL_LEDGER).write.mode("append").parquet(self.log)
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]):
+        self.spark, self.folder, self.schema, self.keys = spark, folder, schema, keys
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/batch_id=-1")
 
-    def recorded(self) -> dict[int, str]:
-        rows = self.spark.read.schema(PARTIAL_LEDGER).parquet(self.log).collect()
-        first: dict[int, str] = {}
-        for r in sorted(rows, key=lambda r: r.path):
-            first.setdefault(r.batch_id, r.path)
-        return first
+    def before(self, batch_id: int | None = None) -> DataFrame:
+        """The summary before ``batch_id``, or the latest."""
+        numbered = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        stored = self.spark.read.schema(numbered).parquet(self.folder)
+        if batch_id is not None:
+            stored = stored.where(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id")).first()[0]
+        return stored.where(F.col("batch_id").eqNullSafe(last)).drop("batch_id")
 
-    def add(self, batch_id: int, partial: DataFrame) -> None:
-        if batch_id in self.recorded():
-            return
-        path = f"{self.folder}/parts/{batch_id}-{uuid.uuid4().hex[:8]}"
-        partial.write.parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], PARTIAL_LEDGER).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.log)
-
-    def combined(self, schema: T.StructType) -> DataFrame:
-        paths = list(self.recorded().values())
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def add(self, batch_id: int, delta: DataFrame) -> None:
+        sums = [
+            F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name not in self.keys
+        ]
+        merged = self.before(batch_id).unionByName(delta).groupBy(*self.keys).agg(*sums)
+        merged.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream.
+
+    A sheet's rows must reach the load together, so set ``files_per_trigger`` only
+    where every landing file holds whole sheets; by default a micro-batch takes all
+    files that have arrived.
+    """
     reader = spark.readStream.schema(SHEET_ROW_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -102,6 +93,10 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
+def running_totals(spark: SparkSession, folder: str) -> RunningSummary:
+    return RunningSummary(spark, f"{folder}/totals", TOTALS_SCHEMA, ["category", "region"])
+
+
 def stream_load(
     spark: SparkSession,
     landing: str,
@@ -114,9 +109,9 @@ def stream_load(
     """Load every landing file that has arrived (then stop), resuming from ``folder``'s checkpoint.
 
     With ``keep_totals`` the sums of the inserted rows per (category, region)
-    are kept as recorded partials, read back with :func:`category_region_totals`.
+    are kept too, read back with :func:`category_region_totals`.
     """
-    totals = PartialLedger(spark, f"{folder}/totals") if keep_totals else None
+    totals = running_totals(spark, folder) if keep_totals else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = loading.load(
@@ -133,12 +128,11 @@ def stream_load(
 
 
 def category_region_totals(spark: SparkSession, initial: DataFrame, folder: str) -> DataFrame:
-    """Running totals: the initial fact rows plus every recorded micro-batch's inserts."""
+    """Running totals: the initial fact rows plus every micro-batch's inserts."""
     base = initial.groupBy("category", "region").agg(
         F.sum("totalprice").cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("rows")
     )
-    parts = PartialLedger(spark, f"{folder}/totals").combined(TOTALS_SCHEMA)
-    return base.unionByName(parts).groupBy("category", "region").agg(
+    return base.unionByName(running_totals(spark, folder).before()).groupBy("category", "region").agg(
         F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("rows").cast("bigint").alias("rows")
     )
 
@@ -153,6 +147,10 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
+def running_days(spark: SparkSession, folder: str) -> RunningSummary:
+    return RunningSummary(spark, f"{folder}/daily", DAILY_SCHEMA, ["date"])
+
+
 def stream_daily_sales(
     spark: SparkSession,
     landing: str,
@@ -161,8 +159,8 @@ def stream_daily_sales(
     late_after_days: int = 60,
     files_per_trigger: int | None = None,
 ) -> None:
-    """Keep daily sales partials of every arrived file; rows later than the cutoff count as late."""
-    ledger = PartialLedger(spark, f"{folder}/daily")
+    """Keep daily sales of every arrived file; rows later than the cutoff count as late."""
+    days = running_days(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = days_late(clean(batch), manifest)
@@ -172,16 +170,11 @@ def stream_daily_sales(
             F.count_if(~late).alias("rows"),
             F.count_if(late).alias("late_rows"),
         )
-        ledger.add(batch_id, partial)
+        days.add(batch_id, partial)
 
     _run(read_landing(spark, landing, files_per_trigger), handle, f"{folder}/checkpoint")
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily totals so far, combined from the recorded partials."""
-    parts = PartialLedger(spark, f"{folder}/daily").combined(DAILY_SCHEMA)
-    return parts.groupBy("date").agg(
-        F.sum("total").cast("decimal(28,2)").alias("total"),
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
-    )
+    """The daily totals so far."""
+    return running_days(spark, folder).before()

@@ -49,3 +49,8 @@ def tables() -> str:
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(data_root(), "sf0.1")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 from pyspark.sql import types as T
 
+from ledgerline import jobs
 from ledgerline.contract import SALES
 from ledgerline.sources import workbooks
 from tests.xlsx_maker import workbook
@@ -136,7 +139,8 @@ def test_scan_decodes_rows_exactly(landed):
 
 def test_failed_scans_name_the_reason(landed):
     files, manifest = landed
-    failures = {r.file_id: r.error for r in workbooks.scan_failures(workbooks.scan_workbooks(files, manifest)).collect()}
+    scan = workbooks.scan_workbooks(files, manifest)
+    failures = {r.file_id: r.error for r in workbooks.scan_status(scan).where("error is not null").collect()}
     assert set(failures) == {3, 4, 5}
     assert "FoodSales" in failures[3]
     assert "Qty" in failures[4]
@@ -154,12 +158,65 @@ def test_header_checks(landed):
     assert not checks[5].ok and checks[5].missing == HEADERS
 
 
-def test_read_cells_keeps_every_kind(landed):
-    files, _ = landed
-    cells = workbooks.read_cells(files.where("file_id = 1")).collect()
-    kinds = {(r.sheet, r.row, r.col): (r.kind, r.value) for r in cells}
-    assert kinds[("ReadMe", 1, 1)] == ("string", "about this file")
-    assert kinds[("FoodSales", 5, 8)] == ("boolean", "True")
-    assert ("FoodSales", 5, 9) not in kinds
-    assert kinds[("FoodSales", 3, 10)] == ("number", "42")
-    assert kinds[("FoodSales", 3, 3)] == ("date", "2025-03-04")
+def with_part(content: bytes, name: str, part: bytes) -> bytes:
+    """The workbook with one of its parts replaced."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for item in old.namelist():
+            new.writestr(item, part if item == name else old.read(item))
+    return out.getvalue()
+
+
+def sales_book(number: int, rows: int = 1, date=45720) -> bytes:
+    """A plain workbook with invented sales."""
+    cells = header_cells(2, HEADERS)
+    for k in range(rows):
+        values = [f"SO{number:02d}-{k}", ("date", date), "Norland", "Caskfield", "Granola", "Oat Bar", 2, 1.5, 3]
+        cells.update({(3 + k, c): v for c, v in enumerate(values, 1)})
+    return workbook({"FoodSales": cells})
+
+
+# deliberately damaged copies of a good workbook, each in another part
+DAMAGED = {
+    "cut.xlsx": sales_book(1)[:900],
+    "strings.xlsx": with_part(sales_book(2), "xl/sharedStrings.xml", b"<sst><si>"),
+    "styles.xlsx": with_part(sales_book(3), "xl/styles.xml", b"\x00\x01"),
+    "sheet.xlsx": with_part(sales_book(4), "xl/worksheets/sheet1.xml", b"<worksheet><sheetData><row"),
+    "dates.xlsx": sales_book(5, date=10**12),
+}
+
+
+def test_damaged_workbooks_are_refused_and_the_others_load(spark, tiny_tables, tmp_path):
+    folder = tmp_path / "store [north] #1"
+    (folder / "sub").mkdir(parents=True)
+    books = DAMAGED | {"good [1].xlsx": sales_book(6, 2), "header only.xlsx": sales_book(7, 0), "sub/again.xlsx": sales_book(6, 3)}
+    for name, content in books.items():
+        (folder / name).write_bytes(content)
+    target, result = jobs.load_workbook_folder(spark, tiny_tables, str(folder), "FoodSales", 1)
+    paths, _ = workbooks.workbooks_in(spark, str(folder))
+    names = {r.file_id: r.path.split("#1/")[1] for r in paths.select("file_id", "path").collect()}
+    audit = {names[r.file_id]: tuple(r)[1:] for r in result.audit.collect()}
+    assert audit == {name: (0, None, None, None, 0, "rejected", "scan_failed") for name in DAMAGED} | {
+        "good [1].xlsx": (2, 0, 0, 2, 2, "loaded", None),
+        "header only.xlsx": (0, 0, 0, 0, 0, "loaded", None),
+        "sub/again.xlsx": (3, 0, 0, 3, 1, "loaded", None),
+    }
+    stored = spark.table(f"{target}_load_audit").drop("load_id").collect()
+    assert sorted(stored, key=lambda r: r.file_id) == sorted(result.audit.collect(), key=lambda r: r.file_id)
+    reasons = spark.table(f"{target}_scan_failures").collect()
+    assert {names[r.file_id] for r in reasons} == set(DAMAGED) and all(r.error for r in reasons)
+    added = spark.table(target).where("id like 'SO06-%'").count()
+    assert added == 3
+
+
+def test_workbook_loads_agree(spark, tiny_tables):
+    audit = {r.file_id: r for r in jobs.workbook_load_audit_by_file(spark, tiny_tables).collect()}
+    before = spark.read.parquet(f"{tiny_tables}/food_sales.parquet").count()
+    loaded = jobs.load_workbooks_to_fact(spark, tiny_tables)
+    assert loaded.count() == before + sum(r.rows_inserted for r in audit.values())
+    files = spark.read.parquet(f"{tiny_tables}/workbook_files.parquet").select("file_id").collect()
+    assert set(audit) == {r.file_id for r in files}
+    everything = jobs.load_all_sources_to_fact(spark, tiny_tables)
+    rows_only = jobs.load_sheet_rows_to_fact(spark, tiny_tables)
+    ids = rows_only.select("id").unionByName(loaded.select("id")).distinct()
+    assert sorted(r.id for r in everything.select("id").collect()) == sorted(r.id for r in ids.collect())
