@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerline.llm.words import ALPHANUMERIC, chunks, mix, split_words
+from ledgerline.llm.words import ALPHANUMERIC, Words, chunks, mix, split_words
 
 BUCKETS = 1 << 17
 WIDTH = 8
@@ -39,15 +39,14 @@ class Model(NamedTuple):
     base: float
 
 
-def subwords(vocabulary: pa.Array, block: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram buckets of all words, word by word, and the word each belongs to."""
-    parts = [_subwords(vocabulary[k : k + block], k) for k in range(0, len(vocabulary), block)]
-    grams, owners = zip(*parts) if parts else ((), ())
-    none = np.zeros(0, np.int32)
-    return np.concatenate([none, *grams]), np.concatenate([none, *owners])
+def subwords(vocabulary: pa.Array, block: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of all words, word by word, and where each word's begin; every word has one at least."""
+    parts = [_subwords(vocabulary[k : k + block]) for k in range(0, len(vocabulary), block)]
+    grams, counts = zip(*parts) if parts else ((), ())
+    return np.concatenate([np.zeros(0, np.int32), *grams]), np.concatenate([[0], *counts]).cumsum().astype(np.int64)
 
 
-def _subwords(vocabulary: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
+def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, places, data = vocabulary.cast(pa.large_binary()).buffers()
     places = np.frombuffer(places, np.int64, len(vocabulary) + 1, vocabulary.offset * 8)
     data = np.frombuffer(data or b"", np.uint8)[places[0] : places[-1]]
@@ -67,8 +66,7 @@ def _subwords(vocabulary: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]
         grams.append((mix(hashed[inside]) % np.uint64(BUCKETS)).astype(np.int32))
         owners.append(word[:starts][inside])
     grams, owners = np.concatenate(grams), np.concatenate(owners)
-    by = np.argsort(owners, kind="stable")
-    return grams[by], owners[by] + np.int32(first)
+    return grams[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(vocabulary))
 
 
 def passages(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,14 +84,20 @@ def passages(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([start, stop], axis=1), first
 
 
-def _logits(weights: np.ndarray, grams: np.ndarray, owners: np.ndarray, codes: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """The mean weight of the n-grams of each passage; 0 for an empty one."""
-    words = int(codes.max(initial=-1)) + 1
-    sums = np.bincount(owners, weights[grams], words)[codes]
-    counts = np.bincount(owners, minlength=words)[codes]
-    sums, counts = np.concatenate([[0], np.cumsum(sums)]), np.concatenate([[0], np.cumsum(counts)])
-    total = counts[spans[:, 1]] - counts[spans[:, 0]]
-    return (sums[spans[:, 1]] - sums[spans[:, 0]]) / np.maximum(total, 1)
+def _logits(weights: np.ndarray, grams: np.ndarray, begins: np.ndarray, codes: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The mean weight of the n-grams of each passage; 0 for an empty one.  Works in blocks to take little memory."""
+    weights, word_sums, means = weights.astype(np.float64), np.zeros(len(begins) - 1), np.zeros(len(spans))
+    for k in range(0, len(word_sums), 10_000):
+        at = begins[k : k + 10_001]
+        word_sums[k : k + 10_000] = np.add.reduceat(weights[grams[at[0] : at[-1]]], at[:-1] - at[0])
+    word_counts = np.diff(begins)
+    for k in range(0, len(spans), 50_000):
+        start, stop = spans[k : k + 50_000].T
+        inside = codes[start[0] : stop[-1]]
+        sums, counts = (np.concatenate([[0], np.cumsum(of[inside])]) for of in (word_sums, word_counts))
+        start, stop = start - start[0], stop - start[0]
+        means[k : k + 50_000] = (sums[stop] - sums[start]) / np.maximum(counts[stop] - counts[start], 1)
+    return means
 
 
 def _scale(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -107,6 +111,16 @@ def _scale(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.0), float(w[1])
 
 
+def _split_in_parts(texts: pa.Array | pa.ChunkedArray, part: int = 250) -> Words:
+    """``split_words`` on a few texts at a time, which takes little memory besides the codes."""
+    parts = [split_words(texts[k : k + part], ALPHANUMERIC) for k in range(0, len(texts), part)] or [split_words(texts, ALPHANUMERIC)]
+    coded = [pa.DictionaryArray.from_arrays(pa.array(p.codes.astype(np.int32)), p.vocabulary) for p in parts]
+    coded = pa.chunked_array(coded).unify_dictionaries()
+    codes = np.concatenate([np.asarray(chunk.indices) for chunk in coded.chunks])
+    ends = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.ends) for p in parts]))])
+    return Words(codes, ends, coded.chunk(0).dictionary)
+
+
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 24, rate: float = 0.01, batch: int = 256) -> Model:
     """Fit vectors and softmax on texts with labels 0 and 1; a fifth of the texts only sets the scale.
 
@@ -115,9 +129,8 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 24, rate: float = 0
     """
     draw = np.random.default_rng(0)
     labels = np.asarray(labels, np.int64)
-    codes, ends, vocabulary = split_words(texts, ALPHANUMERIC)
-    grams, owners = subwords(vocabulary)
-    first_gram = np.searchsorted(owners, np.arange(len(vocabulary) + 1))
+    codes, ends, vocabulary = _split_in_parts(texts)
+    grams, first_gram = subwords(vocabulary)
     spans, first = passages(ends)
     if not len(labels):
         return Model(np.zeros(BUCKETS, np.float32), 0.0, (0.0, -5.0), 0.0)
@@ -132,7 +145,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 24, rate: float = 0
         if epoch < epochs // 3:
             chosen = first[:-1] + (draw.random(len(labels)) * np.diff(first)).astype(np.int64)
         else:
-            chosen = _worst(_logits(vectors @ (softmax[:, 1] - softmax[:, 0]), grams, owners, codes, spans), first)[1]
+            chosen = _worst(_logits(vectors @ (softmax[:, 1] - softmax[:, 0]), grams, first_gram, codes, spans), first)[1]
         fit = draw.permutation(fit)
         for k in range(0, len(fit), batch):
             rows = fit[k : k + batch]
@@ -161,7 +174,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 24, rate: float = 0
                 value -= rate * (mean1 / (1 - 0.9**step)) / (np.sqrt(mean2 / (1 - 0.99**step)) + 1e-8)
     weights = (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
     level = float(bias[1] - bias[0])
-    logits = _worst(_logits(weights, grams, owners, codes, spans), first)[0] + level
+    logits = _worst(_logits(weights, grams, first_gram, codes, spans), first)[0] + level
     scale = _scale(logits[rest], labels[rest]) if len(rest) else (1.0, 0.0)
     return Model(weights, level, scale, float(labels.mean()))
 
