@@ -22,7 +22,7 @@ from ledgerline.llm.words import ALPHANUMERIC, chunks, split_words
 
 WINDOW = 13
 BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 OCCURRENCES = 1 << 20
 FOUND = "n_words long, n_hit long, spans array<struct<start:long,end:long>>, items array<string>"
 

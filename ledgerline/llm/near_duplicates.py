@@ -32,7 +32,7 @@ from ledgerline.llm.words import SPACED, chunks, hash_words, mix, split_words
 SHINGLE = 5
 #: Two sets link when their intersection is at least 3/4 of their union.
 NUMERATOR, DENOMINATOR = 3, 4
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 SLOTS = 1 << 18
 SLOT_BLOCKS = 64
 BUCKET_ENTRIES = 1 << 17

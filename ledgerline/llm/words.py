@@ -80,3 +80,6 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 16 << 20)
         waiting.append(batch.slice(first))
     if waiting:
         yield pa.Table.from_batches(waiting)
+    # workers live on, so they give back what this task's texts took
+    waiting.clear()
+    pa.default_memory_pool().release_unused()
