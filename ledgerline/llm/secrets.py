@@ -1,12 +1,13 @@
 """Finding secrets such as keys, tokens and passwords, with a random forest to drop false findings.
 
 Broad patterns propose long strings with figures, values given to names such as
-``password``, and private key blocks.  Some proposals explain themselves: an
-issuer's own format and a random value of a credential are findings; plain
+``password``, and private key blocks.  Some proposals are good examples: an
+issuer's own format and a mixed value of a credential are findings; plain
 numbers, checksums, placeholders and paths are false ones.  A random forest
-learns from these labelled findings, or from reviewed ones, by length, changes
-between kinds of characters, dictionary words, path marks and the words around,
-and decides on all the others.
+learns from these examples and from reviewed findings, by length, changes between
+kinds of characters, dictionary words, path marks and the words around.  It then
+decides on every proposal, examples included; only reviewed findings and issuers'
+own formats stand by themselves.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from ledgerline.llm.candidates import add_chance
 from ledgerline.llm.spans import find_spans
 from ledgerline.llm.storage import keep
 
-CREDENTIAL = r"(?:passw(?:or)?d|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth)"
+CREDENTIAL = r"(?:passw(?:or)?d|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i[sz])))"
 NAMED = rf"(?i){CREDENTIAL}[A-Za-z_]{{0,20}}+[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?"
 # formats in which issuers publish their keys
 ISSUED = (
@@ -69,14 +70,21 @@ def _features() -> dict[str, Column]:
     }
 
 
-def known_label() -> Column:
-    """1 for proposals that are findings by their own form, 0 for false ones, null for those that leave it open."""
+def _issued() -> Column:
+    """Whether a proposal has a format that only secrets have, and is no placeholder."""
     match = F.col("match")
+    return ((F.col("kind") == "block") | match.rlike(f"^{ISSUED}$")) & ~match.rlike(PLACEHOLDER)
+
+
+def example_label() -> Column:
+    """1 for proposals that are good examples of a finding, 0 for those of a false one, null for all others."""
+    match, named = F.col("match"), F.col("before").rlike(NAMED + "$")
     return (
         F.when(match.rlike(PLACEHOLDER), 0)
-        .when((F.col("kind") == "block") | match.rlike(f"^{ISSUED}$"), 1)
-        .when(match.rlike(UUID) | match.rlike("^[0-9]+$") | F.col("before").rlike(CHECKSUM), 0)
-        .when((F.col("kind") == "named") & match.rlike("[0-9]") & match.rlike("[A-Za-z]"), 1)
+        .when(_issued(), 1)
+        .when(F.col("before").rlike(CHECKSUM), 0)
+        .when(named & match.rlike("[0-9]") & match.rlike("[A-Za-z]"), 1)
+        .when(~named & (match.rlike(UUID) | match.rlike("^[0-9]+$")), 0)
         .when(F.col("before").rlike(r"://\S*$") | match.rlike("^(?:/?[a-z]+){3,}/?$"), 0)
     )
 
@@ -85,7 +93,7 @@ def find_secrets(docs: DataFrame, reviewed: DataFrame | None = None) -> DataFram
     """Every secret in ``docs`` (doc_id, text): row, doc_id, start, end, in characters.
 
     ``reviewed`` may give checked findings (doc_id, start, end, label: 1 real, 0
-    false), which come before what proposals tell by themselves.  Overlapping
+    false), which are learned from and stand as they are.  Overlapping
     findings are merged.  ``row`` numbers the rows of ``docs``; one without secrets,
     or with a null or empty text, gives one row without start and end.  An empty
     table gives no rows.
@@ -95,17 +103,17 @@ def find_secrets(docs: DataFrame, reviewed: DataFrame | None = None) -> DataFram
     name = F.left("match", F.length("match") - F.length("value"))
     spans = spans.withColumn("value", value).withColumn("before", F.right(F.concat("before", name), F.lit(40)))
     spans = spans.withColumn("start", F.col("end") - F.length("value")).withColumn("match", F.col("value")).drop("value")
-    spans = spans.withColumn("label", known_label())
+    spans = spans.withColumn("label", example_label()).withColumn("settled", F.when(_issued(), 1))
     if reviewed is not None:
         checked = reviewed.groupBy("doc_id", "start", "end").agg(F.max("label").cast("int").alias("checked"))
         spans = spans.join(checked, ["doc_id", "start", "end"], "left")
-        spans = spans.withColumn("label", F.coalesce("checked", "label")).drop("checked")
+        spans = spans.withColumns({name: F.coalesce("checked", name) for name in ("label", "settled")}).drop("checked")
     spans = keep(spans, "secrets")
 
     model = RandomForestClassifier(numTrees=20, maxDepth=6, seed=0)
     proposals = spans.where("kind is not null")
     judged = add_chance(proposals, _features(), proposals.where("label is not null"), model)
-    found = judged.where(F.coalesce(F.col("label").cast("double"), F.col("chance")) >= LIKELY)
+    found = judged.where(F.coalesce(F.col("settled").cast("double"), F.col("chance")) >= LIKELY)
 
     earlier = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
