@@ -1,11 +1,13 @@
 """Finding personal data: exact patterns, and boosted trees for what they miss.
 
 Emails, network addresses, card and phone numbers in their usual form are found
-by pattern and checked by their own rules.  Two broad generators propose every
-run of digits and every word around an at sign.  Boosted trees learn, from the
-proposals that hold a checked span and those that don't, how such data look and
-what stands around them; a threshold set on documents kept from learning then
-adds the proposals that are as good as certain.
+by pattern and checked by their own rules.  Broad generators propose every run of
+digits, every word around an at sign and every four numbers with dots between.
+The patterns can't say which of the forms that they miss are real, so checked
+spans are rewritten into such forms: a phone number without its plus sign, an
+email with "[at]".  Boosted trees learn from these and from proposals of no such
+form how personal data look and what stands around them.  A threshold set on
+documents kept from learning then adds the proposals that are as good as certain.
 """
 
 from __future__ import annotations
@@ -30,11 +32,16 @@ KINDS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+AT = r"\s?[\[(]at[\])]\s?"
+DOT = r"\s?[\[(](?:\.|dot)[\])]\s?"
 BROAD = {
     "digits": r"[+(]?[0-9](?:[ ()./-]{0,3}[0-9]){6,}+",
-    "at": r"(?<![^\s<>(),;:\"])[^\s<>(),;:\"@]{1,64}+(?:@|\s?[\[(]at[\])]\s?)[^\s<>(),;:\"@]{3,}+",
+    "at": rf"(?<![^\s<>(),;:\"])[^\s<>(),;:\"@]{{1,64}}+(?:@|{AT})[^\s<>(),;:\"@]{{3,}}+",
+    "dotted": rf"(?<![0-9.])[0-9]{{1,3}}+(?:(?:\.|{DOT})[0-9]{{1,3}}+){{3}}(?![0-9])",
 }
 HINTS = {"mail": "mail|contact|write", "phone": "phone|tel|call|fax|mobil", "card": "card|visa|pay|iban", "host": "ip|host|server|address"}
+# a phone number as written within its country: an area code in brackets, or groups of three, three and four
+LOCAL = r"^\([0-9]{1,5}\)[ ./-]{0,3}[0-9]|^1?[ .-]?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -68,6 +75,30 @@ def _holds_valid(match: Column) -> Column:
     return reduce(Column.__or__, rest, email)
 
 
+def _plain(match: Column) -> Column:
+    """A proposal with the signs that "[at]" and "[.]" stand for."""
+    return F.regexp_replace(F.regexp_replace(match, AT, "@"), DOT, ".")
+
+
+def _missed_form() -> Column:
+    """Whether a proposal has a form of personal data that the patterns miss."""
+    match, kind = F.col("match"), F.col("kind")
+    written_out = (kind != "digits") & (_plain(match) != match) & _holds_valid(_plain(match))
+    return written_out | (kind == "digits") & match.rlike(LOCAL) & _valid("phone", match)
+
+
+def _rewritten() -> Column:
+    """A proposal that holds a checked span, in a form that the patterns miss; null if there is none."""
+    match, kind = F.col("match"), F.col("kind")
+    brackets = F.pmod(F.xxhash64("doc_id", "start"), F.lit(2)) == 0
+    return (
+        F.when(kind == "at", F.when(brackets, F.replace(match, F.lit("@"), F.lit(" [at] "))).otherwise(F.replace(match, F.lit("@"), F.lit("(at)"))))
+        .when(kind == "dotted", F.replace(match, F.lit("."), F.lit("[.]")))
+        .when(F.startswith(match, F.lit("+")), F.regexp_replace(match, r"^\+(?:[0-9]{1,3}[ .-]*(?=\()|[0-9]{1,3}[ .-]+)?", ""))
+        .when(_passes_luhn(match), F.regexp_replace(F.regexp_replace(match, "[^0-9]", ""), "([0-9]{4})(?=[0-9])", "$1."))
+    )
+
+
 def _features() -> dict[str, Column]:
     match = F.col("match")
     count = lambda characters: F.length(match) - F.length(F.translate(match, characters, ""))
@@ -80,6 +111,10 @@ def _features() -> dict[str, Column]:
         "brackets": count("()"),
         "plus": F.startswith(match, F.lit("+")),
         "at": F.contains(match, F.lit("@")),
+        "written_out": _plain(match) != match,
+        "plain_form": _holds_valid(_plain(match)),
+        "local_form": match.rlike(LOCAL),
+        "passes_luhn": _passes_luhn(match),
         "runs": F.size(F.split(match, "[^0-9]+")),
         "touches_before": F.col("before").rlike(r"[\p{L}\p{N}_=#/-]$"),
         "touches_after": F.col("after").rlike(r"^[\p{L}\p{N}_=#/%-]"),
@@ -100,20 +135,25 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans = keep(spans.withColumn("valid", _by_kind(lambda kind: _valid(kind, match), _holds_valid(match))), "personal-data")
 
     broad = F.col("kind").isin(*BROAD)
-    proposals = spans.where(broad).withColumn("label", F.col("valid").cast("int"))
-    checking = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    proposals = spans.where(broad).withColumn("label", F.when(~F.col("valid") & ~_missed_form(), 0))
+    examples = proposals.where("valid").withColumn("match", _rewritten()).where("match is not null").withColumn("label", F.lit(1))
+    proposals = proposals.unionByName(examples)
+    known, checking = F.col("label").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=0)
-    scored = keep(add_chance(proposals, _features(), proposals.where(~checking), model), "personal-data-chances")
-    threshold = calibrated_threshold(scored.where(checking))
-    # what has a card's form but fails its rule is no phone number either
-    card = match.rlike(f"^(?:{KINDS['card']})$")
+    scored = keep(add_chance(proposals, _features(), proposals.where(known & ~checking), model), "personal-data-chances")
+    threshold = calibrated_threshold(scored.where(known & checking))
+    # what has a card's form and length but fails its rule is no phone number either
+    digits = F.length(F.regexp_replace(match, "[^0-9]", ""))
+    card = match.rlike(f"^(?:{KINDS['card']})$") & (digits >= 12)
     shaped = (
         F.when(F.col("kind") == "at", "email")
+        .when(F.col("kind") == "dotted", F.when(_valid("ip", _plain(match)), "ip"))
+        .when(match.rlike(BROAD["dotted"]), None)
         .when(~card & _passes_luhn(match), "card")
         .when(~card & _valid("phone", match), "phone")
     )
     columns = ["row", "doc_id", "kind", "start", "end"]
-    added = scored.where((F.col("label") == 0) & (F.col("chance") >= threshold)).withColumn("kind", shaped).where("kind is not null")
+    added = scored.where(~F.col("valid") & (F.col("chance") >= threshold)).withColumn("kind", shaped).where("kind is not null")
     found = spans.where(F.col("valid") & ~broad).select(*columns, F.lit(True).alias("base"))
     found = found.unionByName(added.select(*columns, F.lit(False).alias("base")))
     return spans.select("row", "doc_id").distinct().join(found.drop("doc_id"), "row", "left").select(*columns, "base")

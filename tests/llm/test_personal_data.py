@@ -39,6 +39,20 @@ def test_base_spans_match_plain_patterns(spark):
     assert got == want
 
 
+def test_forms_that_the_patterns_miss_are_added(spark):
+    draw = random.Random(2)
+    figures = lambda size: "".join(draw.choices("23456789", k=size))
+    letters = lambda: "".join(draw.choices("abcdefghij", k=draw.randrange(3, 8)))
+    texts = []
+    for k in range(100):
+        texts += [f"call +1 ({figures(3)}) {figures(3)}-{figures(4)} today", f"write to {letters()}@{letters()}.com today", f"the host 10.{k}.7.{k + 9} is up"]
+        texts += [f"order {figures(10)} was sent", f"on 2024-03-{10 + k % 20} 11 the shop closed", f"look [at] {letters()} now", f"version 1.2.{k}.999 is out"]
+    missed = {"call (212) 555-0100 today": ("phone", 5, 19), "write to name [at] host.com today": ("email", 9, 27), "the host 10[.]20[.]7[.]9 is up": ("ip", 9, 24)}
+    docs = spark.createDataFrame([*enumerate([*missed, "order 2345678923 was sent", "look [at] this one"]), *enumerate(texts, 10)], "doc_id long, text string")
+    added = {(r.doc_id, r.kind, r.start, r.end) for r in find_personal_data(docs).where("not base").collect()}
+    assert added == {(doc, *span) for doc, span in enumerate(missed.values())}
+
+
 def test_odd_rows_keep_a_row_each(odd_docs, no_docs):
     found = find_personal_data(odd_docs)
     assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3, 4, 5, 6, 7, 7, 8]
