@@ -13,10 +13,10 @@ documents kept from learning then adds the proposals that are as good as certain
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.candidates import add_chance, calibrated_threshold
@@ -160,12 +160,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, mark: str = "[{}]") -> DataFrame:
-    """``docs`` with every email, address, card and phone number that a pattern and its rule find replaced by its kind.
+    """``docs`` with every span that ``find_personal_data`` finds replaced by its kind.
 
-    Null texts stay null; other columns are kept.
+    Overlapping spans are replaced together, by the kind of the first.  Null texts
+    stay null; other columns are kept.
     """
-    text = F.col("text")
-    for kind, pattern in KINDS.items():
-        real = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), partial(_valid, kind))
-        text = F.aggregate(real, text, lambda whole, match: F.replace(whole, match, F.lit(mark.format(kind))))
-    return docs.withColumn("text", text)
+    kept = keep(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "personal-data-texts")
+    found = find_personal_data(kept.select(F.col("key").alias("doc_id"), F.col("doc")["text"].alias("text"))).where("kind is not null")
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.col("end").desc(), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    spans = F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("reached"), F.struct("start", "reached", "kind"))))
+    found = found.groupBy(F.col("doc_id").alias("key")).agg(spans.alias("spans"), F.max("end").alias("last"))
+
+    text = F.col("doc")["text"]
+    between = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+    marks = F.create_map(*[F.lit(part) for kind in KINDS for part in (kind, mark.format(kind))])
+    pieces = F.transform("spans", lambda span: F.concat(between(span["reached"], span["start"]), marks[span["kind"]]))
+    whole = F.concat(F.array_join(pieces, ""), between(F.col("last"), F.length(text)))
+    redacted = F.when(F.col("spans").isNull(), text).otherwise(whole)
+    return kept.join(found, "key", "left").select(*[(redacted if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -51,6 +51,8 @@ def test_forms_that_the_patterns_miss_are_added(spark):
     docs = spark.createDataFrame([*enumerate([*missed, "order 2345678923 was sent", "look [at] this one"]), *enumerate(texts, 10)], "doc_id long, text string")
     added = {(r.doc_id, r.kind, r.start, r.end) for r in find_personal_data(docs).where("not base").collect()}
     assert added == {(doc, *span) for doc, span in enumerate(missed.values())}
+    texts = [r.text for r in redact(docs).where("doc_id < 4").orderBy("doc_id").collect()]
+    assert texts == ["call [phone] today", "write to [email] today", "the host [ip] is up", "order 2345678923 was sent"]
 
 
 def test_odd_rows_keep_a_row_each(odd_docs, no_docs):
