@@ -160,9 +160,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, factor: float = 1.
 
     ``vectors`` has vec_id and embedding.  Returns query_id, rank (from 1), vec_id
     and score, in double precision; ties go to the smaller vec_id, and a query never
-    finds rows of its own vec_id.  Vectors that are null, zero, of another length than
-    the longest, or hold null or non-finite components take no part.  Fewer than ``k``
-    other rows are all returned; an empty table gives no rows.
+    finds rows of its own vec_id.  Vectors of different lengths have no inner product,
+    so each length is searched by itself.  Vectors that are null, zero, or hold null or
+    non-finite components take no part.  Fewer than ``k`` other rows are all returned;
+    an empty table gives no rows.
 
     Every block of queries meets every shard in a task of its own, so memory does
     not grow with the table.
@@ -171,16 +172,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, factor: float = 1.
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), queries.alias("asks")
     ).where(usable & F.exists("vector", lambda x: x != 0))
-    longest, count, asked = rows.agg(F.max(F.size("vector")), F.count("*"), F.count_if("asks")).first()
-    rows = rows.where(F.size("vector") == F.lit(longest))
+    count, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = count // SHARD_ROWS + 1, asked // QUERY_ROWS + 1
-    spread = F.xxhash64("vec_id")
-    trees = rows.withColumn("shard", F.pmod(spread, F.lit(shards)).cast("int")).groupBy("shard")
+    # each length has its own numbers, from length * parts on
+    part = lambda parts: (F.size("vector") * parts + F.pmod(F.xxhash64("vec_id"), F.lit(parts))).cast("int")
+    same_length = lambda number, parts, others: F.sequence(F.floor(F.col(number) / parts) * others, F.floor(F.col(number) / parts) * others + others - 1)
+    trees = rows.withColumn("shard", part(shards)).groupBy("shard")
     trees = trees.applyInArrow(_grow, "shard int, tree binary")
-    packed = rows.where("asks").withColumn("block", F.pmod(spread, F.lit(blocks)).cast("int")).groupBy("block")
+    packed = rows.where("asks").withColumn("block", part(blocks)).groupBy("block")
     packed = packed.applyInArrow(_pack, "block int, queries binary")
-    trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    packed = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    trees = trees.withColumn("block", F.explode(same_length("shard", shards, blocks)))
+    packed = packed.withColumn("shard", F.explode(same_length("block", blocks, shards)))
     found = trees.groupBy("shard", "block").cogroup(packed.groupBy("shard", "block")).applyInArrow(_search(k, factor), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -34,6 +34,12 @@ def test_relaxed_pruning_still_finds_most(spark):
     assert len(exact & pairs(0.9)) >= 0.9 * len(exact)
 
 
+def test_each_length_is_searched_by_itself(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0, 5.0]), (4, [2.0, 0.0, 1.0]), (5, [1.0] * 4)]
+    found = nearest(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id, r.score) for r in found} == {(1, 2, 1.0), (2, 1, 1.0), (3, 4, 7.0), (4, 3, 7.0)}
+
+
 def test_few_and_no_rows(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in nearest(rows, F.lit(True)).orderBy("query_id").collect()] == [(1, 2), (2, 1)]
