@@ -16,9 +16,10 @@ from ledgerline.functions.text import is_missing
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
-NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"  # only spaces may surround a number
 
 INT_MAX = 2147483647
+INT_MIN = -2147483648
 MONEY_LIMIT = 10**16
 
 

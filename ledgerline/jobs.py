@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.contract import SALES
 from ledgerline.operators import profiling, quality, sketches, summary
-from ledgerline.operators.cleaning import clean, dedupe_rows, normalize_text
+from ledgerline.operators.cleaning import clean, dedupe_rows, normalize_text, typed_rows
 from ledgerline.functions.parse import is_fractional, parse_date, parse_money, parse_whole
 from ledgerline.functions.text import is_blank, is_missing
-from ledgerline.plans import loading
+from ledgerline.plans import checked_writing, loading, revising
 from ledgerline.session import fresh_folder, unique_name
-from ledgerline.sources import tables, workbooks
+from ledgerline.sources import sheet_files, tables, workbooks
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -241,21 +241,26 @@ def fact_lookup_by_category_product(spark: SparkSession, folder: str) -> DataFra
 def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table rewritten with a lookup-friendly layout, read back."""
     path = fresh_folder(spark, "food_sales_clustered")
-    tables.write_clustered(read(spark, folder, "food_sales"), path)
+    size = tables.stored_bytes(spark, f"{folder}/food_sales.parquet")
+    tables.write_clustered(read(spark, folder, "food_sales"), path, size)
     return tables.read_clustered(spark, path).select(*SALES.columns)
 
 
 # ---------------------------------------------------------------- loading
 
 
-def new_target(spark: SparkSession, folder: str) -> str:
-    """A fresh namespace holding ``food_sales``, filled with a copy of the landed fact table."""
+def new_target(spark: SparkSession, folder: str, by_file: bool = False) -> str:
+    """A fresh namespace holding ``food_sales``, filled with a copy of the landed fact table.
+
+    ``by_file`` makes a table that knows the file of each row, stored in buckets of the id.
+    """
     location = fresh_folder(spark, "warehouse")
     namespace = unique_name("sales")
     tables.ensure_namespace(spark, namespace, location)
     target = f"{namespace}.food_sales"
-    tables.ensure_table(spark, target)
-    tables.append_rows(read(spark, folder, "food_sales"), target)
+    buckets = tables.buckets_for(spark, f"{folder}/food_sales.parquet") if by_file else None
+    tables.ensure_table(spark, target, buckets=buckets)
+    tables.append_rows(read(spark, folder, "food_sales").withColumn("file_id", F.lit(None)), target)
     return target
 
 
@@ -266,8 +271,10 @@ def ensure_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     return tables.ensure_table(spark, target)
 
 
-def run_sheet_load(spark: SparkSession, folder: str, **options) -> tuple[str, loading.LoadResult]:
-    target = new_target(spark, folder)
+def run_sheet_load(
+    spark: SparkSession, folder: str, by_file: bool = False, **options
+) -> tuple[str, loading.LoadResult]:
+    target = new_target(spark, folder, by_file)
     result = loading.load(
         read(spark, folder, "sheet_rows"),
         read(spark, folder, "file_manifest"),
@@ -283,6 +290,41 @@ def load_sheet_rows_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(tables.quote(target))
 
 
+def apply_corrections_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after sheet rows replaced the stored sales that they correct, with the file of each row."""
+    target = new_target(spark, folder, by_file=True)
+    revising.apply_corrections(read(spark, folder, "sheet_rows"), read(spark, folder, "file_manifest"), target)
+    return spark.table(tables.quote(target))
+
+
+def withdraw_source_from_fact(spark: SparkSession, folder: str, source: str = "partner_sftp") -> DataFrame:
+    """The loaded fact table after all files of one delivery channel were taken back, with the file of each row."""
+    target, _ = run_sheet_load(spark, folder, by_file=True)
+    files = read(spark, folder, "file_manifest").where(F.col("source") == source)
+    revising.withdraw_files(files, target)
+    return spark.table(tables.quote(target))
+
+
+def unify_name_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded fact table with one spelling per region, city, category and product."""
+    target, _ = run_sheet_load(spark, folder)
+    revising.unify_spellings(spark, target)
+    return spark.table(tables.quote(target))
+
+
+def write_with_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's complete rows written to a table of its own that keeps the key and the checks, or refused."""
+    typed = fresh_folder(spark, "typed_rows")
+    typed_rows(read(spark, folder, "sheet_rows")).write.parquet(typed)
+    rows = spark.read.parquet(typed)
+    written = checked_writing.write_each(rows.where("NOT incomplete"), fresh_folder(spark, "checked_tables"), "file_id")
+    return rows.select("file_id").distinct().join(written, "file_id", "left").select(
+        "file_id",
+        F.coalesce("violated", F.array().cast("array<string>")).alias("violated"),
+        F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
+    )
+
+
 def load_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
     target, result = run_sheet_load(spark, folder)
     return spark.table(tables.quote(f"{target}_load_audit")).where(
@@ -388,18 +430,18 @@ def require_sheet_columns(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.header_checks(read(spark, folder, "workbook_files"), read(spark, folder, "file_manifest"))
 
 
-def scan_once(spark: SparkSession, files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The scan of all workbooks, written to the shared work folder and read back."""
-    out = fresh_folder(spark, "workbook_scan")
-    workbooks.scan_workbooks(files, manifest).write.parquet(out)
-    return spark.read.schema(workbooks.SCAN_SCHEMA).parquet(out)
+def scan_once(scan: DataFrame) -> DataFrame:
+    """The scan of all files, written to the shared work folder and read back."""
+    out = fresh_folder(scan.sparkSession, "scan")
+    scan.write.parquet(out)
+    return scan.sparkSession.read.schema(workbooks.SCAN_SCHEMA).parquet(out)
 
 
-def run_workbook_load(
-    spark: SparkSession, folder: str, files: DataFrame, manifest: DataFrame
+def run_file_load(
+    spark: SparkSession, folder: str, scan: DataFrame, manifest: DataFrame
 ) -> tuple[str, loading.LoadResult]:
-    """Load the workbooks ``files`` into a fresh copy of the folder's fact table."""
-    scan = scan_once(spark, files, manifest)
+    """Load scanned files into a fresh copy of the folder's fact table."""
+    scan = scan_once(scan)
     target = new_target(spark, folder)
     result = loading.load(
         workbooks.sheet_rows_of(scan), manifest, target, fresh_folder(spark, "loads"), scanned=workbooks.scan_status(scan)
@@ -408,9 +450,9 @@ def run_workbook_load(
 
 
 def run_landed_workbooks(spark: SparkSession, folder: str) -> tuple[str, loading.LoadResult]:
-    return run_workbook_load(
-        spark, folder, read(spark, folder, "workbook_files"), read(spark, folder, "file_manifest")
-    )
+    manifest = read(spark, folder, "file_manifest")
+    scan = workbooks.scan_workbooks(read(spark, folder, "workbook_files"), manifest)
+    return run_file_load(spark, folder, scan, manifest)
 
 
 def load_workbooks_to_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,13 +470,25 @@ def load_workbook_folder(
     spark: SparkSession, folder: str, path: str, sheet: str = "FoodSales", header_row: int = 1
 ) -> tuple[str, loading.LoadResult]:
     """Load every ``.xlsx`` file below ``path``, in the order of their paths, one batch each."""
-    return run_workbook_load(spark, folder, *workbooks.workbooks_in(spark, path, sheet, header_row))
+    files, manifest = workbooks.workbooks_in(spark, path, sheet, header_row)
+    return run_file_load(spark, folder, workbooks.scan_workbooks(files, manifest), manifest)
+
+
+def run_sheet_file_load(spark: SparkSession, folder: str) -> tuple[str, loading.LoadResult]:
+    files = read(spark, folder, "sheet_files")
+    return run_file_load(spark, folder, sheet_files.scan_sheet_files(files), files.select("file_id", "received_at"))
+
+
+def load_csv_or_parquet_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after a load of the sheets that were delivered as CSV or Parquet files."""
+    target, _ = run_sheet_file_load(spark, folder)
+    return spark.table(tables.quote(target))
 
 
 def load_all_sources_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded sheet rows and workbooks loaded as one arrival-ordered sequence of batches."""
     manifest = read(spark, folder, "file_manifest")
-    scan = scan_once(spark, read(spark, folder, "workbook_files"), manifest)
+    scan = scan_once(workbooks.scan_workbooks(read(spark, folder, "workbook_files"), manifest))
     rows = read(spark, folder, "sheet_rows").select(*workbooks.SCAN_COLUMNS)
     target = new_target(spark, folder)
     loading.load(

@@ -14,7 +14,7 @@ from ledgerline.functions.text import MISSING_TOKENS, UNICODE_SPACES
 
 SPACES = "'" + UNICODE_SPACES + "'"
 TOKENS = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
-NUMBER = r"'\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'"
+NUMBER = r"' *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *'"
 
 
 def _missing(c: str) -> str:
@@ -342,6 +342,61 @@ LOAD_SHEET_ROWS_TO_FACT = f"""WITH {LOAD_INSERTS}
 SELECT * FROM food_sales
 UNION ALL SELECT id, date, region, city, category, product, qty, unitprice, totalprice FROM inserts"""
 
+# The last accepted batch holding an id decides its row, which replaces a stored one.
+APPLY_CORRECTIONS = f"""WITH {LOAD_INSERTS},
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY received_at IS NULL DESC, received_at DESC, file_id DESC) AS place FROM accepted)
+  WHERE place = 1)
+SELECT id, date, region, city, category, product, qty, unitprice, totalprice, file_id FROM last
+UNION ALL SELECT *, NULL FROM food_sales WHERE id NOT IN (SELECT id FROM last)"""
+
+# A load without the files of one channel, with the file of each row.
+WITHDRAW_SOURCE = f"""WITH {LOAD_INSERTS},
+withdrawn AS (SELECT file_id FROM file_manifest WHERE source = 'partner_sftp'),
+standing AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at IS NULL, received_at, file_id) AS place
+  FROM accepted WHERE file_id NOT IN (SELECT file_id FROM withdrawn))
+SELECT *, NULL AS file_id FROM food_sales
+UNION ALL SELECT id, date, region, city, category, product, qty, unitprice, totalprice, file_id
+FROM standing WHERE place = 1 AND id NOT IN (SELECT id FROM food_sales)"""
+
+WRITE_WITH_CONSTRAINTS = f"""WITH {PREPARED_SHEET_ROWS},
+writes AS (
+  SELECT *, qty_fractional OR coalesce(qnum > 2147483647 OR qnum < -2147483648, false)
+    OR (unum IS NOT NULL AND (uexact IS NULL OR abs(uexact) >= 1e16))
+    OR (tnum IS NOT NULL AND (texact IS NULL OR abs(texact) >= 1e16)) AS misfit
+  FROM checked WHERE NOT incomplete),
+keys AS (SELECT file_id, max(n) AS most FROM (SELECT file_id, id, count(*) AS n FROM writes GROUP BY ALL) GROUP BY file_id),
+found AS (
+  SELECT file_id, count(*) AS n, bool_or(misfit) AS misfit, coalesce(bool_or(qty < 0), false) AS q,
+         coalesce(bool_or(unitprice < 0), false) AS u, coalesce(bool_or(totalprice < 0), false) AS t
+  FROM writes GROUP BY file_id),
+named AS (
+  SELECT file_id, n, CASE WHEN misfit THEN ['column_type'] ELSE list_filter([
+    CASE WHEN most > 1 THEN 'primary_key' END, CASE WHEN q THEN 'chk_qty_nonneg' END,
+    CASE WHEN u THEN 'chk_unitprice_nonneg' END, CASE WHEN t THEN 'chk_totalprice_nonneg' END],
+    lambda name: name IS NOT NULL) END AS violated
+  FROM found JOIN keys USING (file_id))
+SELECT f.file_id, coalesce(violated, []) AS violated,
+       CASE WHEN len(violated) = 0 THEN n ELSE 0 END AS rows_written
+FROM (SELECT DISTINCT file_id FROM sheet_rows) f LEFT JOIN named USING (file_id)"""
+
+# Per column and name, the spelling on most rows; the first in code point order where several are.
+_RESPELLED = {
+    c: f"""(SELECT value, first_value(value) OVER (PARTITION BY name ORDER BY n DESC, value) AS spelling
+     FROM (SELECT {c} AS value, lower(trim(nfc_normalize({c}), {SPACES})) AS name, count(*) AS n
+           FROM loaded WHERE {c} IS NOT NULL GROUP BY ALL))"""
+    for c in ("region", "city", "category", "product")
+}
+UNIFY_NAME_SPELLINGS = f"""WITH loaded AS ({LOAD_SHEET_ROWS_TO_FACT})
+SELECT id, date, r.spelling AS region, t.spelling AS city, c.spelling AS category, p.spelling AS product,
+       qty, unitprice, totalprice
+FROM loaded l LEFT JOIN {_RESPELLED["region"]} r ON l.region = r.value
+LEFT JOIN {_RESPELLED["city"]} t ON l.city = t.value
+LEFT JOIN {_RESPELLED["category"]} c ON l.category = c.value
+LEFT JOIN {_RESPELLED["product"]} p ON l.product = p.value"""
+
 LOAD_AUDIT_BY_FILE = f"""WITH {LOAD_INSERTS},
 ins AS (SELECT file_id, count(*) AS n FROM inserts GROUP BY file_id)
 SELECT d.file_id, d.rows_read,

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ledgerline.contract import SALES, ReadError, TableContract
 from ledgerline.functions.parse import (
     INT_MAX,
+    INT_MIN,
     double_of,
     fractional_of,
     money_of,
@@ -82,7 +83,8 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     Output columns: the row key, the stored columns (``qty`` as bigint, money as
     decimal(18,2)), ``qty_fractional``, the completeness flags ``no_<col>`` /
     ``blank_<col>``, ``incomplete``, the sign flags ``<col>_negative``,
-    ``negative`` (only for complete rows), ``kept`` and ``out_of_range``.
+    ``negative`` (only for complete rows), ``kept``, ``out_of_range`` and ``misfit``
+    (a number that its column cannot hold, also in rows that are not kept).
 
     Three projections: the first tests each cell's shape once (texts, dates,
     the number text of each numeric cell); the second reads the numbers from
@@ -151,11 +153,13 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
     }
     kept = ~incomplete & ~any_of(sign_flags.values())
     big_int = any_of(F.coalesce(F.col(f"_num_{n}") > INT_MAX, F.lit(False)) for n in int_cols)
+    small_int = any_of(F.coalesce(F.col(f"_num_{n}") < INT_MIN, F.lit(False)) for n in int_cols)
+    fractional = any_of(F.col(f"_frac_{n}") for n in int_cols)
     out_of_range = big_int | any_of(F.col(f"_oor_{n}") for n in money_cols)
     return parsed.select(
         *[F.col(k) for k in ROW_KEY],
         *[F.col(n) for n in cells if not n.startswith("_")],
-        any_of(F.col(f"_frac_{n}") for n in int_cols).alias("qty_fractional"),
+        fractional.alias("qty_fractional"),
         *[c.alias(n) for n, c in flags.items()],
         incomplete.alias("incomplete"),
         *[c.alias(n) for n, c in sign_flags.items()],
@@ -163,6 +167,7 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
         kept.alias("kept"),
         (kept & out_of_range).alias("out_of_range"),
         (kept & big_int).alias("qty_out_of_range"),
+        (fractional | small_int | out_of_range).alias("misfit"),
     )
 
 

@@ -34,8 +34,10 @@ from pyspark.sql import types as T
 from ledgerline.contract import SALES, TableContract
 from ledgerline.operators.cleaning import ROW_KEY, dedupe_rows, stored_columns, typed_rows
 from ledgerline.operators.quality import batch_decisions
+from ledgerline.sources import deliveries
 from ledgerline.sources.tables import (
     append_rows,
+    bucket_layout,
     check_stage_name,
     create_stage,
     drop_stage,
@@ -88,29 +90,45 @@ def order_struct(extra: list[Column]) -> Column:
     )
 
 
-def first_write_wins(
-    staged: DataFrame,
-    existing_keys: DataFrame,
-    contract: TableContract = SALES,
+def one_batch_per_id(
+    staged: DataFrame, contract: TableContract = SALES, last: bool = False, buckets: int | None = None
 ) -> DataFrame:
-    """Rows to insert: per id the row of the earliest batch, unless the id already exists.
+    """Per id the row of its earliest batch, or of its last one.
 
     ``staged`` holds file_id, sheet_row, received_at and the stored columns.
     The ``min`` over the ordering struct aggregates partially before the
     shuffle on the key, so an id repeated across many files costs one row per
-    partition.  Aggregating first leaves the result hash-partitioned on the
-    key, so the anti join shuffles only the target's key column.
+    partition.  With ``buckets``, the number of buckets of a table that the result
+    is to be joined with, the rows move to those of the table.
     """
     key = contract.key
     values = [c for c in contract.columns if c != key]
     packed = order_struct([F.col("sheet_row").alias("sheet_row"), *[F.col(c) for c in values]])
-    winners = staged.groupBy(key).agg(F.min(packed).alias("_w")).select(
-        key,
+    pick = F.max if last else F.min
+    picked = staged.groupBy(key).agg(pick(packed).alias("_w"))
+    if buckets:
+        picked = picked.repartition(buckets, key)
+    return picked.select(
         F.col("_w._file_id").alias("file_id"),
         "_w.sheet_row",
-        *[F.col(f"_w.{c}").alias(c) for c in values],
+        *[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in contract.columns],
     )
-    return winners.join(existing_keys.select(key), key, "left_anti").select(
+
+
+def first_write_wins(
+    staged: DataFrame,
+    existing_keys: DataFrame,
+    contract: TableContract = SALES,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Rows to insert: per id the row of the earliest batch, unless the id already exists.
+
+    Aggregating first leaves the result hash-partitioned on the key, so the
+    anti join shuffles only the target's key column, or nothing of a target
+    stored in ``buckets`` of the key.
+    """
+    key = contract.key
+    return one_batch_per_id(staged, contract, buckets=buckets).join(existing_keys.select(key), key, "left_anti").select(
         "file_id", "sheet_row", *contract.columns
     )
 
@@ -294,6 +312,9 @@ def load(
     staged, for inspection after the stage is gone.  ``scanned`` (file_id, error)
     lists the files that ``raw`` was decoded from; those that failed appear in the
     audit, and with the reason in the table ``<target>_scan_failures``.
+
+    A target with a ``file_id`` column gets the file of each row, and every accepted
+    row is recorded in ``<target>_deliveries``, so that files can be withdrawn later.
     """
     spark = raw.sparkSession
     hooks = hooks or LoadHooks()
@@ -324,11 +345,14 @@ def load(
         staged = spark.table(quote(stage))
         if stage_copy:
             staged.write.parquet(stage_copy)
+        if "file_id" in spark.table(quote(target)).columns:
+            deliveries.record(staged, target, load_id, f"{ledger.folder}/delivered-{uuid.uuid4().hex[:8]}", contract)
         groups = [
             r.commit_group
             for r in staged.select("commit_group").distinct().orderBy("commit_group").collect()
         ]
         done = ledger.entries()
+        layout = bucket_layout(spark, target)
         for group in groups:
             phases = done.get(group, {})
             if "committed" in phases:
@@ -338,7 +362,7 @@ def load(
             if attempt is None:
                 attempt = uuid.uuid4().hex[:12]
                 batch = staged.where(F.col("commit_group") == group)
-                first_write_wins(batch, existing, contract).write.parquet(
+                first_write_wins(batch, existing, contract, layout and layout[0]).write.parquet(
                     ledger.inserts_path(attempt)
                 )
                 ledger.record(group, attempt, "prepared")
@@ -349,7 +373,7 @@ def load(
                 pending = spark.read.parquet(ledger.inserts_path(attempt)).join(
                     existing, contract.key, "left_anti"
                 )
-            append_rows(pending.select(*contract.columns), target)
+            append_rows(pending, target)
             if hooks.after_append:
                 hooks.after_append(group)
             ledger.record(group, attempt, "committed")

@@ -42,14 +42,74 @@ def ensure_table(
     name: str,
     contract: TableContract = SALES,
     namespace_location: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Create the namespace and the typed table if absent; never alter an existing one."""
+    """Create the namespace and the typed table if absent; never alter an existing one.
+
+    With ``buckets`` the rows are stored in that many hash buckets of the key, each
+    sorted, along with the ``file_id`` that wrote them.  A merge into such a table
+    moves the new rows to the stored ones and never shuffles the table itself.
+    """
     if "." in name:
         ensure_namespace(spark, name.rsplit(".", 1)[0], namespace_location)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({contract.ddl()}) USING parquet")
+    columns, layout = contract.ddl(), ""
+    if buckets:
+        columns += ", `file_id` bigint"
+        layout = f" CLUSTERED BY (`{contract.key}`) SORTED BY (`{contract.key}`) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}) USING parquet{layout}")
     return spark.table(quote(name))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at ``path``; lists them and reads none."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
+def buckets_for(spark: SparkSession, path: str) -> int:
+    """As many buckets as give the rows stored at ``path`` files of about 256 MB, one per core at least."""
+    return max(spark.sparkContext.defaultParallelism, -(-stored_bytes(spark, path) // FILE_BYTES))
+
+
+def describe(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog knows of a table, such as its Location and Num Buckets."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
+    start = next(i for i, row in enumerate(rows) if row[0].startswith("# Detailed"))
+    return {row[0]: row[1] for row in rows[start + 1 :]}
+
+
+def bucket_layout(spark: SparkSession, name: str) -> tuple[int, str] | None:
+    """Number of buckets and key of a table stored in buckets, else None."""
+    known = describe(spark, name)
+    buckets = int(known.get("Num Buckets") or 0)
+    return (buckets, known["Bucket Columns"].strip("[]`")) if buckets > 0 else None
+
+
+def publish_rows(df: DataFrame, name: str) -> None:
+    """Make ``df`` the whole content of the existing table ``name``, in one step.
+
+    The rows, which may derive from the table itself, are written beside it first;
+    then one statement points the table at them.  Whatever stops before that leaves
+    the old rows in place.  The old files stay for readers that are still at work,
+    and for going back, until an operator deletes them.
+    """
+    spark = df.sparkSession
+    fields = spark.table(quote(name)).schema.fields
+    written = f"{name}_{unique_name('version')}"
+    location = f"{describe(spark, name)['Location'].rsplit('/', 1)[0]}/{written.rsplit('.', 1)[-1]}"
+    layout = bucket_layout(spark, name)
+    rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields])
+    if layout:
+        rows = rows.repartition(layout[0], layout[1])
+    writer = rows.write.format("parquet").option("path", location)
+    if layout:
+        writer = writer.bucketBy(*layout).sortBy(layout[1])
+    writer.saveAsTable(quote(written))
+    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
+    # the table of the new files had a location of its own, so they stay when it goes
+    spark.sql(f"DROP TABLE {quote(written)}")
+
+
 def full_name(spark: SparkSession, name: str) -> tuple[str, ...]:
     """Catalog, namespace and table that ``name`` means in this session, in lower case."""
     parts = name.replace("`", "").lower().split(".")
@@ -80,7 +140,7 @@ def create_stage(
     check_stage_name(spark, target, stage)
     fields = spark.table(quote(target)).schema.fields
     cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
-    cols += [f"`{n}` {t}" for n, t in extra_columns]
+    cols += [f"`{n}` {t}" for n, t in extra_columns if n not in {f.name for f in fields}]
     spark.sql(f"CREATE TABLE {quote(stage)} ({', '.join(cols)}) USING parquet")
     return stage
 
@@ -98,8 +158,12 @@ def drop_stage(spark: SparkSession, stage: str) -> None:
 
 def append_rows(df: DataFrame, target: str) -> None:
     """Append rows to the target in its column order; one job, so a failure leaves it unchanged."""
-    order = df.sparkSession.table(quote(target)).columns
-    df.select(*[F.col(f"`{c}`") for c in order]).write.insertInto(quote(target))
+    spark = df.sparkSession
+    layout = bucket_layout(spark, target)
+    if layout:
+        # one task per bucket, so that each gains one file
+        df = df.repartition(layout[0], layout[1])
+    df.select(*[F.col(f"`{c}`") for c in spark.table(quote(target)).columns]).write.insertInto(quote(target))
 
 
 def exact_session(spark: SparkSession) -> SparkSession:

@@ -81,7 +81,7 @@ def _with_layout(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
 TARGET_PARTITION_BYTES = 32 * 1024 * 1024
 
 
-def _spread_files(files: DataFrame, sizes: DataFrame) -> DataFrame:
+def spread_files(files: DataFrame, sizes: DataFrame) -> DataFrame:
     """Deal whole workbooks out to tasks in turn, so that none waits while another has several.
 
     The number of tasks comes from the stored ``length`` column: enough for
@@ -103,7 +103,7 @@ def scan_workbooks(workbook_files: DataFrame, manifest: DataFrame | None = None)
     to right) and error (null when the scan succeeded).
     """
     files = _with_layout(workbook_files.select("file_id", "content"), manifest)
-    return _spread_files(files, workbook_files).mapInPandas(_decode, SCAN_SCHEMA)
+    return spread_files(files, workbook_files).mapInPandas(_decode, SCAN_SCHEMA)
 
 
 def workbooks_in(

@@ -54,6 +54,10 @@ PAIRS = [
     ("stage_batch_rows", "STAGE_BATCH_ROWS"),
     ("quarantine_rejected_rows", "QUARANTINE_REJECTED_ROWS"),
     ("restart_load_after_stop", "LOAD_SHEET_ROWS_TO_FACT"),
+    ("apply_corrections_to_fact", "APPLY_CORRECTIONS"),
+    ("withdraw_source_from_fact", "WITHDRAW_SOURCE"),
+    ("unify_name_spellings", "UNIFY_NAME_SPELLINGS"),
+    ("write_with_constraints", "WRITE_WITH_CONSTRAINTS"),
 ]
 
 

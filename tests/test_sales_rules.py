@@ -32,6 +32,10 @@ def test_whole_numbers_of_any_size(spark):
         "1200e-2": (12, False),
         "125e-1": (None, True),
         "1.25e2": (125, False),
+        " 125e-1  ": (None, True),
+        "\t125e-1": (None, False),
+        "125e-1\n": (None, False),
+        "\u00a012": (None, False),
         "many": (None, False),
         None: (None, False),
     }
