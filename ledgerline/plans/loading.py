@@ -128,9 +128,14 @@ def first_write_wins(
     stored in ``buckets`` of the key.
     """
     key = contract.key
-    return one_batch_per_id(staged, contract, buckets=buckets).join(existing_keys.select(key), key, "left_anti").select(
-        "file_id", "sheet_row", *contract.columns
-    )
+    first = one_batch_per_id(staged, contract, buckets=buckets)
+    if buckets:
+        # Spark would move an anti join before the rows' move to the buckets, and then shuffle the table
+        stored = existing_keys.select(F.col(key).alias("_stored"))
+        first = first.join(stored, F.col(key) == F.col("_stored"), "left").where("_stored IS NULL")
+    else:
+        first = first.join(existing_keys.select(key), key, "left_anti")
+    return first.select("file_id", "sheet_row", *contract.columns)
 
 
 @dataclass

@@ -79,8 +79,8 @@ def test_merge_leaves_stored_rows_where_they_are(spark, target):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     steps = plan.splitlines()
     scan = next(n for n, step in enumerate(steps) if "Bucketed: true" in step)
-    # from the join down to the table there are only a sort and a filter
-    assert "Sort" in steps[scan - 2] and "Filter" in steps[scan - 1]
+    # from the join down to the table there are only a sort, a projection and a filter
+    assert "Join" in plan and [step.split("- ")[1].split()[0] for step in steps[scan - 3 : scan]] == ["Sort", "Project", "Filter"]
     assert [r["id"] for r in inserts.collect()] == ["B"]
 
 
