@@ -33,6 +33,8 @@ SHINGLE = 5
 #: Two sets link when their intersection is at least 3/4 of their union.
 NUMERATOR, DENOMINATOR = 3, 4
 CHUNK_BYTES = 2 << 20
+#: Chunks of a sketch, for each shingle of the smallest set in a size band.
+PARTS = 2
 SLOTS = 1 << 18
 SLOT_BLOCKS = 64
 BUCKET_ENTRIES = 1 << 17
@@ -52,7 +54,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     hashed = hash_words(vocabulary)[codes]
     counts = np.diff(ends)
     rolled = np.zeros(len(hashed), np.uint64)
-    for k in range(SHINGLE):
+    for k in range(min(SHINGLE, len(hashed))):
         rolled[: len(hashed) - k] = rolled[: len(hashed) - k] * np.uint64(0x9E3779B97F4A7C15) + hashed[k:]
     rolled = mix(rolled)
     sets = []
@@ -124,7 +126,7 @@ def _offers(shingles: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> Ite
     everyone = size > 0
     # a set meets smaller ones of the next lower band among that band's chunks
     for which, level, most in ((everyone, band, own), (everyone & (floor > 1) & (size * NUMERATOR <= (floor - 1) * DENOMINATOR), band - 1, lower)):
-        key, doc, rare, found = _choose(shingles, starts, rarity, which, 2 * 4 ** np.maximum(level, 0), level, most)
+        key, doc, rare, found = _choose(shingles, starts, rarity, which, PARTS * 4 ** np.maximum(level, 0), level, most)
         short |= which & (found <= most)
         yield key, doc, rare
     # with too few filled chunks agreement isn't certain; such sets also offer single shingles
