@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_model, mixing, near_duplicates, personal_data, secrets, sharding, token_files, toxicity, vector_search
+from ledgerline.llm import decontamination, language_model, merkle, mixing, near_duplicates, personal_data, secrets, sharding, token_files, toxicity, vector_search
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -131,3 +131,15 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("held_out", held_out(0, 10)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def checked_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle tree over all documents, by language, and each document checked against its root.
+
+    To show what the check finds, about a seventh of the documents are checked with a
+    character count that is one too high.
+    """
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    fields = {name: F.col(name) for name in names}
+    tampered = fields | {"n_chars": F.col("n_chars") + F.coalesce(held_out(0, 7).cast("int"), F.lit(0))}
+    return merkle.check_rows(read(spark, folder, "documents"), "doc_id", "lang", list(fields.values()), list(tampered.values()))

@@ -53,5 +53,5 @@ def test_blocks_of_very_short_texts(spark):
     """Each text alone in its partition, so that no block holds five words."""
     texts = ["a", "a b", "a b c", "a b c d", "a b c d e", "A  b", "a b c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(len(texts), "doc_id")
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.find_near_duplicates(docs).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in find_near_duplicates(docs).collect()}
     assert found == {0: (1, 0), 1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 4), 5: (1, 1), 6: (1, 2)}
