@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_model, merkle, mixing, near_duplicates, personal_data, secrets, sharding, token_files, toxicity, vector_search
+from ledgerline.llm import decontamination, language_model, merkle, mixing, near_duplicates, personal_data, quality, secrets, sharding, token_files, toxicity, vector_search
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -143,3 +143,8 @@ def checked_manifest(spark: SparkSession, folder: str) -> DataFrame:
     fields = {name: F.col(name) for name in names}
     tampered = fields | {"n_chars": F.col("n_chars") + F.coalesce(held_out(0, 7).cast("int"), F.lit(0))}
     return merkle.check_rows(read(spark, folder, "documents"), "doc_id", "lang", list(fields.values()), list(tampered.values()))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols and repetitions in every document, and whether it is good enough to keep."""
+    return quality.judge_documents(read(spark, folder, "documents")).drop("n_lines")
