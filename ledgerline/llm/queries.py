@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language_model, merkle, mixing, near_duplicates, personal_data, quality, secrets, sharding, token_files, toxicity, vector_search
+from ledgerline.llm import decontamination, language_model, merkle, mixing, near_duplicates, personal_data, quality, secrets, sharding, token_alignment, token_files, toxicity, vector_search
 from ledgerline.llm.storage import read
 from ledgerline.session import fresh_folder
 
@@ -148,3 +148,13 @@ def checked_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of words, symbols and repetitions in every document, and whether it is good enough to keep."""
     return quality.judge_documents(read(spark, folder, "documents")).drop("n_lines")
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer overlap in every document."""
+    models = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(models, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(os.path.join(models, "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_tokens(read(spark, folder, "documents"), byte_level, pieces)
