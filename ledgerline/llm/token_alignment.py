@@ -36,7 +36,7 @@ from ledgerline.llm.words import chunks
 RADIX = 64
 FAN_IN = 64
 FRAME_ENTRIES = 1 << 14
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Blocks whose records one task sums up for a part of the ids.
 BLOCKS_PER_TASK = 256
 #: Characters of which one that no text of a block holds can stand between its words.
@@ -182,55 +182,59 @@ def merge_runs(runs: list[list[bytes]]) -> Iterator[np.ndarray]:
         yield np.stack([pairs, np.bincount(place, ready[1], len(pairs)).astype(np.int64)])
 
 
+def _align_block(table: pa.Table, block: int, a: ByteLevel, b: Pieces) -> pa.RecordBatch:
+    """A row for each document of the block, and one for each part of the ids that it has pairs of."""
+    lengths = [np.asarray(pc.binary_length(coder.bytes)).astype(np.int64) for coder in (a, b)]
+    rows = table.num_rows
+    plain = [text or "" for text in table["text"].to_pylist()]
+    texts = [f" {text}" for text in plain]
+    first, second = a.encode(pa.array(texts, pa.string())), b.encode(plain)
+    usable = np.array([bool(text) for text in plain]) & _says(texts, first, a.bytes) & _says(texts, second, b.bytes)
+    first, second, chosen = _only(first, usable), _only(second, usable), np.flatnonzero(usable)
+    # both cut the same bytes, so places count through all texts; links lie between neighbouring cuts
+    ends_a, ends_b = np.cumsum(lengths[0][first.ids]), np.cumsum(lengths[1][second.ids])
+    closed = ends_a[np.cumsum(first.counts) - 1]
+    cuts, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+    doc = chosen[np.searchsorted(closed, cuts)]
+    groups = np.searchsorted(shared, closed, "right")
+    sides = [_lists(c.ids, np.searchsorted(e, np.append(0, shared), "right")) for c, e in ((first, ends_a), (second, ends_b))]
+    joined = pa.ListArray.from_arrays(pa.array(np.append(0, groups), pa.int32()), pc.binary_join_element_wise(*sides, "|"))
+    hashes = np.full(rows, "", object)
+    hashes[chosen] = [sha256(text.encode()).hexdigest() for text in pc.binary_join(joined, ";").to_pylist()]
+    counts = np.zeros((3, rows), np.int64)
+    counts[:, chosen] = first.counts, second.counts, np.diff(groups, prepend=0)
+    described = [*counts, np.bincount(doc, minlength=rows)]
+
+    pair = first.ids[np.searchsorted(ends_a, cuts)] * len(b.bytes) + second.ids[np.searchsorted(ends_b, cuts)]
+    record, times = np.unique(pair * rows + doc, return_counts=True)
+    pair = record // rows
+    radix = pair // len(b.bytes) % RADIX
+    by = np.argsort(radix, kind="stable")
+    runs = []
+    for part in np.split(by, np.flatnonzero(np.diff(radix[by])) + 1) if len(by) else []:
+        held = np.unique(pair[part], return_counts=True)
+        runs.append((int(radix[part[0]]), _frames(*held), _frames(record[part], times[part])))
+    kinds, pairs, records = zip(*runs) if runs else ((), (), ())
+    columns = {
+        "block": pa.array([block] * (rows + len(runs)), pa.int64()),
+        "place": pa.array([*range(rows), *[rows] * len(runs)], pa.int64()),
+        "doc_id": pa.concat_arrays([table["doc_id"].combine_chunks(), pa.nulls(len(runs), pa.int64())]),
+    }
+    for name, values in zip(("n_a", "n_b", "n_groups", "n_links"), described):
+        columns[name] = pa.concat_arrays([pa.array(values), pa.nulls(len(runs), pa.int64())])
+    columns["groups_sha256"] = pa.array([*hashes, *[None] * len(runs)], pa.string())
+    columns["radix"] = pa.array([None] * rows + list(kinds), pa.int32())
+    for name, values in (("pairs", pairs), ("records", records)):
+        columns[name] = pa.array([None] * rows + list(values), pa.list_(pa.binary()))
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def _align(byte_level: str, pieces: bytes):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _coders(byte_level, pieces)
-        lengths = [np.asarray(pc.binary_length(coder.bytes)).astype(np.int64) for coder in (a, b)]
-        block = TaskContext.get().partitionId() << 32
-        for table in chunks(batches, "text", CHUNK_BYTES):
-            rows = table.num_rows
-            plain = [text or "" for text in table["text"].to_pylist()]
-            texts = [f" {text}" for text in plain]
-            first, second = a.encode(pa.array(texts, pa.string())), b.encode(plain)
-            usable = np.array([bool(text) for text in plain]) & _says(texts, first, a.bytes) & _says(texts, second, b.bytes)
-            first, second, chosen = _only(first, usable), _only(second, usable), np.flatnonzero(usable)
-            # both cut the same bytes, so places count through all texts; links lie between neighbouring cuts
-            ends_a, ends_b = np.cumsum(lengths[0][first.ids]), np.cumsum(lengths[1][second.ids])
-            closed = ends_a[np.cumsum(first.counts) - 1]
-            cuts, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
-            doc = chosen[np.searchsorted(closed, cuts)]
-            groups = np.searchsorted(shared, closed, "right")
-            sides = [_lists(c.ids, np.searchsorted(e, np.append(0, shared), "right")) for c, e in ((first, ends_a), (second, ends_b))]
-            joined = pa.ListArray.from_arrays(pa.array(np.append(0, groups), pa.int32()), pc.binary_join_element_wise(*sides, "|"))
-            hashes = np.full(rows, "", object)
-            hashes[chosen] = [sha256(text.encode()).hexdigest() for text in pc.binary_join(joined, ";").to_pylist()]
-            counts = np.zeros((3, rows), np.int64)
-            counts[:, chosen] = first.counts, second.counts, np.diff(groups, prepend=0)
-            described = [*counts, np.bincount(doc, minlength=rows)]
-
-            pair = first.ids[np.searchsorted(ends_a, cuts)] * len(b.bytes) + second.ids[np.searchsorted(ends_b, cuts)]
-            record, times = np.unique(pair * rows + doc, return_counts=True)
-            pair = record // rows
-            radix = pair // len(b.bytes) % RADIX
-            by = np.argsort(radix, kind="stable")
-            runs = []
-            for part in np.split(by, np.flatnonzero(np.diff(radix[by])) + 1) if len(by) else []:
-                held = np.unique(pair[part], return_counts=True)
-                runs.append((int(radix[part[0]]), _frames(*held), _frames(record[part], times[part])))
-            kinds, pairs, records = zip(*runs) if runs else ((), (), ())
-            columns = {
-                "block": pa.array([block] * (rows + len(runs)), pa.int64()),
-                "place": pa.array([*range(rows), *[rows] * len(runs)], pa.int64()),
-                "doc_id": pa.concat_arrays([table["doc_id"].combine_chunks(), pa.nulls(len(runs), pa.int64())]),
-            }
-            for name, values in zip(("n_a", "n_b", "n_groups", "n_links"), described):
-                columns[name] = pa.concat_arrays([pa.array(values), pa.nulls(len(runs), pa.int64())])
-            columns["groups_sha256"] = pa.array([*hashes, *[None] * len(runs)], pa.string())
-            columns["radix"] = pa.array([None] * rows + list(kinds), pa.int32())
-            for name, values in (("pairs", pairs), ("records", records)):
-                columns[name] = pa.array([None] * rows + list(values), pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_pydict(columns)
-            block += 1
+        coders = _coders(byte_level, pieces)
+        first = TaskContext.get().partitionId() << 32
+        for number, table in enumerate(chunks(batches, "text", CHUNK_BYTES)):
+            yield _align_block(table, first + number, *coders)
 
     return align
 
