@@ -11,8 +11,8 @@ into more chunks than that, and two such documents must agree on whole chunks.
 * Of its chunks a document offers only as many as could differ, plus one, rarest
   first; similar documents still meet in one of them.
 * Documents that meet are compared with the smallest of those that share the
-  chunk.  Where that leaves the sharers in several groups, all pairs across the
-  groups are tried too, unless sizes or narrow sketches rule them out.
+  chunk.  Where that leaves the sharers in several groups, pairs across the groups
+  are tried too, each once, unless sizes or sketches rule them out.
 * What remains is verified on the full sets.
 """
 
@@ -226,6 +226,30 @@ def _with_bound(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(small) if small.limit(rows + 1).count() <= rows else small
 
 
+def _across(open_: DataFrame, traits: DataFrame) -> DataFrame:
+    """(u, v) of different groups that share a chunk and that sizes and sketches allow to link.
+
+    Two sets that belong to no group are compared where they share a chunk.  Members of
+    a group share many chunks with a set that is almost near enough, so there the chunks
+    only tell which groups meet, and then each pair of members is compared once.
+    """
+    alone = open_.where("not grouped").select("key", "vertex").join(traits.drop("wide"), "vertex")
+    meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.vertex") < F.col("b.vertex")) & _possible("a", "b")
+    apart = alone.alias("a").join(alone.alias("b"), meet).select(F.col("a.vertex").alias("u"), F.col("b.vertex").alias("v"))
+
+    sharers = open_.select("key", "component", "grouped").distinct()
+    group, other = sharers.where("grouped").alias("a"), sharers.alias("b")
+    # two groups meet once, not once from either side
+    meet = (F.col("a.component") < F.col("b.component")) | (~F.col("b.grouped") & (F.col("a.component") != F.col("b.component")))
+    groups = group.join(other, (F.col("a.key") == F.col("b.key")) & meet)
+    groups = keep(groups.select(F.col("a.component").alias("group"), F.col("b.component").alias("other")).distinct(), "groups-that-meet")
+    members = keep(open_.select("vertex", "component").distinct().join(traits, "vertex"), "members")
+    sides = groups.join(members.select("component", F.struct(*traits.columns).alias("b")), F.col("other") == F.col("component")).drop("component")
+    near = (F.col("group") == F.col("a.component")) & _possible("a", "b") & _differ_little("a", "b")
+    pairs = sides.join(members.alias("a"), near).select(F.least("a.vertex", "b.vertex").alias("u"), F.greatest("a.vertex", "b.vertex").alias("v"))
+    return apart.unionByName(pairs).distinct()
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's number of shingles and the component of similar documents it is in.
 
@@ -280,13 +304,12 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     links = verified(pairs.where(_possible("a", "b")).select("u", "v"))
     groups = keep(connected_components(links), "components")
 
-    grouped = shared.join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    grouped = shared.join(groups, "vertex", "left").withColumn("grouped", F.col("component").isNotNull())
+    grouped = grouped.withColumn("component", F.coalesce("component", "vertex"))
     split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sharers"))
     split = split.where("low < high and sharers > 2").select("key")
-    open_ = keep(grouped.join(split, "key").join(traits, "vertex"), "open-chunks")
-    across = (F.col("a.key") == F.col("b.key")) & (F.col("a.vertex") < F.col("b.vertex")) & (F.col("a.component") != F.col("b.component"))
-    pairs = open_.alias("a").join(open_.alias("b"), across & _possible("a", "b"))
-    more = verified(pairs.select(F.col("a.vertex").alias("u"), F.col("b.vertex").alias("v")).distinct())
+    open_ = keep(grouped.join(split, "key"), "open-chunks")
+    more = verified(keep(_across(open_, traits.join(wide.select("vertex", "wide"), "vertex")), "pairs-across"))
     if more.take(1):
         groups = keep(connected_components(links.unionByName(more)), "components")
 
