@@ -2,7 +2,8 @@
 
 ``run`` applies STAGES in turn to the table ``documents`` of a folder.  Every
 stage takes what the one before kept, written to shared storage in between, so a
-lost executor repeats part of one stage at most.
+lost executor repeats part of one stage at most.  What a stage writes on the way is
+deleted when its result stands.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, mixing, near_duplicates, queries, toxicity
-from ledgerline.llm.storage import keep, read
+from ledgerline.llm.storage import passing, read
+from ledgerline.session import fresh_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,5 +54,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, folder), name)
+        kept = fresh_folder(spark, name)
+        with passing(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(kept)
+        docs = spark.read.schema(result.schema).parquet(kept)
     return docs
