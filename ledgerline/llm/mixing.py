@@ -15,13 +15,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import keep
 
 WORDS = r"[^\x20\x09-\x0D]+"
-DECIDED = "doc_id long, source string, size long, block long, copies long, part double"
+DECIDED = "doc_id long, digest long, source string, size long, block long, copies long, part double"
+
+
+def row_digest(docs: DataFrame) -> Column:
+    """Tells rows apart that share a doc_id or have none; only rows that are equal throughout have one digest."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def source_targets(
@@ -103,7 +108,7 @@ def land(start: np.ndarray, part: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _decide(last: bool):
     def block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         # the largest documents settle first, so that small ones are left for the landing
-        rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
+        rows = rows.sort_values(["size", "doc_id", "digest"], ascending=[False, True, True], ignore_index=True)
         size = rows["size"].to_numpy(np.float64)
         draws = np.random.default_rng(zlib.crc32(repr(tuple(map(str, key))).encode())).random(2 * len(rows) + 2)
         start = rows["part"].to_numpy(np.float64)
@@ -123,17 +128,19 @@ def mix_sources(
     most: float = 2.0,
     block_rows: int = 2_000,
 ) -> DataFrame:
-    """How often a mix takes each document: doc_id, source, size, source_size, target, copies, taken.
+    """How often a mix takes each document: doc_id, digest, source, size, source_size, target, copies, taken.
 
     ``docs`` has doc_id, source and text.  ``size`` counts the words between ASCII
     white space, 0 for null and empty texts, which are never taken; ``taken`` is
     copies times size.  A source, even one with most of the rows, is balanced in
     blocks of about ``block_rows`` documents; what they leave open is balanced
-    again together.  The same rows give the same mix in any partitioning.  A
-    repeated doc_id counts as further documents; an empty table gives no rows.
+    again together.  The same rows give the same mix in any partitioning.  Rows
+    that repeat a doc_id, or have none, are documents of their own, which ``digest``
+    tells apart; an empty table gives no rows.
     """
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
+        row_digest(docs).alias("digest"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
     )
@@ -144,9 +151,10 @@ def mix_sources(
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     started = sized.join(targets, same).select(
         "doc_id",
+        "digest",
         sized["source"],
         "size",
-        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / block_rows)).alias("block"),
+        F.pmod(F.xxhash64(F.coalesce("doc_id", "digest")), F.ceil(F.col("docs") / block_rows)).alias("block"),
         F.floor(rate + 1e-12).alias("copies"),
         F.greatest(rate - F.floor(rate + 1e-12), F.lit(0.0)).alias("part"),
     )
@@ -164,15 +172,19 @@ def mix_sources(
         started = level.where("part > 0").withColumn("block", F.floor(F.col("block") / together))
         most_blocks = -(-most_blocks // together)
     return done.join(targets, done["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", done["source"], "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        "doc_id", "digest", done["source"], "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix`` takes it, with the same columns.
 
-    Rows that repeat a doc_id count as one document with the copies of all.
+    ``mix`` comes from :func:`mix_sources` on the same rows.  Rows that are equal
+    throughout count as one with the copies of all.
     """
-    copies = mix.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
-    taken = docs.dropDuplicates(["doc_id"]).join(copies, "doc_id")
+    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), "_digest"]
+    copies = mix.withColumnRenamed("digest", "_digest").select(*row, "copies").groupBy("_id", "_digest")
+    copies = copies.agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
+    marked = docs.withColumn("_digest", row_digest(docs)).select(*row, *[F.col(f"`{c}`") for c in docs.columns])
+    taken = marked.dropDuplicates(["_id", "_digest"]).join(copies, ["_id", "_digest"])
     return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -97,8 +97,9 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
 def write_shards(docs: DataFrame, shards: DataFrame, folder: str, key: str = "doc_id") -> None:
     """Write ``docs`` as one Parquet folder per shard below the new folder ``folder``.
 
-    ``shards`` comes from ``assign_shards`` on the same rows.  Keys must be
-    unique and not null.
+    ``shards`` comes from ``assign_shards`` on the same rows.  Rows that repeat a key,
+    or have none, stay as they are.
     """
-    placed = docs.join(shards.select(key, F.concat(F.lit("s"), "shard").alias("shard")), key)
+    places = shards.select(F.col(key).alias("_key"), F.concat(F.lit("s"), "shard").alias("shard")).distinct()
+    placed = docs.drop("shard").join(places, docs[key].eqNullSafe(F.col("_key"))).drop("_key")
     placed.repartition("shard").write.partitionBy("shard").parquet(folder)

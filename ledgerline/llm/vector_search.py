@@ -162,7 +162,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, factor: float = 1.
     and score, in double precision; ties go to the smaller vec_id, and a query never
     finds rows of its own vec_id.  Vectors of different lengths have no inner product,
     so each length is searched by itself.  Vectors that are null, zero, or hold null or
-    non-finite components take no part.  Fewer than ``k`` other rows are all returned;
+    non-finite components take no part, nor do rows without vec_id.  Fewer than ``k`` other rows are all returned;
     an empty table gives no rows.
 
     Every block of queries meets every shard in a task of its own, so memory does
@@ -171,7 +171,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, factor: float = 1.
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), queries.alias("asks")
-    ).where(usable & F.exists("vector", lambda x: x != 0))
+    ).where(F.col("vec_id").isNotNull() & usable & F.exists("vector", lambda x: x != 0))
     count, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = count // SHARD_ROWS + 1, asked // QUERY_ROWS + 1
     # each length has its own numbers, from length * parts on

@@ -17,6 +17,12 @@ ODD = [
     (7, "the same text in several rows of the table", "book", "x"),
     (8, "the same text in several rows of the table", "web", "x"),
 ]
+# rows that no doc_id tells apart
+KEYLESS = [
+    (None, "a text without an id", "web", "x"),
+    (None, "another text without an id, of other words", "web", "x"),
+    (7, "another text under an id that exists", "web", "x"),
+]
 # names that the operators use for columns of their own
 CLASHING = "doc_id long, text string, source string, kind string, row string, size string, score string, vertex string, bucket string"
 
@@ -26,6 +32,11 @@ def odd_docs(spark):
     return spark.createDataFrame([(*row, "a", "b", "c", "d", "e") for row in ODD], CLASHING)
 
 
+@pytest.fixture(scope="session")
+def keyless_docs(spark, odd_docs):
+    return odd_docs.unionByName(spark.createDataFrame([(*row, "a", "b", "c", "d", "e") for row in KEYLESS], CLASHING))
+
+
 @pytest.fixture(scope="session")
 def no_docs(odd_docs):
     return odd_docs.where("false")

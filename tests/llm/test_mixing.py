@@ -42,3 +42,17 @@ def test_odd_rows(odd_docs, no_docs):
     assert mixed.columns == odd_docs.columns
     assert mixed.count() == mix.agg(F.sum("copies")).first()[0]
     assert mix_sources(no_docs).count() == 0
+
+
+def test_rows_that_no_id_tells_apart(keyless_docs):
+    mix = mix_sources(keyless_docs)
+    assert mix.count() == keyless_docs.count()
+    assert apply_mix(keyless_docs, mix).count() == mix.agg(F.sum("copies")).first()[0]
+
+
+def test_no_text_is_lost_without_an_id_of_its_own(spark):
+    rows = [(None, "a", "one text"), (None, "a", "two texts"), (5, "a", "three texts"), (5, "a", "four texts"), (6, "a", "five"), (6, "a", "five")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    # each text is taken once at least, as the mix has one and a half times all words
+    mixed = apply_mix(docs, mix_sources(docs))
+    assert {r["text"] for r in mixed.collect()} == {text for *_, text in rows}

@@ -35,3 +35,11 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     write_shards(docs, assign_shards(docs, 200), folder)
     assert spark.read.parquet(folder).select("doc_id", "text").exceptAll(docs).count() == 0
     assert spark.read.parquet(folder).count() == 100
+
+
+def test_written_shards_keep_repeated_and_missing_keys(keyless_docs, tmp_path):
+    folder = str(tmp_path / "odd")
+    write_shards(keyless_docs, assign_shards(keyless_docs, 100), folder)
+    columns = ["doc_id", "text", "source"]
+    read = keyless_docs.sparkSession.read.parquet(folder).select(*columns)
+    assert read.exceptAll(keyless_docs.select(*columns)).count() == 0 and read.count() == keyless_docs.count()

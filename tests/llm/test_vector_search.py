@@ -11,6 +11,7 @@ def table(spark):
     vectors[40:60] = vectors[7]
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
     odd = [(300, None), (301, [0.0] * 8), (302, [float("nan")] * 8), (303, [None] * 8), (304, [float("inf")] * 8)]
+    odd.append((None, vectors[0].tolist()))
     return vectors, spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
 
 
@@ -31,7 +32,7 @@ def test_relaxed_pruning_still_finds_most(spark):
     _, rows = table(spark)
     pairs = lambda factor: {(r.query_id, r.vec_id) for r in nearest(rows, F.col("vec_id") % 5 == 0, k=10, factor=factor).collect()}
     exact = pairs(1.0)
-    assert len(exact & pairs(0.9)) >= 0.9 * len(exact)
+    assert len(exact & pairs(1.5)) >= 0.9 * len(exact)
 
 
 def test_each_length_is_searched_by_itself(spark):
