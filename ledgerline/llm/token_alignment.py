@@ -15,10 +15,11 @@ counts then go back to the blocks' records, and sums of them to the documents.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +38,14 @@ RADIX = 64
 FAN_IN = 64
 FRAME_ENTRIES = 1 << 14
 CHUNK_BYTES = 2 << 20
+#: Words that a worker remembers the ids of.
+KNOWN_WORDS = 300_000
 #: Blocks whose records one task sums up for a part of the ids.
 BLOCKS_PER_TASK = 256
 #: Characters of which one that no text of a block holds can stand between its words.
 MARKS = "\x1e\x1d\x1c\x1f\x01\x02\x03\x04"
-#: Where a byte-level tokenizer never joins: before a space that something other than white space follows.
-WORD_START = r" ([^\s\pZ\x0b\x1c-\x1f\x{85}])"
+#: Where neither tokenizer joins: before a single space, if something other than white space follows.
+WORD_START = r"([^ ]) ([^\s\pZ\x0b\x1c-\x1f\x{85}])"
 
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 RUN = "radix int, pairs array<binary>, records array<binary>"
@@ -55,6 +58,11 @@ class Coding(NamedTuple):
     counts: np.ndarray
 
 
+def _flat(ids: Sequence[Sequence[int]]) -> Coding:
+    counts = np.fromiter(map(len, ids), np.int64, len(ids))
+    return Coding(np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum())), counts)
+
+
 def byte_values() -> dict[str, int]:
     """The byte that each character stands for in a byte-level vocabulary: itself where it can be seen."""
     seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -75,18 +83,8 @@ class ByteLevel:
         special = {t["id"] for t in json.loads(made)["added_tokens"]}
         self.bytes = pa.array([t.encode() if n in special else bytes(table[c] for c in t) for n, t in enumerate(tokens)], pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> Coding:
-        """Each distinct word of the texts is encoded once."""
-        free = [m for m in MARKS if not pc.any(pc.match_substring(texts, m)).as_py()]
-        marked = pc.replace_substring_regex(texts, WORD_START, f"{free[0]} \\1") if free else texts
-        words = pc.split_pattern(marked, free[0]) if free else pc.split_pattern(marked, "\x00" * 64)
-        coded = pc.list_flatten(words).dictionary_encode()
-        codes, ends = np.asarray(coded.indices).astype(np.int64), np.asarray(words.offsets).astype(np.int64)
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([np.zeros(0, np.int64), *(np.array(i, np.int64) for i in ids)])
-        total = np.concatenate([[0], np.cumsum(counts[codes])])
-        return Coding(gather(flat, (np.cumsum(counts) - counts)[codes], counts[codes]), np.diff(total[ends - ends[0]]))
+    def encode(self, words: list[str]) -> list[Sequence[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 class Pieces:
@@ -100,15 +98,51 @@ class Pieces:
         plain = [bytes([int(p[3:5], 16)]) if self.model.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)]
         self.bytes = pa.array(plain, pa.large_binary())
 
-    def encode(self, texts: list[str]) -> Coding:
-        ids = self.model.encode(texts, num_threads=1)
-        flat = np.concatenate([np.zeros(0, np.int64), *(np.array(i, np.int64) for i in ids)])
-        return Coding(flat, np.fromiter(map(len, ids), np.int64, len(ids)))
+        # pieces hold spaces at their start only, or texts must be encoded whole
+        self.by_word = not any(" " in p.replace("▁", " ").lstrip(" ") for p in pieces)
+        self.space = self.model.piece_to_id("▁")
+
+    def encode(self, words: list[str]) -> list[Sequence[int]]:
+        """The ids of words that begin with a space, which the model puts there by itself."""
+        ids = self.model.encode([word[1:] for word in words], num_threads=1)
+        return [found or [self.space] for found in ids]
+
+
+class Coders:
+    """Both tokenizers, and the words whose ids a worker remembers from block to block."""
+
+    def __init__(self, byte_level: str, pieces: bytes):
+        self.a, self.b = ByteLevel(byte_level), Pieces(pieces)
+        self.known: dict[str, tuple[Sequence[int], Sequence[int]]] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[Coding, Coding]:
+        """The texts, which begin with a space, in both codings; each distinct word is encoded once."""
+        free = [m for m in MARKS if not pc.any(pc.match_substring(texts, m)).as_py()] if self.b.by_word else []
+        if free:
+            words = pc.split_pattern(pc.replace_substring_regex(texts, WORD_START, f"\\1{free[0]} \\2"), free[0])
+            coded, ends = pc.list_flatten(words).dictionary_encode(), np.asarray(words.offsets).astype(np.int64)
+        else:
+            coded, ends = texts.dictionary_encode(), np.arange(len(texts) + 1)
+        codes, distinct = np.asarray(coded.indices).astype(np.int64), coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.known]
+        found = dict(zip(new, zip(self.a.encode(new), self.b.encode(new))))
+        both = [self.known.get(word) or found[word] for word in distinct]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+        self.known.update((word, ids) for word, ids in found.items() if len(word) < 30)
+        return tuple(_spread(_flat([ids[side] for ids in both]), codes, ends) for side in (0, 1))
+
+
+def _spread(words: Coding, codes: np.ndarray, ends: np.ndarray) -> Coding:
+    """The ids of texts made of the words ``codes[ends[k]:ends[k + 1]]``."""
+    counts = words.counts[codes]
+    total = np.concatenate([[0], np.cumsum(counts)])
+    return Coding(gather(words.ids, (np.cumsum(words.counts) - words.counts)[codes], counts), np.diff(total[ends]))
 
 
 @lru_cache(maxsize=1)
-def _coders(byte_level: str, pieces: bytes) -> tuple[ByteLevel, Pieces]:
-    return ByteLevel(byte_level), Pieces(pieces)
+def _coders(byte_level: str, pieces: bytes) -> Coders:
+    return Coders(byte_level, pieces)
 
 
 def _says(texts: list[str], coding: Coding, vocabulary: pa.Array) -> np.ndarray:
@@ -182,19 +216,22 @@ def merge_runs(runs: list[list[bytes]]) -> Iterator[np.ndarray]:
         yield np.stack([pairs, np.bincount(place, ready[1], len(pairs)).astype(np.int64)])
 
 
-def _align_block(table: pa.Table, block: int, a: ByteLevel, b: Pieces) -> pa.RecordBatch:
+def _align_block(table: pa.Table, block: int, coders: Coders) -> pa.RecordBatch:
     """A row for each document of the block, and one for each part of the ids that it has pairs of."""
+    a, b = coders.a, coders.b
     lengths = [np.asarray(pc.binary_length(coder.bytes)).astype(np.int64) for coder in (a, b)]
     rows = table.num_rows
     plain = [text or "" for text in table["text"].to_pylist()]
     texts = [f" {text}" for text in plain]
-    first, second = a.encode(pa.array(texts, pa.string())), b.encode(plain)
+    first, second = coders.encode(pa.array(texts, pa.string()))
     usable = np.array([bool(text) for text in plain]) & _says(texts, first, a.bytes) & _says(texts, second, b.bytes)
     first, second, chosen = _only(first, usable), _only(second, usable), np.flatnonzero(usable)
     # both cut the same bytes, so places count through all texts; links lie between neighbouring cuts
     ends_a, ends_b = np.cumsum(lengths[0][first.ids]), np.cumsum(lengths[1][second.ids])
     closed = ends_a[np.cumsum(first.counts) - 1]
-    cuts, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+    cuts = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    twice = np.diff(cuts, prepend=-1) == 0
+    cuts, shared = cuts[~twice], cuts[twice]
     doc = chosen[np.searchsorted(closed, cuts)]
     groups = np.searchsorted(shared, closed, "right")
     sides = [_lists(c.ids, np.searchsorted(e, np.append(0, shared), "right")) for c, e in ((first, ends_a), (second, ends_b))]
@@ -234,7 +271,7 @@ def _align(byte_level: str, pieces: bytes):
         coders = _coders(byte_level, pieces)
         first = TaskContext.get().partitionId() << 32
         for number, table in enumerate(chunks(batches, "text", CHUNK_BYTES)):
-            yield _align_block(table, first + number, *coders)
+            yield _align_block(table, first + number, coders)
 
     return align
 

@@ -8,12 +8,13 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerline.llm import token_alignment
-from ledgerline.llm.token_alignment import ByteLevel, align_tokens, byte_values, merge_runs, pack
+from ledgerline.llm.token_alignment import Coders, align_tokens, byte_values, merge_runs, pack
 
 
 @pytest.fixture(scope="module")
@@ -69,16 +70,16 @@ def test_against_all_pairs_of_tokens(spark, models, monkeypatch):
 
 
 def test_words_encoded_once_are_the_text_encoded_whole(models):
-    import pyarrow as pa
-
-    rng, coder = random.Random(6), ByteLevel(models[0])
-    signs = " \n\t\r\x0b\x0c\x1c\x1e\x85   　'st12.,é漢aB"
-    texts = ["".join(rng.choice(signs + "    ab") for _ in range(40)) for _ in range(500)] + ["", "".join(token_alignment.MARKS)]
-    for some in (texts[:500], texts):
-        whole = [coder.tokenizer.encode(t, add_special_tokens=False).ids for t in some]
-        coding = coder.encode(pa.array(some))
-        assert coding.counts.tolist() == [len(i) for i in whole]
-        assert coding.ids.tolist() == [i for ids in whole for i in ids]
+    rng, coders = random.Random(6), Coders(*models)
+    signs = " \n\t\r\x0b\x0c\x1c\x1e\x85\u00a0\u2028\u3000'st12.,é漢aB"
+    texts = ["".join(rng.choice(signs + "    ab") for _ in range(40)) for _ in range(500)] + ["", " ", "a ", "".join(token_alignment.MARKS)]
+    for some in (texts[:503], texts, texts[:9]):
+        first, second = coders.encode(pa.array([f" {t}" for t in some]))
+        whole = [coders.a.tokenizer.encode(f" {t}", add_special_tokens=False).ids for t in some]
+        assert first.counts.tolist() == [len(i) for i in whole] and first.ids.tolist() == [i for ids in whole for i in ids]
+        # an empty text has no ids, but counts as the space before it here
+        whole = [coders.b.model.encode(t) or [coders.b.space] for t in some]
+        assert second.counts.tolist() == [len(i) for i in whole] and second.ids.tolist() == [i for ids in whole for i in ids]
 
 
 def test_merged_runs_keep_every_count():
