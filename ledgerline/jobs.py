@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.contract import SALES
-from ledgerline.operators import profiling, quality, sketches, summary
+from ledgerline.operators import profiling, quality, sketches, subtotals, summary
 from ledgerline.operators.cleaning import clean, dedupe_rows, normalize_text, typed_rows
 from ledgerline.functions.parse import is_fractional, parse_date, parse_money, parse_whole
 from ledgerline.functions.text import is_blank, is_missing
-from ledgerline.plans import checked_writing, loading, revising
+from ledgerline.plans import checked_writing, history, loading, revising
 from ledgerline.session import fresh_folder, unique_name
 from ledgerline.sources import sheet_files, tables, workbooks
 
@@ -203,6 +203,14 @@ def product_catalog_extract(spark: SparkSession, folder: str) -> DataFrame:
     return summary.product_catalog(read(spark, folder, "food_sales"))
 
 
+def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """One stored report of totals and subtotals by place, goods and time, read back."""
+    out = fresh_folder(spark, "subtotals")
+    report = subtotals.sales_subtotals(read(spark, folder, "food_sales"))
+    subtotals.write_subtotals(report, out)
+    return spark.read.schema(report.schema).parquet(out).select(*report.columns)
+
+
 def region_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.region_name_conflicts(read(spark, folder, "food_sales"))
 
@@ -356,6 +364,17 @@ def rows_to_insert(spark: SparkSession, folder: str) -> DataFrame:
     return plan.inserts(read(spark, folder, "food_sales"))
 
 
+def sale_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each sale that earlier loads and the landed sheets hold, stored as a table."""
+    rows, manifest = read(spark, folder, "sheet_rows"), read(spark, folder, "file_manifest")
+    plan = loading.plan_load(rows, manifest, materialize=fresh_folder(spark, "typed_rows"))
+    namespace = unique_name("sales")
+    tables.ensure_namespace(spark, namespace, fresh_folder(spark, "warehouse"))
+    name = tables.quote(f"{namespace}.sale_history")
+    history.sale_versions(plan.accepted, read(spark, folder, "food_sales")).write.saveAsTable(name)
+    return spark.table(name)
+
+
 def stage_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
     """What each accepted batch put into the staging table, captured before the stage is dropped."""
     captured = fresh_folder(spark, "staged")

@@ -251,6 +251,19 @@ SELECT region, CAST(date_trunc('month', date) AS DATE) AS month, sum(totalprice)
        count(*) AS rows, sum(qty) AS qty
 FROM food_sales GROUP BY ALL"""
 
+# Each of the 27 combinations of levels as a plain aggregation of its own.
+SALES_SUBTOTALS = "\nUNION ALL\n".join(
+    f"""SELECT '{place}' AS place_level, {region} AS region, {city} AS city, '{goods}' AS goods_level, {category} AS category,
+       {product} AS product, '{time}' AS time_level, {period} AS period,
+       CAST(sum(totalprice) AS DECIMAL(28,2)) AS total, CAST(sum(qty) AS BIGINT) AS qty, count(*) AS rows
+FROM food_sales GROUP BY ALL"""
+    for place, region, city in (("all", "NULL", "NULL"), ("region", "region", "NULL"), ("city", "region", "city"))
+    for goods, category, product in (
+        ("all", "NULL", "NULL"), ("category", "category", "NULL"), ("product", "category", "product"))
+    for time, period in (
+        ("all", "NULL::DATE"), ("year", "date_trunc('year', date)::DATE"), ("month", "date_trunc('month', date)::DATE"))
+)
+
 PRODUCT_RANKING_BY_REGION = """
 WITH t AS (SELECT region, product, sum(totalprice) AS total FROM food_sales
            WHERE region IS NOT NULL AND totalprice IS NOT NULL GROUP BY region, product),
@@ -361,6 +374,21 @@ SELECT *, NULL AS file_id FROM food_sales
 UNION ALL SELECT id, date, region, city, category, product, qty, unitprice, totalprice, file_id
 FROM standing WHERE place = 1 AND id NOT IN (SELECT id FROM food_sales)"""
 
+# Stored rows first, then each accepted batch's; a version equal to the one before it does not count.
+_VALUES = "date, region, city, category, product, qty, unitprice, totalprice"
+SALE_HISTORY = f"""WITH {LOAD_INSERTS},
+versions AS (
+  SELECT id, {_VALUES}, NULL::BIGINT AS file_id, NULL::TIMESTAMPTZ AS received_at, 0 AS step FROM food_sales
+  UNION ALL SELECT id, {_VALUES}, file_id, received_at, CASE WHEN received_at IS NULL THEN 2 ELSE 1 END FROM accepted),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY step, received_at, file_id) AS place FROM versions),
+changes AS (
+  SELECT n.* FROM ordered n LEFT JOIN ordered o ON o.id = n.id AND o.place = n.place - 1
+  WHERE o.id IS NULL OR {" OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _VALUES.split(", "))})
+SELECT id, row_number() OVER w AS version, {_VALUES}, file_id, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to, lead(id) OVER w IS NULL AS current
+FROM changes WINDOW w AS (PARTITION BY id ORDER BY place)"""
+
 WRITE_WITH_CONSTRAINTS = f"""WITH {PREPARED_SHEET_ROWS},
 writes AS (
   SELECT *, qty_fractional OR coalesce(qnum > 2147483647 OR qnum < -2147483648, false)

@@ -58,6 +58,8 @@ PAIRS = [
     ("withdraw_source_from_fact", "WITHDRAW_SOURCE"),
     ("unify_name_spellings", "UNIFY_NAME_SPELLINGS"),
     ("write_with_constraints", "WRITE_WITH_CONSTRAINTS"),
+    ("sale_history", "SALE_HISTORY"),
+    ("sales_subtotals", "SALES_SUBTOTALS"),
 ]
 
 
