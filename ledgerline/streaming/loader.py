@@ -45,12 +45,15 @@ class RunningSummary:
 
     def before(self, batch_id: int | None = None) -> DataFrame:
         """The summary before ``batch_id``, or the latest."""
-        numbered = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        stored = self.spark.read.schema(numbered).parquet(self.folder)
-        if batch_id is not None:
-            stored = stored.where(F.col("batch_id") < batch_id)
-        last = stored.agg(F.max("batch_id")).first()[0]
-        return stored.where(F.col("batch_id").eqNullSafe(last)).drop("batch_id")
+        last = max(n for n in self.finished() if batch_id is None or n < batch_id)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={last}")
+
+    def finished(self) -> list[int]:
+        """The micro-batches whose summary was written to its end, known from file names alone."""
+        context = self.spark.sparkContext
+        pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/batch_id=*/_SUCCESS")
+        marks = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
+        return [int(mark.getPath().getParent().getName().split("=")[1]) for mark in marks]
 
     def add(self, batch_id: int, delta: DataFrame) -> None:
         sums = [
