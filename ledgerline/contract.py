@@ -29,7 +29,8 @@ class TableContract:
     ``headers`` maps each required sheet header to its stored column name, in
     stored column order.  ``not_null`` and ``not_blank`` are the stored columns the
     completeness test needs; ``non_negative`` maps check names to the columns they
-    guard.  ``key`` is the primary key column.
+    guard.  ``key`` is the primary key column.  ``date_formats`` are notations that
+    dates may have besides those read anyway, such as ``dd.MM.yyyy``.
     """
 
     headers: tuple[tuple[str, str], ...]
@@ -39,6 +40,7 @@ class TableContract:
     not_blank: tuple[str, ...]
     non_negative: tuple[tuple[str, str], ...]
     nullable: dict[str, bool] = field(default_factory=dict)
+    date_formats: tuple[str, ...] = ()
 
     @property
     def sheet_headers(self) -> list[str]:

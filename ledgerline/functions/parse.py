@@ -7,6 +7,8 @@ converts, because Spark's casts accept more than a sheet reader does (``1d``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,21 +52,24 @@ def date_notation(col: Column) -> Column:
     )
 
 
-def parse_date(col: Column) -> Column:
+def parse_date(col: Column, formats: Sequence[str] = ()) -> Column:
     """Calendar date of a Date cell, or null when it is missing or unreadable.
 
     Accepts ``yyyy-MM-dd`` optionally followed by `` HH:mm:ss`` or ``THH:mm:ss``
     (the time is dropped, no zone shift) and ``M/d/yyyy``.  Agrees with
     ``date_notation``: a date comes out exactly when the notation is
     ``iso_date``, ``iso_datetime`` or ``us_date``; each shape test runs once.
+    Cells that none of these reads are tried with the Spark date patterns ``formats``,
+    in order, so ``3/4/2025`` stays the fourth of March whatever they are.
     """
     iso_day = _iso_date(F.substring(col, 1, 10))
-    return (
+    known = (
         F.when(col.rlike(ISO_DATE), iso_day)
         .when(col.rlike(ISO_DATETIME), F.when(_iso_datetime_ok(col), iso_day))
         .when(col.rlike(US_DATE), F.try_to_date(col, "M/d/yyyy"))
         .otherwise(F.lit(None).cast(T.DateType()))
     )
+    return F.coalesce(known, *[F.try_to_date(col, f) for f in formats]) if formats else known
 
 
 def is_number_text(col: Column) -> Column:

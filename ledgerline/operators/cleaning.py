@@ -102,7 +102,7 @@ def prepare(raw: DataFrame, contract: TableContract = SALES) -> DataFrame:
         if isinstance(dtype, T.StringType):
             base[name] = texts[name]
         elif isinstance(dtype, T.DateType):
-            base[name] = parse_date(_raw(header))
+            base[name] = parse_date(_raw(header), contract.date_formats)
         elif isinstance(dtype, (T.IntegerType, T.DecimalType)):
             base[f"_t_{name}"] = number_text(_raw(header))
         else:

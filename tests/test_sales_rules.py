@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import duckdb
@@ -51,6 +52,19 @@ def test_dates_end_where_the_text_ends(spark):
     assert dict(map(tuple, rows.select("t", parse_date(F.col("t"))).collect())) == cases
 
 
+def test_further_date_notations(spark):
+    day = dt.date(2025, 3, 4)
+    cases = {"04.03.2025": day, "2025-03-04": day, "3/4/2025": day, "25/3/2025": dt.date(2025, 3, 25), "31.02.2025": None, "soon": None, None: None}
+    texts = spark.createDataFrame([(t,) for t in cases], "t string")
+    formats = ("dd.MM.yyyy", "d/M/yyyy")
+    assert dict(map(tuple, texts.select("t", parse_date(F.col("t"), formats)).collect())) == cases
+    # a made-up sheet row whose date only the wider contract reads
+    row = (1, 1, "a", "04.03.2025", "Norland", "Caskfield", "Granola", "Oat", "1", "2.00", "2.00")
+    raw = spark.createDataFrame([row], ["file_id", "sheet_row", *SALES.sheet_headers])
+    assert clean(raw).count() == 0
+    assert clean(raw, replace(SALES, date_formats=formats)).first().date == day
+
+
 def sheet(file_id: int, number: int, qty: str, price: str = "1.50") -> tuple:
     return (file_id, number, f"S{file_id}-{number}", "2025-03-04", "Norland", "Caskfield", "Granola", "Oat Bar", qty, price, price)
 
