@@ -1,205 +1,176 @@
 """Scoring documents with a trigram model learned from the corpus.
 
-Words of at least one in 100,000 tokens are words of the model; all others count
-as one, the rare word.  The model's n-grams are counted over all documents it may
-learn from and go to the executors as a compact trie, whose size that share
-bounds.  What a rare word adds by itself depends on its own count, and there are
-as many rare words as the corpus has: so each document sends its rare words to
-the tasks that count them, and gets sums back.
+Every word, pair and triple of words that the corpus holds counts, however rare it
+is and however large the corpus.  So the model is as large as the corpus and lies
+in shards, each a compact trie.  Documents are worked on in chunks.  A chunk sends
+each of its distinct n-grams once, with how often its documents to learn from hold
+it, and gets back how often the whole corpus does.
+
+An n-gram's shard follows from all of its words.  Neither a frequent word nor a
+frequent pair fills a shard: its successors are spread over all of them, and no
+chunk names an n-gram twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.ngram_trie import NgramTrie, build_trie
-from ledgerline.llm.storage import keep
 from ledgerline.llm.words import SPACED, chunks, hash_words, mix, split_words
 
-#: A word of the model makes up at least this share of all tokens, so there are at most 100,000.
-WORD_SHARE = 1e-5
-#: An n-gram of the model makes up at least this share, so there are at most 2 million of each length.
-GRAM_SHARE = 5e-7
-CHUNK_BYTES = 4 << 20
-COUNTED_BYTES = 16 << 20
-BUCKET_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
 #: What each distinct word's count is raised by, and one unseen word's.
 ADDED = 0.1
-END, RARE = 0, 1
-#: A trigram is three numbers of 20 bits.
-WORD, PAIR = (1 << 20) - 1, np.uint64((1 << 40) - 1)
+#: How many occurrences the shorter context counts for after one word, and after two.
+AFTER_ONE, AFTER_TWO = 4.0, 2.0
+#: Stand for the place before a text and the end after it.
+START, END = np.uint64(1), np.uint64(2)
+#: A code's first bits tell its shard, the next ones its context.
+SHARD_BITS, CONTEXT_BITS, LAST_BITS = 22, 10, 31
 NO_ID = -(1 << 63)
-COUNTS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-#: What is summed for each document, and how it is packed.
-SUMS = {"tokens": np.int64, "known": np.int64, "base": np.float64, "score": np.float64}
-_PACKED = ("keys", "docs", "times", "ids", "learn", *SUMS)
-SENT = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in _PACKED)])
+WORDS = pa.schema([("shard", pa.int64()), ("names", pa.binary()), ("tokens", pa.int64())])
+#: What a chunk keeps of its texts until its answers come.
+_TEXTS = {"words": np.uint32, "ends": np.int64, "names": np.uint64, "ids": np.int64}
+SENT = pa.schema([("shard", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("grams", "counts", *_TEXTS))])
 
 
-def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> Iterator[tuple[int, dict[str, bytes]]]:
-    """The columns cut by bucket, as bytes."""
-    by = np.argsort(bucket, kind="stable")
-    first = np.flatnonzero(np.diff(bucket[by], prepend=-1))
-    sorted_ = {name: np.split(c[by], first[1:]) for name, c in columns.items()}
-    for k, b in enumerate(bucket[by][first].tolist()):
-        yield b, {name: parts[k].tobytes() for name, parts in sorted_.items()}
+def _pack(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones, and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
-def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(b, kind) for b in column.to_pylist()])
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _sequence(texts: pa.ChunkedArray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every token with the two before it, as one number; its word, its text, and the hash of each rare one.
+def _code(context: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    code = gram >> np.uint64(64 - SHARD_BITS) << np.uint64(CONTEXT_BITS) | context >> np.uint64(64 - CONTEXT_BITS)
+    return (code << np.uint64(LAST_BITS) | gram & np.uint64((1 << LAST_BITS) - 1)).astype(np.int64)
 
-    Texts are words of the model between two ENDs before and one after them.
-    """
-    codes, ends, vocabulary = split_words(texts, SPACED)
-    hashed = hash_words(vocabulary)
-    at = np.searchsorted(words, hashed)
-    number = np.where((at < len(words)) & (np.append(words, np.uint64(0))[at] == hashed), at + 2, RARE)
-    text = np.repeat(np.arange(len(texts)), np.diff(ends))
-    sequence = np.full(len(codes) + 3 * len(texts), END)
-    sequence[np.arange(len(codes)) + 3 * text + 2] = number[codes]
-    starts = ends[:-1] + 3 * np.arange(len(texts))
-    token = np.ones(len(sequence), bool)
-    token[starts] = token[starts + 1] = False
-    token = np.flatnonzero(token)
-    gram = sequence[token - 2] << 40 | sequence[token - 1] << 20 | sequence[token]
-    text = np.repeat(np.arange(len(texts)), np.diff(ends) + 1)
-    return gram, sequence[token], text, hashed[codes[number[codes] == RARE]]
-
-
-def _partial_counts(buckets: int, words: Broadcast | None):
-    """Counts over each task's documents: of their words or, given the model's words, of trigrams."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in chunks(batches, "text", COUNTED_BYTES):
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-            for part in chunks(iter(table.filter(table["learn"]).to_batches()), "text", CHUNK_BYTES):
-                if words is None:
-                    codes, _, vocabulary = split_words(part["text"], SPACED)
-                    found.append((hash_words(vocabulary), np.bincount(codes, minlength=len(vocabulary))))
-                else:
-                    found.append(np.unique(_sequence(part["text"], words.value)[0].view(np.uint64), return_counts=True))
-            keys, places = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            counts = np.bincount(places, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-            # trigrams with the same last two words meet, so that those pairs are counted there too
-            bucket = mix(keys if words is None else keys & PAIR) % np.uint64(buckets)
-            rows = [{"bucket": b, **c} for b, c in _by_bucket(bucket.astype(np.int64), keys=keys, counts=counts)]
-            yield pa.RecordBatch.from_pylist(rows, COUNTS)
-
-    return count
-
-
-def _add_up(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, places = np.unique(_join(bucket["keys"], np.uint64), return_inverse=True)
-    return keys, np.bincount(places, _join(bucket["counts"], np.int64)).astype(np.int64)
-
-
-def _add_words(bucket: pa.Table) -> pa.Table:
-    """Totals of the bucket in a first row, then its frequent words."""
-    keys, counts = _add_up(bucket)
-    often = counts >= WORD_SHARE * counts.sum()
-    none = [None] * int(often.sum())
-    return pa.table(
-        {
-            "key": pa.array([None, *keys[often].view(np.int64).tolist()], pa.int64()),
-            "count": pa.array([None, *counts[often].tolist()], pa.int64()),
-            "words": pa.array([len(keys), *none], pa.int64()),
-            "tokens": pa.array([int(counts.sum()), *none], pa.int64()),
-        }
-    )
 
+def _shard(codes: np.ndarray, shards: int) -> np.ndarray:
+    return (codes >> (CONTEXT_BITS + LAST_BITS)) * shards >> SHARD_BITS
 
-def _add_grams(least: int):
-    def add(bucket: pa.Table) -> pa.Table:
-        keys, counts = _add_up(bucket)
-        pairs, places = np.unique(keys & PAIR, return_inverse=True)
-        sums = np.bincount(places, counts).astype(np.int64)
-        grams = np.concatenate([keys[counts >= least], pairs[sums >= least]]).view(np.int64)
-        size = np.repeat(np.array([3, 2], np.int32), [np.count_nonzero(counts >= least), np.count_nonzero(sums >= least)])
-        return pa.table({"size": size, "gram": grams, "count": np.concatenate([counts[counts >= least], sums[sums >= least]])})
 
-    return add
+class Grams(NamedTuple):
+    """The distinct n-grams of some texts, and for each token its text and the places of the n-grams that it ends."""
 
+    codes: np.ndarray
+    text: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
 
-@lru_cache(maxsize=1)
-def _trie(data: bytes) -> NgramTrie:
-    return NgramTrie(data)
 
+def _grams(words: np.ndarray, ends: np.ndarray, names: np.ndarray) -> Grams:
+    """``words[ends[k]:ends[k + 1]]`` are the words of text ``k``, as places in ``names``."""
+    texts = np.arange(len(ends) - 1)
+    text = np.repeat(texts, np.diff(ends) + 1)
+    word = np.full(len(text), len(names))
+    word[np.arange(len(words)) + np.repeat(texts, np.diff(ends))] = words
+    names = mix(np.append(names, END))
+    last, starts = names[word], ends[:-1] + texts
+    second, first = np.roll(last, 1), np.roll(last, 2)
+    second[starts] = first[starts] = START
+    first[starts + 1 - (np.diff(ends) == 0)] = START
+    after_one = mix(second + END)
+    after_two = mix(first * np.uint64(3) + after_one)
+    every = [_code(names, names), _code(after_one, mix(after_one + last)), _code(after_two, mix(after_two + last))]
+    codes, places = np.unique(np.concatenate(every), return_inverse=True)
+    own, pair, triple = np.split(places, np.cumsum([len(names), len(text)]))
+    return Grams(codes, text, own[word], pair, triple)
 
-def _send(words: Broadcast, logs: Broadcast, trie: Broadcast, buckets: int):
-    """Each document's rare words by bucket, and its sums over all tokens in buckets below 0."""
+
+def _own_words(shards: int):
+    """The distinct words of each chunk's documents to learn from, by shard, and the number of all of them."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches, "text", CHUNK_BYTES):
+            words, _, vocabulary = split_words(table.filter(table["learn"])["text"], SPACED)
+            names = mix(hash_words(vocabulary))
+            names = np.sort(_code(names, names))
+            shard, first = np.unique(_shard(names, shards), return_index=True)
+            rows = [{"shard": s, "names": _pack(part), "tokens": 0} for s, part in zip(shard.tolist(), np.split(names, first[1:]))]
+            yield pa.RecordBatch.from_pylist([*rows, {"shard": -1, "names": None, "tokens": len(words)}], WORDS)
+
+    return send
+
+
+def _count_words(shard: pa.Table) -> pa.Table:
+    names = [_unpack(part, np.int64) for part in shard["names"].to_pylist() if part is not None]
+    return pa.table({"words": [len(np.unique(np.concatenate(names))) if names else 0], "tokens": [pc.sum(shard["tokens"]).as_py()]})
+
+
+def _send(shards: int):
+    """Each chunk's distinct n-grams by shard, and its texts in shards below 0."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _trie(trie.value)
         first = TaskContext.get().partitionId() << 32
         for chunk, table in enumerate(chunks(batches, "text", CHUNK_BYTES), first):
-            gram, word, text, key = _sequence(table["text"], words.value)
-            docs, rare, own = table.num_rows, word == RARE, logs.value[word]
+            words, ends, vocabulary = split_words(table["text"], SPACED)
             ids = pc.fill_null(table["doc_id"], NO_ID).to_numpy()
-            learn = table["learn"].to_numpy()
-            gram, places = np.unique(gram, return_inverse=True)
-            score = model.score(gram >> 40, gram >> 20 & WORD, gram & WORD)[places]
-            sums = {
-                "tokens": np.bincount(text, minlength=docs).astype(np.int64),
-                "known": np.bincount(text, ~rare & (own > 0), docs).astype(np.int64),
-                "base": np.bincount(text, np.where(rare, 0, own), docs),
-                "score": np.bincount(text, np.where(rare, score - own, score), docs),
-            }
-            rows = [{"bucket": -1 - chunk % buckets, "chunk": chunk, "ids": ids.tobytes()} | {n: a.tobytes() for n, a in sums.items()}]
-            # a rare word's documents, with how often each has it
-            doc = text[rare]
-            by = np.lexsort((doc, key))
-            key, doc = key[by], doc[by]
-            new = np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])[: len(key)]
-            new = np.flatnonzero(new)
-            times = np.diff(np.append(new, len(key))).astype(np.uint32)
-            bucket = (mix(key[new]) % np.uint64(buckets)).astype(np.int64)
-            for b, columns in _by_bucket(bucket, keys=key[new], docs=doc[new], times=times):
-                some, place = np.unique(np.frombuffer(columns["docs"], np.int64), return_inverse=True)
-                columns |= {"docs": place.astype(np.uint16).tobytes(), "ids": ids[some].tobytes(), "learn": learn[some].tobytes()}
-                rows.append({"bucket": b, "chunk": chunk, **columns})
+            texts = dict(zip(_TEXTS, (words.astype(np.uint32), ends, hash_words(vocabulary), ids)))
+            grams = _grams(words, ends, texts["names"])
+            learn = table["learn"].to_numpy()[grams.text]
+            counts = sum(np.bincount(places[learn], minlength=len(grams.codes)) for places in (grams.word, grams.pair, grams.triple))
+            shard, start = np.unique(_shard(grams.codes, shards), return_index=True)
+            rows = [{"shard": -1 - chunk % shards, "chunk": chunk} | {name: _pack(values) for name, values in texts.items()}]
+            for s, codes, times in zip(shard.tolist(), np.split(grams.codes, start[1:]), np.split(counts, start[1:])):
+                rows.append({"shard": s, "chunk": chunk, "grams": _pack(np.diff(codes, prepend=0)), "counts": _pack(times)})
             yield pa.RecordBatch.from_pylist(rows, SENT)
 
     return send
 
 
-def _count_rare(bucket: pa.Table) -> pa.Table:
-    """The sums of each chunk's documents over their words in this bucket; sums that were sent stay as they are."""
-    names = ["chunk", "ids", *SUMS]
-    if bucket["bucket"][0].as_py() < 0:
-        return bucket.select(names)
-    learn = _join(bucket["learn"], np.bool_)
-    held = np.array([len(b) // 8 for b in bucket["ids"].to_pylist()])
-    count = np.array([len(b) // 2 for b in bucket["docs"].to_pylist()])
-    doc = _join(bucket["docs"], np.uint16) + np.repeat(np.cumsum(held) - held, count)
-    _, word = np.unique(_join(bucket["keys"], np.uint64), return_inverse=True)
-    times = _join(bucket["times"], np.uint32).astype(np.float64)
-    seen = np.bincount(word, times * learn[doc])[word]
-    logs = np.bincount(doc, times * np.log10(seen + ADDED), len(learn))
-    known = np.bincount(doc, times * (seen > 0), len(learn)).astype(np.int64)
-    sums = [
-        pa.array([part.tobytes() for part in np.split(values, np.cumsum(held)[:-1])], pa.binary())
-        for values in (np.zeros(len(learn), np.int64), known, logs, logs)
-    ]
-    return pa.table([bucket["chunk"], bucket["ids"], *sums], names)
-
-
-def _add_sums(chunk: pa.Table) -> pa.Table:
-    """The sums of a chunk's documents over all buckets."""
-    ids, doc = np.unique(_join(chunk["ids"], np.int64), return_inverse=True)
-    sums = [np.bincount(doc, _join(chunk[name], kind), len(ids)).astype(kind) for name, kind in SUMS.items()]
-    return pa.table([ids, *sums], ["doc_id", *SUMS]).filter(pa.array(ids != NO_ID))
+def _answer(shard: pa.Table) -> pa.Table:
+    """How often the corpus holds each n-gram that the chunks ask for; texts stay as they are."""
+    if shard["shard"][0].as_py() < 0:
+        return shard.drop_columns("grams")
+    codes = np.concatenate([np.cumsum(_unpack(part, np.int64)) for part in shard["grams"].to_pylist()])
+    counts = np.concatenate([_unpack(part, np.int64) for part in shard["counts"].to_pylist()])
+    codes, counts = codes[counts > 0], counts[counts > 0]
+    by = np.argsort(codes, kind="stable")
+    codes, counts = codes[by], counts[by]
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    trie = NgramTrie(build_trie(codes[first], np.add.reduceat(counts, first) if len(first) else counts))
+    del codes, counts, by
+    answers = [_pack(trie.counts(np.cumsum(_unpack(part.as_py(), np.int64)))) for part in shard["grams"]]
+    return shard.drop_columns("grams").set_column(2, "counts", pa.array(answers, pa.binary()))
+
+
+def _score(texts: int, tokens: int, distinct: int):
+    """The sums of a chunk's documents, from its texts and the answers of all shards."""
+    whole = tokens + ADDED * (distinct + 1)
+
+    def score(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("shard")
+        own = chunk.filter(pc.less(chunk["shard"], 0)).to_pylist()[0]
+        words, ends, names, ids = (_unpack(own[name], kind) for name, kind in _TEXTS.items())
+        grams = _grams(words, ends, names)
+        counts = np.concatenate([_unpack(part, np.int64) for part in chunk["counts"].to_pylist() if part is not None])
+        word, pair, triple = counts[grams.word], counts[grams.pair], counts[grams.triple]
+        # a context occurs as often as the n-gram that ends before the token, and every text starts once
+        first = np.diff(grams.text, prepend=-1) > 0
+        after_one, after_two = np.where(first, texts, np.roll(word, 1)), np.where(first, texts, np.roll(pair, 1))
+        base = (word + ADDED) / whole
+        chance = (pair + AFTER_ONE * base) / (after_one + AFTER_ONE)
+        chance = (triple + AFTER_TWO * chance) / (after_two + AFTER_TWO)
+        sums = [np.bincount(grams.text, values, len(ids)) for values in (np.ones(len(word)), word > 0, np.log10(base), np.log10(chance))]
+        sums = [sums[0].astype(np.int64), sums[1].astype(np.int64), *sums[2:]]
+        return pa.table([ids, *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"]).filter(pa.array(ids != NO_ID))
+
+    return score
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -211,49 +182,33 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     base_score (log10 by each token's own frequency, 0.1 added to every count) and
     score (log10 by the trigram model).
 
+    The model mixes what followed the last two words with what followed the last one,
+    and that with the words' own frequencies.  The shorter context counts like
+    AFTER_TWO, or AFTER_ONE, further occurrences.
+
     Rows that repeat a doc_id are scored together as one document; rows without
     doc_id are left out, but learned from.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    share = spark.sparkContext.broadcast
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     )
     size, texts = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("learn")).first()
-    buckets = int(size // BUCKET_BYTES) + 1
+    shards = min(int(size // SHARD_BYTES) + 1, 1 << SHARD_BITS)
 
-    counts_schema = "bucket long, keys binary, counts binary"
-    packed = rows.mapInArrow(_partial_counts(buckets, None), counts_schema).groupBy("bucket")
-    counted = keep(packed.applyInArrow(_add_words, "key long, count long, words long, tokens long"), "word-counts")
+    words = rows.mapInArrow(_own_words(shards), "shard long, names binary, tokens long").groupBy("shard")
+    counted = words.applyInArrow(_count_words, "words long, tokens long")
     distinct, tokens = counted.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    tokens, distinct = tokens + texts, distinct + (texts > 0)
-    often = counted.where(F.col("count") >= max(2, WORD_SHARE * tokens)).select("key", "count").toArrow()
-    keys, counts = often["key"].to_numpy().view(np.uint64), often["count"].to_numpy()
-    by = np.argsort(keys)
-    words, counts = share(keys[by]), counts[by]
-    # base frequencies, with all rare and unseen words taken together
-    whole = tokens + ADDED * (distinct + 1)
-    single = np.concatenate([[texts + ADDED, 0], counts + ADDED])
-    single[RARE] = max(whole - single.sum(), ADDED)
-
-    packed = rows.mapInArrow(_partial_counts(buckets, words), counts_schema).groupBy("bucket")
-    least = max(2, int(np.ceil(GRAM_SHARE * tokens)))
-    grams = packed.applyInArrow(_add_grams(least), "size int, gram long, count long").toArrow().sort_by("gram")
-    size, gram, count = (grams[c].to_numpy() for c in ("size", "gram", "count"))
-    split = np.stack([gram >> 40, gram >> 20 & WORD, gram & WORD], axis=1)
-    trie = build_trie(single / whole, split[size == 2][:, 1:], count[size == 2], split[size == 3], count[size == 3])
-
-    schema = "bucket long, chunk long, " + ", ".join(f"{c} binary" for c in _PACKED)
-    sent = rows.mapInArrow(_send(words, share(np.log10(single)), share(trie), buckets), schema).groupBy("bucket")
-    # sums go back packed by chunk, so their rows do not grow with documents times buckets
-    back = sent.applyInArrow(_count_rare, "chunk long, ids binary, " + ", ".join(f"{c} binary" for c in SUMS)).groupBy("chunk")
-    sums = back.applyInArrow(_add_sums, "doc_id long, tokens long, known long, base double, score double").groupBy("doc_id")
-    sums = sums.agg(*[F.sum(c).alias(c) for c in SUMS])
-    return sums.select(
-        "doc_id",
-        F.col("tokens").alias("n_tokens"),
-        F.col("known").alias("n_known"),
+    distinct, tokens = distinct + (texts > 0), tokens + texts
+
+    columns = "shard long, chunk long, {}counts binary, " + ", ".join(f"{name} binary" for name in _TEXTS)
+    sent = rows.mapInArrow(_send(shards), columns.format("grams binary, ")).groupBy("shard")
+    answers = sent.applyInArrow(_answer, columns.format("")).groupBy("chunk")
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    sums = answers.applyInArrow(_score(texts, tokens, distinct), schema).groupBy("doc_id")
+    return sums.agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("tokens") * float(np.log10(whole))).alias("base_score"),
-        "score",
+        F.sum("base_score").alias("base_score"),
+        F.sum("score").alias("score"),
     )

@@ -1,11 +1,10 @@
-"""A compact n-gram trie: monotone sequences in Elias-Fano code, probabilities as codes of a small book.
-
-Level n holds the n-grams in order.  Each has a pointer to its first extension on
-the next level and the last word of the n-gram.  Pointers never fall, and words
-are made never to fall by adding up over the contexts, so both take Elias-Fano
-code: low bits as they are, high bits in unary.  On the third level a word is
-written as its place among the words that follow the second one, which is a much
-smaller number than the word itself.  All arrays live in one memory-mapped file.
+"""A compact n-gram trie: monotone sequences in Elias-Fano code, counts as numbers of a small book.
+
+An n-gram is a 63-bit code whose first bits say where it is filed and whose last
+bits tell it from its neighbours.  The upper level has a pointer for each prefix of
+the codes to the first n-gram below it; the lower level has the codes.  Neither
+ever falls, so both take Elias-Fano code: low bytes as they are, high bits in
+unary.  All arrays live in one memory-mapped file.
 """
 
 from __future__ import annotations
@@ -15,34 +14,29 @@ import tempfile
 
 import numpy as np
 
-LEVELS = 4096
-DISCOUNT = 0.5
-
-
-def _pack(values: np.ndarray, bits: int) -> np.ndarray:
-    """The lowest ``bits`` bits of all values, one after another."""
-    if not bits:
-        return np.zeros(16, np.uint8)
-    table = (values[:, None] >> np.arange(bits)) & 1
-    return np.concatenate([np.packbits(table.astype(bool).ravel(), bitorder="little"), np.zeros(16, np.uint8)])
+#: How many n-grams stand below a prefix on average, as a power of two.
+BELOW = 2
 
 
 class EliasFano:
-    """A sequence of numbers that never falls."""
+    """A sequence of numbers from 0 to 2**63 that never falls."""
 
     def __init__(self, parts: dict[str, np.ndarray], name: str):
         self.low, self.high, self.ones = (parts[f"{name}.{p}"] for p in ("low", "high", "ones"))
-        self.bits = int(parts[f"{name}.bits"][0])
+        self.width = int(parts[f"{name}.width"][0])
+        self.low = self.low.reshape(-1, max(self.width, 1))
 
     @staticmethod
     def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
-        values = values.astype(np.int64)
-        bits = max(0, int(values.max(initial=0) // max(1, len(values))).bit_length() - 1)
-        place = (values >> bits) + np.arange(len(values))
-        high = np.zeros(int(place.max(initial=0)) // 64 + 2, np.uint64)
-        np.bitwise_or.at(high, place >> 6, np.uint64(1) << (place & 63).astype(np.uint64))
+        values = np.ascontiguousarray(values, np.int64)
+        width = (int(values.max(initial=0) // max(1, len(values))).bit_length() + 7) // 8
+        low = values.view(np.uint8).reshape(-1, 8)[:, : max(width, 1)]
+        place = (values >> 8 * width) + np.arange(len(values))
+        bits = np.zeros((int(place.max(initial=0)) // 64 + 2) * 64, bool)
+        bits[place] = True
+        high = np.packbits(bits, bitorder="little").view(np.uint64)
         ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])
-        parts = {"low": _pack(values, bits), "high": high, "ones": ones, "bits": np.array([bits])}
+        parts = {"low": np.ascontiguousarray(low).ravel(), "high": high, "ones": ones, "width": np.array([width])}
         return {f"{name}.{p}": a for p, a in parts.items()}
 
     def get(self, place: np.ndarray) -> np.ndarray:
@@ -53,69 +47,43 @@ class EliasFano:
         for width in (32, 16, 8, 4, 2, 1):
             half = np.bitwise_count((word >> at) & np.uint64((1 << width) - 1)).astype(np.uint64)
             over = left >= half
-            left, at = np.where(over, left - half, left), np.where(over, at + np.uint64(width), at)
+            left -= half * over
+            at += np.uint64(width) * over
         high = block * 64 + at.astype(np.int64) - place
-        if not self.bits:
+        if not self.width:
             return high
-        bit = place * self.bits
-        raw = np.zeros(len(place), np.int64)
-        for k in range((self.bits + 14) // 8):
-            raw |= self.low[(bit >> 3) + k].astype(np.int64) << (8 * k)
-        return high << self.bits | (raw >> (bit & 7)) & ((1 << self.bits) - 1)
+        low = np.zeros((len(place), 8), np.uint8)
+        low[:, : self.width] = self.low[place]
+        return high << 8 * self.width | low.view(np.int64).ravel()
 
     def find(self, value: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Where ``value`` stands between ``low`` and ``high`` (exclusive), or -1."""
-        stop, low, high = high, low.copy(), high.copy()
+        found = np.full(len(value), -1)
+        low, high = low.copy(), high.copy()
         live = np.flatnonzero(low < high)
         while len(live):
             middle = (low[live] + high[live]) >> 1
-            below = self.get(middle) < value[live]
-            low[live], high[live] = np.where(below, middle + 1, low[live]), np.where(below, high[live], middle)
+            here = self.get(middle)
+            same, below = here == value[live], here < value[live]
+            found[live[same]] = middle[same]
+            low[live[below]] = middle[below] + 1
+            high[live[~below]] = middle[~below]
+            live = live[~same]
             live = live[low[live] < high[live]]
-        found = np.full(len(value), -1)
-        inside = np.flatnonzero(low < stop)
-        found[inside] = np.where(self.get(low[inside]) == value[inside], low[inside], -1)
         return found
 
 
-def _codes(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
-    """Each value as the number of the nearest of at most LEVELS values that stand for all."""
-    book = np.unique(np.quantile(values, np.linspace(0, 1, LEVELS))) if len(values) else np.zeros(1)
-    code = np.searchsorted((book[1:] + book[:-1]) / 2, values).astype(np.uint16)
-    return {f"{name}.book": book, f"{name}.code": code}
-
-
-def build_trie(single: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray) -> bytes:
-    """The trie of a model over the words 0, 1, ..., as bytes.
-
-    ``single`` has each word's probability; ``pairs`` and ``triples`` (rows of
-    words, in order) have counts.  For every triple its last two words must be
-    among the pairs.  A count gives DISCOUNT to the shorter context, which also
-    gets what was left out of ``pairs`` and ``triples``.
-    """
-    words = len(single)
-    total = np.bincount(pairs[:, 0], pair_counts, words)
-    first = np.searchsorted(pairs[:, 0], np.arange(words + 1))
-    share = (pair_counts - DISCOUNT) / np.maximum(total, 1)[pairs[:, 0]]
-    back = np.maximum(1 - np.bincount(pairs[:, 0], share, words), 1e-6)
-    chance = share + back[pairs[:, 0]] * single[pairs[:, 1]]
-    index = pairs[:, 0] * words + pairs[:, 1]
-    parent = np.searchsorted(index, triples[:, 0] * words + triples[:, 1])
-    real = (parent < len(index)) & (np.append(index, -1)[np.minimum(parent, len(index))] == triples[:, 0] * words + triples[:, 1])
-    triples, triple_counts, parent = triples[real], triple_counts[real], parent[real]
-    suffix = np.searchsorted(index, triples[:, 1] * words + triples[:, 2])
-    heads = np.maximum(np.bincount(parent, triple_counts, len(pairs)), 1)
-    share3 = (triple_counts - DISCOUNT) / heads[parent]
-    back3 = np.maximum(1 - np.bincount(parent, share3, len(pairs)), 1e-6)
-    chance3 = share3 + back3[parent] * chance[suffix]
-    # a context's words start where the numbers of the one before it end
-    parts = EliasFano.encode(first, "first1") | EliasFano.encode(pairs[:, 0] * words + pairs[:, 1], "word2")
-    parts |= EliasFano.encode(np.searchsorted(parent, np.arange(len(pairs) + 1)), "first2")
-    width = int((suffix - first[triples[:, 1]]).max(initial=0)) + 1
-    parts |= EliasFano.encode(parent * width + suffix - first[triples[:, 1]], "word3")
-    parts |= {"width": np.array([words, width])}
-    for name, values in {"chance1": single, "back1": back, "chance2": chance, "back2": back3, "chance3": chance3}.items():
-        parts |= _codes(np.log10(values), name)
+def build_trie(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """The trie of n-grams, given by their codes in order, each once, and by how often each occurs."""
+    start = grams[0] if len(grams) else 0
+    grams = grams - start
+    reach = int(grams.max(initial=0))
+    shift = max(0, reach.bit_length() - max(0, len(grams).bit_length() - BELOW))
+    book, number = np.unique(counts, return_inverse=True)
+    parts = EliasFano.encode(np.searchsorted(grams, np.arange((reach >> shift) + 2) << shift), "first")
+    parts |= EliasFano.encode(grams, "gram")
+    parts |= {"book": book, "number": number.astype(np.uint16 if len(book) < 1 << 16 else np.uint32)}
+    parts |= {"shape": np.array([start, reach, shift])}
     places, at = {}, 0
     for name, array in parts.items():
         places[name] = (array.dtype.str, len(array), at)
@@ -136,32 +104,22 @@ class NgramTrie:
             memory = np.memmap(file, np.uint8, "r")
         start = 8 + int.from_bytes(data[:8], "little")
         parts = {
-            name: memory[start + at : start + at + count * np.dtype(kind).itemsize].view(kind)
+            name: memory[start + at : start + at + count * np.dtype(kind).itemsize].view(np.ndarray).view(kind)
             for name, (kind, count, at) in json.loads(data[8:start]).items()
         }
-        self.words, self.width = (int(x) for x in parts["width"])
-        self.first1, self.word2, self.first2, self.word3 = (EliasFano(parts, n) for n in ("first1", "word2", "first2", "word3"))
-        self.coded = {n: (parts[f"{n}.book"], parts[f"{n}.code"]) for n in ("chance1", "back1", "chance2", "back2", "chance3")}
-
-    def _value(self, name: str, place: np.ndarray) -> np.ndarray:
-        book, code = self.coded[name]
-        return book[code[place]]
-
-    def score(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each word ``c`` after the words ``a`` and ``b``."""
-        first = self.first1.get(b)
-        pair = self.word2.find(b * self.words + c, first, self.first1.get(b + 1))
-        known = pair >= 0
-        result = self._value("back1", b) + self._value("chance1", c)
-        result[known] = self._value("chance2", pair[known])
-        context = self.word2.find(a * self.words + b, self.first1.get(a), self.first1.get(a + 1))
-        held = np.flatnonzero(context >= 0)
-        start, stop = self.first2.get(context[held]), self.first2.get(context[held] + 1)
-        held, start, stop = (x[start < stop] for x in (held, start, stop))
-        # the word's place among those that follow b, if it is one of them
-        place = np.where(known[held], pair[held] - first[held], self.width)
-        triple = np.where(place < self.width, self.word3.find(context[held] * self.width + place, start, stop), -1)
-        result[held] += self._value("back2", context[held])
-        whole = np.flatnonzero(triple >= 0)
-        result[held[whole]] = self._value("chance3", triple[whole])
+        self.start, self.reach, self.shift = (int(x) for x in parts["shape"])
+        self.first, self.gram = EliasFano(parts, "first"), EliasFano(parts, "gram")
+        self.book, self.number = parts["book"], parts["number"]
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs; 0 for those that the trie does not hold."""
+        result = np.zeros(len(grams), np.int64)
+        inside = np.flatnonzero((grams >= self.start) & (grams - self.start <= self.reach))
+        if not len(self.number) or not len(inside):
+            return result
+        value = grams[inside] - self.start
+        prefix = value >> self.shift
+        place = self.gram.find(value, self.first.get(prefix), self.first.get(prefix + 1))
+        held = place >= 0
+        result[inside[held]] = self.book[self.number[place[held]]]
         return result

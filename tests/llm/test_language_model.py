@@ -1,4 +1,4 @@
-"""Language-model scores: base frequencies by hand, a proper distribution, and a gain over single words."""
+"""Language-model scores against a direct count of all n-grams, a gain over single words, and the trie's counts."""
 
 import math
 import random
@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm.language_model import score_documents
+from ledgerline.llm import language_model
+from ledgerline.llm.language_model import ADDED, AFTER_ONE, AFTER_TWO, score_documents
 from ledgerline.llm.ngram_trie import NgramTrie, build_trie
 
 
@@ -18,7 +19,37 @@ def tokens(text: str | None) -> list[str]:
     return [w for w in re.split(r"[\x20\x09-\x0D]+", lower) if w] + ["\n"]
 
 
-def test_scores(spark):
+class DirectCount:
+    """The same model from plain counts of words and of what follows them."""
+
+    def __init__(self, texts: list[str | None]):
+        self.grams, self.contexts = Counter(), Counter()
+        for text in texts:
+            words = ["<", "<", *tokens(text)]
+            for k in range(2, len(words)):
+                for n in range(3):
+                    self.grams[tuple(words[k - n : k + 1])] += 1
+                    self.contexts[tuple(words[k - n : k])] += 1
+        self.total = self.contexts[()]
+        self.kinds = sum(len(gram) == 1 for gram in self.grams)
+
+    def chance(self, context: tuple[str, ...], word: str) -> float:
+        if not context:
+            return (self.grams[(word,)] + ADDED) / (self.total + ADDED * (self.kinds + 1))
+        shorter = (None, AFTER_ONE, AFTER_TWO)[len(context)]
+        return (self.grams[(*context, word)] + shorter * self.chance(context[1:], word)) / (self.contexts[context] + shorter)
+
+    def score(self, text: str | None) -> float:
+        words = ["<", "<", *tokens(text)]
+        return sum(math.log10(self.chance(tuple(words[k - 2 : k]), words[k])) for k in range(2, len(words)))
+
+
+@pytest.mark.parametrize("size", [None, 2000])
+def test_scores(spark, monkeypatch, size):
+    if size:
+        # many chunks and many shards
+        monkeypatch.setattr(language_model, "CHUNK_BYTES", size)
+        monkeypatch.setattr(language_model, "SHARD_BYTES", size)
     draw = random.Random(7)
     rows = []
     for k in range(300):
@@ -26,33 +57,42 @@ def test_scores(spark):
         while len(words) < 60:
             words.append(f"w{(int(words[-1][1:] or 0) * 3 + 1) % 40}" if words[-1] != "start" and draw.random() < 0.8 else f"W{draw.randrange(40)}")
         rows.append((k, " ".join([*words, f"rare{k // 2}"])))
-    rows += [(300, None), (301, "")]
-    learned = Counter(w for doc, text in rows if doc % 3 for w in tokens(text))
-    total, kinds = sum(learned.values()), len(learned)
+    rows += [(300, None), (301, ""), (302, "start"), (303, "unseen")]
+    model = DirectCount([text for doc, text in rows if doc % 3])
     found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 != 0).collect()
     texts = dict(rows)
     assert len(found) == len(rows)
     for r in found:
         words = tokens(texts[r.doc_id])
-        base = sum(math.log10((learned[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in words)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(learned[w] > 0 for w in words), total)
-        assert r.base_score == pytest.approx(base)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(model.grams[(w,)] > 0 for w in words), model.total)
+        assert r.base_score == pytest.approx(sum(math.log10(model.chance((), w)) for w in words))
+        assert r.score == pytest.approx(model.score(texts[r.doc_id]))
     held_out = [r for r in found if r.doc_id % 3 == 0]
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
 
 
-def test_trie_gives_a_distribution():
+def test_chances_add_up_to_one():
+    model = DirectCount(["a b a c", "b a", None])
+    words = [gram[0] for gram in model.grams if len(gram) == 1] + ["unseen"]
+    for context in [(), ("a",), ("<", "<"), ("a", "b"), ("c", "c")]:
+        assert sum(model.chance(context, w) for w in words) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("reach", [40, 10_000, 1 << 40, (1 << 63) - 1])
+def test_trie_holds_every_count(reach):
     draw = np.random.default_rng(8)
-    single = draw.random(30)
-    single /= single.sum()
-    text = np.sort(draw.integers(0, 30, (3000, 3)) // 3 * 3 % 30, axis=0)
-    triples, seen3 = np.unique(text, axis=0, return_counts=True)
-    pairs, seen2 = np.unique(text[:, 1:], axis=0, return_counts=True)
-    trie = NgramTrie(build_trie(single, pairs, seen2, triples, seen3))
-    words = np.arange(30)
-    for first, second in [*triples[::7, :2].tolist(), (1, 1), (29, 2)]:
-        chances = 10 ** trie.score(np.full(30, first), np.full(30, second), words)
-        assert chances.sum() == pytest.approx(1, abs=0.03)
+    grams = np.unique(draw.integers(0, reach, 5000))
+    # one crowded prefix
+    grams = np.unique(np.concatenate([grams, grams[-1] - np.arange(min(3000, grams[-1]))]))
+    held = draw.random(len(grams)) < 0.5
+    counts = draw.integers(1, 1 << 40, len(grams))
+    trie = NgramTrie(build_trie(grams[held], counts[held]))
+    assert trie.counts(grams).tolist() == np.where(held, counts, 0).tolist()
+
+
+def test_empty_trie():
+    none = np.zeros(0, np.int64)
+    assert NgramTrie(build_trie(none, none)).counts(np.array([0, 5])).tolist() == [0, 0]
 
 
 def test_odd_rows(odd_docs, no_docs):
