@@ -32,7 +32,7 @@ SHARD_BYTES = 32 << 20
 #: What each distinct word's count is raised by, and one unseen word's.
 ADDED = 0.1
 #: How many occurrences the shorter context counts for after one word, and after two.
-AFTER_ONE, AFTER_TWO = 4.0, 2.0
+AFTER_ONE, AFTER_TWO = 200.0, 50.0
 #: Stand for the place before a text and the end after it.
 START, END = np.uint64(1), np.uint64(2)
 #: A code's first bits tell its shard, the next ones its context.

@@ -80,7 +80,7 @@ def build_trie(grams: np.ndarray, counts: np.ndarray) -> bytes:
     reach = int(grams.max(initial=0))
     shift = max(0, reach.bit_length() - max(0, len(grams).bit_length() - BELOW))
     book, number = np.unique(counts, return_inverse=True)
-    parts = EliasFano.encode(np.searchsorted(grams, np.arange((reach >> shift) + 2) << shift), "first")
+    parts = EliasFano.encode(np.searchsorted(grams >> shift, np.arange((reach >> shift) + 2)), "first")
     parts |= EliasFano.encode(grams, "gram")
     parts |= {"book": book, "number": number.astype(np.uint16 if len(book) < 1 << 16 else np.uint32)}
     parts |= {"shape": np.array([start, reach, shift])}

@@ -81,7 +81,7 @@ def test_chances_add_up_to_one():
 @pytest.mark.parametrize("reach", [40, 10_000, 1 << 40, (1 << 63) - 1])
 def test_trie_holds_every_count(reach):
     draw = np.random.default_rng(8)
-    grams = np.unique(draw.integers(0, reach, 5000))
+    grams = np.unique([0, reach, *draw.integers(0, reach, 5000)])
     # one crowded prefix
     grams = np.unique(np.concatenate([grams, grams[-1] - np.arange(min(3000, grams[-1]))]))
     held = draw.random(len(grams)) < 0.5
