@@ -176,7 +176,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, factor: float = 1.
     shards, blocks = count // SHARD_ROWS + 1, asked // QUERY_ROWS + 1
     # each length has its own numbers, from length * parts on
     part = lambda parts: (F.size("vector") * parts + F.pmod(F.xxhash64("vec_id"), F.lit(parts))).cast("int")
-    same_length = lambda number, parts, others: F.sequence(F.floor(F.col(number) / parts) * others, F.floor(F.col(number) / parts) * others + others - 1)
+    first = lambda number, parts, others: (F.floor(F.col(number) / parts) * others).cast("int")
+    # both sides need numbers of one type: equal numbers of different types go to different partitions
+    same_length = lambda number, parts, others: F.sequence(first(number, parts, others), first(number, parts, others) + others - 1)
     trees = rows.withColumn("shard", part(shards)).groupBy("shard")
     trees = trees.applyInArrow(_grow, "shard int, tree binary")
     packed = rows.where("asks").withColumn("block", part(blocks)).groupBy("block")

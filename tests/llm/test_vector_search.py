@@ -54,3 +54,16 @@ def test_ties_between_different_vectors(spark):
     found = nearest(rows, F.col("vec_id") == 7, k=20).orderBy("rank").collect()
     scores = {599 - k: float(v @ vectors[592]) for k, v in enumerate(vectors)}
     assert [r.vec_id for r in found] == sorted((k for k in scores if k != 7), key=lambda k: (-scores[k], k))[:20]
+
+
+def test_all_neighbours_are_found_over_many_partitions(spark):
+    vectors, rows = table(spark)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = {(r.query_id, r.vec_id) for r in nearest(rows, F.col("vec_id") % 20 == 0, k=10).collect()}
+    finally:
+        spark.conf.unset(setting)
+    scores = np.round(vectors @ vectors.T, 9)
+    order = {query: np.lexsort((np.arange(300), -scores[query])).tolist() for query in range(0, 300, 20)}
+    assert found == {(query, k) for query, near in order.items() for k in [k for k in near if k != query][:10]}
