@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.contract import SALES
 from ledgerline.plans import checked_writing, loading, revising
@@ -130,3 +131,24 @@ def test_refused_write_leaves_no_row(spark, target):
     assert write(("X", None, "1.00"), ("Y", 0, "0.00")) == 2
     assert set(rows(spark, target)) == {"A", "X", "Y"}
     assert write() == 0
+
+
+def test_a_resumed_load_types_no_sheet_row_again(spark, target):
+    raw = spark.createDataFrame([sale(2, 1, "B", "2"), sale(3, 1, "B", "3"), sale(3, 2, "C", "3"), sale(4, 1, "C", "4"), sale(4, 2, "D", "4")], SHEET)
+    order, work = manifest(spark, (2, 8, "x"), (3, 9, "x"), (4, 10, "x")), fresh_folder(spark, "loads")
+
+    def stop(group):
+        raise RuntimeError("stopped")
+
+    def load(df, **hooks):
+        return loading.load(df, order, target, work, load_id="one", commit_interval_seconds=86400, hooks=loading.LoadHooks(**hooks))
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        load(raw, after_commit=stop)
+    unreadable = raw.withColumn(SALES.sheet_headers[0], F.raise_error(F.lit("read again")).cast("string"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        load(unreadable, after_prepare=stop)
+    audit = load(unreadable).audit
+    assert rows(spark, target) == {"A": (1, None), "B": (2, 2), "C": (3, 3), "D": (4, 4)}
+    assert {r.file_id: r.rows_inserted for r in audit.collect()} == {2: 1, 3: 1, 4: 1}
+    assert spark.table(f"{target}_deliveries").count() == 5
