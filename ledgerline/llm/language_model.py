@@ -28,7 +28,8 @@ from ledgerline.llm.ngram_trie import NgramTrie, build_trie
 from ledgerline.llm.words import SPACED, chunks, hash_words, mix, split_words
 
 CHUNK_BYTES = 4 << 20
-SHARD_BYTES = 32 << 20
+#: Text whose n-grams one shard holds; answering takes about 45 times that in memory.
+SHARD_BYTES = 8 << 20
 #: What each distinct word's count is raised by, and one unseen word's.
 ADDED = 0.1
 #: How many occurrences the shorter context counts for after one word, and after two.

@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert all(math.isfinite(r.score) and r.score < 0 for r in found.values())
     assert score_documents(no_docs, F.lit(True)).count() == 0
     assert score_documents(odd_docs, F.lit(False)).count() == 8
+
+
+def test_a_shard_is_answered_in_little_memory():
+    # made-up n-grams, one for two bytes of text, as rare words give
+    codes = np.sort(np.random.default_rng(0).integers(0, 1 << 62, language_model.SHARD_BYTES // 2))
+    parts = [codes[k::4] for k in range(4)]
+    asked = {"grams": [language_model._pack(np.diff(p, prepend=0)) for p in parts], "counts": [language_model._pack(np.ones_like(p)) for p in parts]}
+    shard = pa.table({"shard": [0] * 4, "chunk": range(4), **asked})
+    tracemalloc.start()
+    try:
+        answers = language_model._answer(shard)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all((language_model._unpack(a.as_py(), np.int64) == 1).all() for a in answers["counts"])
+    assert peak < 500 << 20, peak >> 20
