@@ -31,8 +31,9 @@ LAYOUT = {
 }
 
 
-CHUNK_BYTES = 4 << 20
-KNOWN_WORDS = 3_000_000
+#: A worker encodes this much text at a time, and remembers the ids of so many words between tasks.
+CHUNK_BYTES = 3 << 20
+KNOWN_WORDS = 1_000_000
 MARKS = "\x01\x02\x03\x04"
 
 
@@ -101,8 +102,9 @@ def _coder(tokenizer: str) -> _Coder:
 
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The runs of ``values`` from each of ``starts``, one after another."""
-    shift = starts - (np.cumsum(counts) - counts)
-    return values[np.arange(int(counts.sum())) + np.repeat(shift, counts)]
+    places = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+    places += np.arange(len(places))
+    return values[places]
 
 
 def _encoder(tokenizer: str, end_id: int, word_by_word: bool):

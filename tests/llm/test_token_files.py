@@ -3,8 +3,9 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerline.llm.token_files import read_tokens, token_index, write_tokens
+from ledgerline.llm.token_files import _Coder, read_tokens, token_index, write_tokens
 
 END = 2
 
@@ -35,3 +36,16 @@ def test_empty_table(spark, no_docs, tokenizer, tmp_path):
     folder = str(tmp_path / "tokens")
     write_tokens(no_docs, folder, tokenizer.to_str(), END)
     assert token_index(spark, folder).count() == 0
+
+
+def test_a_worker_remembers_words_in_little_memory(tokenizer):
+    coder = _Coder(tokenizer.to_str())
+    for first in range(0, 1_500_000, 300_000):
+        words = [f"w{k}" for k in range(first, first + 300_000)]
+        ids, counts = coder.words(pa.array(words))
+        ends = np.cumsum(counts)
+        # the last ones are beyond what is remembered
+        for k in (0, 7, 299_999):
+            assert ids[ends[k] - counts[k] : ends[k]].tolist() == tokenizer.encode(words[k], add_special_tokens=False).ids
+    held = sum(a.nbytes for a in (coder.hashes, coder.places, coder.ids, coder.counts))
+    assert held < 32 << 20, held >> 20
