@@ -51,8 +51,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray, table: bytes) -> Words:
 
 def hash_words(vocabulary: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w) for w in vocabulary.cast(pa.large_binary()).to_pylist()), np.uint64, len(vocabulary))
+    words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(vocabulary))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

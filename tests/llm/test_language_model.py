@@ -120,3 +120,17 @@ def test_a_shard_is_answered_in_little_memory():
         tracemalloc.stop()
     assert all((language_model._unpack(a.as_py(), np.int64) == 1).all() for a in answers["counts"])
     assert peak < 500 << 20, peak >> 20
+
+
+def test_little_is_sent_for_each_ngram():
+    # made-up words, of which almost all pairs and triples differ
+    draw = np.random.default_rng(1)
+    names = draw.integers(0, 1 << 63, 50_000).astype(np.uint64)
+    codes = language_model._grams(draw.integers(0, len(names), 400_000), np.array([0, 400_000]), names).codes
+    assert len(codes) > 800_000
+    assert len(language_model._pack(np.diff(codes, prepend=0))) < 5 * len(codes)
+
+
+def test_texts_are_not_sent_on_with_the_answers():
+    texts = pa.Table.from_pylist([{"shard": -1, "chunk": 0, "words": b"made up"}], language_model.SENT)
+    assert language_model._answer(texts).num_rows == 0
