@@ -329,7 +329,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     always stay.  Of rows that repeat a doc_id one stays.
     """
     groups = keep(find_near_duplicates(docs), "groups")
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    once = docs.join(first.where("rows = 1"), "doc_id", "left_semi")
-    repeated = docs.join(first.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    first = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("rows"))
+    # most documents stay as they are; with only the others to look up, texts need no shuffle
+    others = keep(first.where("rows <> 1"), "duplicates")
+    once = docs.join(_with_bound(others.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(_with_bound(others.where("rows > 1").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select(*docs.columns)
