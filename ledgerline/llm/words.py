@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -62,10 +63,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def give_back() -> None:
+    """Return freed memory to the system; Arrow and the C library keep much of it for this process otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 16 << 20) -> Iterator[pa.Table]:
     """The rows of ``batches``, in order, in tables of about ``limit`` bytes of text and 10,000 rows.
 
-    That bounds a task's memory.  A text larger than that stands alone.
+    That bounds a task's memory, since what work on earlier tables has freed is given
+    back before the next one.  A text larger than that stands alone.
     """
     waiting, held, rows = [], 0, 0
     for batch in batches:
@@ -73,13 +83,15 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = 16 << 20)
         first = 0
         for k, size in enumerate(sizes):
             if held and held + size > limit or rows == 10_000:
+                give_back()
                 yield pa.Table.from_batches([*waiting, batch.slice(first, k - first)])
                 waiting, held, rows, first = [], 0, 0, k
             held += size
             rows += 1
         waiting.append(batch.slice(first))
     if waiting:
+        give_back()
         yield pa.Table.from_batches(waiting)
-    # workers live on, so they give back what this task's texts took
+    # workers live on, so they keep nothing of this task's texts
     waiting.clear()
-    pa.default_memory_pool().release_unused()
+    give_back()
